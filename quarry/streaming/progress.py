@@ -1,0 +1,26 @@
+"""Committed micro-batches of a ``foreachBatch`` job, kept as a small table beside its outputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from quarry.sources.storage import path_exists
+
+
+def last_committed(spark: SparkSession, base: str, before: int) -> int | None:
+    """The greatest committed epoch smaller than ``before`` (None when there is none)."""
+    path = f"{base}/_epochs"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
+
+
+def commit(spark: SparkSession, base: str, epoch: int) -> None:
+    spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{base}/_epochs")
+
+
+def overwrite_epoch(df, path: str, epoch: int) -> None:
+    """Write ``df`` as partition ``epoch=<epoch>`` of ``path``, replacing an earlier attempt."""
+    (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
