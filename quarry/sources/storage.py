@@ -15,3 +15,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _complete_versions(spark: SparkSession, base: str) -> list[int]:
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def publish_version(df: DataFrame, base: str) -> int:
+    """Write ``df`` as the next version ``<base>/v=<n>`` of a table; returns ``n``.
+
+    A version becomes visible to :func:`read_latest_version` only once its write job has
+    committed (its ``_SUCCESS`` marker exists), so readers see either the previous complete
+    table or the new one, never a mix. Older versions stay for readers that started earlier.
+    """
+    spark = df.sparkSession
+    done = _complete_versions(spark, base)
+    version = (done[-1] + 1) if done else 1
+    df.write.mode("overwrite").parquet(f"{base}/v={version}")
+    return version
+
+
+def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    done = _complete_versions(spark, base)
+    if not done:
+        raise FileNotFoundError(f"no complete version under {base}")
+    return spark.read.parquet(f"{base}/v={done[-1]}")
