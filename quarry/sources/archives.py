@@ -1,0 +1,50 @@
+"""Reading delimited data files packed inside zip archives, tagged by archive and member.
+
+Archives are loaded with ``binaryFile`` (one row per archive) and opened inside the tasks;
+each member matching ``member_glob`` is parsed with Python's ``csv`` reader, which keeps
+quoted separators and line breaks inside a field. The first record of a member is its header;
+every later record maps header names to field text.
+"""
+
+from __future__ import annotations
+
+import csv
+import fnmatch
+import io
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MEMBER_SCHEMA = "archive string, member string, record_no long, record map<string,string>"
+
+
+def archive_records(content: bytes, archive: str, member_glob: str, encoding: str = "utf-8") -> list[tuple]:
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for info in zf.infolist():
+            if info.is_dir() or not fnmatch.fnmatchcase(info.filename, member_glob):
+                continue
+            text = zf.read(info).decode(encoding)
+            reader = csv.reader(io.StringIO(text, newline=""))
+            header = next(reader, None)
+            if header is None:
+                continue
+            for n, fields in enumerate(reader, start=1):
+                out.append((archive, info.filename, n, dict(zip(header, fields))))
+    return out
+
+
+def read_zip_members(spark: SparkSession, path: str, member_glob: str = "*.csv",
+                     archive_glob: str = "*.zip") -> DataFrame:
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(path) \
+        .select("path", "content")
+
+    def parse(batches):
+        for batch in batches:
+            rows = []
+            for p, content in zip(batch["path"], batch["content"]):
+                rows.extend(archive_records(bytes(content), p, member_glob))
+            yield pd.DataFrame(rows, columns=["archive", "member", "record_no", "record"])
+
+    return archives.mapInPandas(parse, MEMBER_SCHEMA)

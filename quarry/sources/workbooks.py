@@ -1,0 +1,126 @@
+"""Reading spreadsheet workbooks (.xlsx) in parallel, every sheet stacked and tagged.
+
+Workbooks are listed and loaded with Spark's ``binaryFile`` source, so each workbook is one
+row and workbooks are spread over tasks; each task opens its workbooks with ``zipfile`` and
+reads the sheet XML with ``xml.etree``. Shared and inline strings, numbers and booleans are
+read as text; blank cells are absent. Columns past Z (AA, AB, ...) are placed by their
+letters. The first ``skip_rows`` rows of every sheet are skipped, the next row is the header,
+and each later row becomes a record mapping header names to cell text.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+RECORD_SCHEMA = "path string, sheet string, row_no long, record map<string,string>"
+
+
+def _local(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
+
+
+def _children(node, name):
+    return [c for c in node if _local(c.tag) == name]
+
+
+def _text_of(node) -> str:
+    return "".join(t.text or "" for t in node.iter() if _local(t.tag) == "t")
+
+
+def column_index(ref: str) -> int:
+    """0-based column of a cell reference such as 'C7' or 'AB12'."""
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n - 1
+
+
+def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dict[int, str]]]]]:
+    """(sheet name, [(row number, {column: text})]) for every sheet, in workbook order."""
+    names = set(book.namelist())
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in names:
+        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+        shared = [_text_of(si) for si in root if _local(si.tag) == "si"]
+    rels = {}
+    if "xl/_rels/workbook.xml.rels" in names:
+        for rel in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+            rels[rel.get("Id")] = rel.get("Target")
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    sheets = [s for node in _children(workbook, "sheets") for s in _children(node, "sheet")]
+    for i, sheet in enumerate(sheets, start=1):
+        rid = next((v for k, v in sheet.attrib.items() if _local(k) == "id"), None)
+        target = rels.get(rid, f"worksheets/sheet{i}.xml")
+        part = posixpath.normpath(target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target))
+        root = ElementTree.fromstring(book.read(part))
+        rows = []
+        for data in (n for n in root.iter() if _local(n.tag) == "sheetData"):
+            for k, row in enumerate(_children(data, "row"), start=1):
+                number = int(row.get("r", k))
+                cells = {}
+                for j, cell in enumerate(_children(row, "c")):
+                    kind = cell.get("t", "n")
+                    col = column_index(cell.get("r")) if cell.get("r") else j
+                    if kind == "inlineStr":
+                        value = _text_of(cell)
+                    else:
+                        v = next((c.text for c in cell if _local(c.tag) == "v"), None)
+                        if v is None:
+                            continue
+                        if kind == "s":
+                            value = shared[int(v)]
+                        elif kind == "b":
+                            value = "true" if v == "1" else "false"
+                        else:
+                            value = v
+                    cells[col] = value
+                rows.append((number, cells))
+        yield sheet.get("name"), rows
+
+
+def workbook_records(content: bytes, path: str, skip_rows: int) -> list[tuple]:
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        for sheet, rows in sheet_rows(book):
+            kept = [r for r in rows if r[0] > skip_rows]
+            if not kept:
+                continue
+            header = kept[0][1]
+            names = {col: str(name) for col, name in header.items()}
+            for number, cells in kept[1:]:
+                out.append((path, sheet, number, {names[c]: v for c, v in cells.items() if c in names}))
+    return out
+
+
+def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str = "*.xlsx") -> DataFrame:
+    """Records of every sheet of every workbook under ``path`` (see module docstring)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+
+    def parse(batches):
+        for batch in batches:
+            rows = []
+            for p, content in zip(batch["path"], batch["content"]):
+                rows.extend(workbook_records(bytes(content), p, skip_rows))
+            yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "record"])
+
+    return files.mapInPandas(parse, RECORD_SCHEMA)
+
+
+def record_columns(records: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Typed columns out of the record maps: ``{header name: 'out_name type'}``."""
+    cols = []
+    for header, spec in columns.items():
+        name, typ = spec.split()
+        cols.append(F.element_at(F.col("record"), F.lit(header)).try_cast(typ).alias(name))
+    return records.select("path", "sheet", "row_no", *cols)
