@@ -15,10 +15,11 @@ every test is coalesced to false before it is negated.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def any_element(array: Column, predicate: Callable[[Column], Column]) -> Column:
@@ -53,3 +54,71 @@ def distinct_sorted(values: Column, drop_nulls: bool = True) -> Column:
     if drop_nulls:
         values = F.filter(values, lambda v: v.isNotNull())
     return F.array_sort(F.array_distinct(values))
+
+
+def flatten_struct(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Every struct leaf as its own column named by its path (arrays are left as they are)."""
+    def leaves(schema, prefix):
+        for f in schema.fields:
+            path = prefix + [f.name]
+            if isinstance(f.dataType, StructType):
+                yield from leaves(f.dataType, path)
+            else:
+                yield path
+
+    return df.select(*[F.col(".".join(f"`{p}`" for p in path)).alias(sep.join(path))
+                       for path in leaves(df.schema, [])])
+
+
+def flatten_records(df: DataFrame, array: str, meta: Sequence[str], prefix: str = "") -> DataFrame:
+    """One row per element of ``array`` with chosen parent fields; element fields get ``prefix``."""
+    exploded = df.select(*meta, F.explode(array).alias("_e"))
+    fields = exploded.schema["_e"].dataType.fieldNames()
+    return exploded.select(*meta, *[F.col(f"_e.{f}").alias(prefix + f) for f in fields])
+
+
+def element_equals(array: Column, document: dict) -> Column:
+    """Some element equals ``document`` exactly: its fields match and every other field is null."""
+    def same(e):
+        test = F.lit(True)
+        for k, v in document.items():
+            test = test & (e[k] == F.lit(v))
+        return test
+    return any_element(array, same)
+
+
+def element_equals_strict(array: Column, document: dict, all_fields: Sequence[str]) -> Column:
+    """Like :func:`element_equals`, also requiring the fields not in ``document`` to be null."""
+    def same(e):
+        test = F.lit(True)
+        for k in all_fields:
+            test = test & ((e[k] == F.lit(document[k])) if k in document else e[k].isNull())
+        return test
+    return any_element(array, same)
+
+
+def field_present(json_text: Column, path: str) -> Column:
+    """Whether a field exists in a JSON document, telling an absent field from a JSON null.
+
+    Parsed as a variant: ``variant_get`` is null only when the path is absent, while a JSON
+    null comes back as a variant null.
+    """
+    return F.try_variant_get(F.parse_json(json_text), F.lit(path), "variant").isNotNull()
+
+
+def count_instances(labels: Column, name: str, min_confidence: float) -> Column:
+    """Instances of the label ``name`` with confidence at least ``min_confidence`` in a
+    ``Labels[].Instances[]`` detection response."""
+    picked = F.filter(labels, lambda l: l["Name"] == name)
+    confident = F.transform(picked, lambda l: F.size(F.filter(l["Instances"], lambda i: i["Confidence"] >= min_confidence)))
+    return F.aggregate(confident, F.lit(0), lambda acc, x: acc + F.greatest(x, F.lit(0)))
+
+
+def detected_text(detections: Column, kind: str) -> Column:
+    """Detected texts of one type from a ``TextDetections[]`` response."""
+    return F.transform(F.filter(detections, lambda d: d["Type"] == kind), lambda d: d["DetectedText"])
+
+
+def project_fields(array: Column, fields: Sequence[str]) -> Column:
+    """Keep only ``fields`` of every element, preserving the array shape."""
+    return F.transform(array, lambda e: F.struct(*[e[f].alias(f) for f in fields]))

@@ -97,9 +97,10 @@ def correlation_matrix(df: DataFrame, measures: Sequence[str], scale: int = 2) -
     def corr(i: int, j: int):
         i, j = min(i, j), max(i, j)
         den = F.col(f"_sa{i}_{j}") * F.col(f"_sb{i}_{j}")
-        value = F.when((F.col(f"_n{i}_{j}") >= 2) & (den > 0), F.col(f"_cov{i}_{j}") / den)
-        # Guard tiny rounding excursions past +-1 before rounding.
-        value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
+        # Clamp tiny rounding excursions past +-1; the clamp sits inside the guard because
+        # least/greatest skip nulls and would turn an undefined correlation into a bound.
+        value = F.when((F.col(f"_n{i}_{j}") >= 2) & (den > 0),
+                       F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"_cov{i}_{j}") / den)))
         return F.round(value.cast("decimal(38,18)"), scale).cast("double")
 
     rows = [F.struct(F.lit(m).alias("measure"), *[corr(i, j).alias(measures[j]) for j in range(n)])
