@@ -178,10 +178,10 @@ def classify_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     return both.select(key, kind.alias("change"))
 
 
-def guard_changes(changes: DataFrame, op_col: str, forbidden: Sequence[str],
+def guard_changes(changes: DataFrame, forbidden: Column | str,
                   reason: str = "forbidden") -> tuple[DataFrame, DataFrame]:
-    """(accepted changes, rejected changes with a reason) for a change table."""
-    blocked = F.col(op_col).isin(*forbidden)
+    """(accepted changes, refused changes with a reason); a null test counts as allowed."""
+    blocked = F.coalesce(_pred(forbidden), F.lit(False))
     return changes.where(~blocked), changes.where(blocked).withColumn("reason", F.lit(reason))
 
 

@@ -12,6 +12,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import month_start
+from quarry.operators.relational import change_since_start
 from quarry.operators.versions import latest_version
 from quarry.plans.order_feed import hash_sample
 from quarry.session import job_dir
@@ -159,3 +161,23 @@ def course_rating_factorization(spark: SparkSession, root: str, rank: int = 10,
     base = scored.agg(F.count(F.lit(1)).alias("test_pairs"),
                       F.avg(F.pow(F.col("rating") - F.lit(mean), 2)).alias("baseline_mse"))
     return base.select("test_pairs", F.lit(mse).cast("double").alias("mse"), "baseline_mse")
+
+
+def course_rating_drift(spark: SparkSession, root: str, end_month: str = "2024-12-01") -> DataFrame:
+    """Per course: monthly mean of current ratings in ``end_month`` minus that of its first month.
+
+    Courses without current ratings in ``end_month`` are left out.
+    """
+    monthly = (current_ratings(spark, root).groupBy("course_id", month_start("rated_at").alias("month"))
+               .agg(F.avg("rating").alias("mean_rating")))
+    drift = change_since_start(monthly, "course_id", "month", "mean_rating", F.to_date(F.lit(end_month)))
+    return drift.select("course_id", F.col("change").alias("rating_change"))
+
+
+COURSE_RATING_DRIFT_SQL = CURRENT_RATINGS_CTE + """,
+m AS (SELECT course_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, AVG(rating) AS mean_rating
+      FROM cur GROUP BY 1, 2)
+SELECT e.course_id, e.mean_rating - f.mean_rating AS rating_change
+FROM m e JOIN m f ON e.course_id = f.course_id
+WHERE e.month = DATE '2024-12-01' AND f.month = (SELECT MIN(month) FROM m x WHERE x.course_id = e.course_id)
+"""

@@ -617,3 +617,22 @@ FROM bands LEFT JOIN latest ON latest.order_quantity >= bands.lower
      AND (bands.upper IS NULL OR latest.order_quantity < bands.upper)
 GROUP BY band, lower
 """
+
+
+def eatery_revenue_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per distinct ordering user of each eatery, beside the same figure for all eateries."""
+    priced = priced_orders(spark, root)
+    overall = priced.agg(F.sum("revenue").cast("double") / F.count_distinct("user_id")).scalar()
+    per = priced.groupBy("eatery").agg(money(F.sum("revenue")).alias("revenue"),
+                                       F.count_distinct("user_id").alias("users"))
+    return per.select("eatery", "revenue", "users",
+                      (F.col("revenue").cast("double") / F.col("users")).alias("revenue_per_user"),
+                      overall.alias("overall_revenue_per_user"))
+
+
+EATERY_REVENUE_PER_USER_SQL = EFFECTIVE_ORDERS_CTE + """
+SELECT eatery, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, COUNT(DISTINCT user_id) AS users,
+       CAST(CAST(SUM(revenue) AS DECIMAL(38,2)) AS DOUBLE) / COUNT(DISTINCT user_id) AS revenue_per_user,
+       (SELECT CAST(SUM(revenue) AS DOUBLE) / COUNT(DISTINCT user_id) FROM priced) AS overall_revenue_per_user
+FROM priced GROUP BY eatery
+"""

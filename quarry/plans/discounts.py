@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import merge_changes
+from quarry.operators.tables import guard_changes
 from quarry.session import job_dir
 from quarry.sources.storage import read_if_exists
 from quarry.sources.tables import read_table
@@ -131,3 +132,28 @@ SELECT change_id, batch_id, customer, op,
        CASE WHEN op = 'U' THEN 'update_missing' ELSE 'delete_missing' END AS reason
 FROM l WHERE NOT applied
 """
+
+
+# Who may delete a customer's discount; other actors' deletes are refused.
+DELETE_ACTORS = ["pricing_app"]
+
+
+def discount_change_guard(spark: SparkSession, root: str, delete_actors=tuple(DELETE_ACTORS)) -> DataFrame:
+    """Refused discount changes: deletes by actors not allowed to delete, logged with a reason.
+
+    Accepted changes are stored for the merge; refused ones go to a log table.
+    """
+    changes = read_table(spark, root, "discount_changes").dropDuplicates(["change_id"])
+    forbidden = (F.col("op") == "D") & ~F.col("changed_by").isin(*delete_actors)
+    accepted, refused = guard_changes(changes, forbidden, reason="delete_not_allowed")
+    base = job_dir(spark, "discount_change_guard", root)
+    accepted.write.mode("overwrite").parquet(f"{base}/accepted")
+    refused.write.mode("overwrite").parquet(f"{base}/refused")
+    return spark.read.parquet(f"{base}/refused").select("change_id", "batch_id", "customer", "changed_by", "reason")
+
+
+DISCOUNT_CHANGE_GUARD_SQL = """
+SELECT change_id, batch_id, customer, changed_by, 'delete_not_allowed' AS reason
+FROM (SELECT DISTINCT ON (change_id) * FROM discount_changes ORDER BY change_id)
+WHERE op = 'D' AND changed_by NOT IN ('pricing_app')
+"""

@@ -17,6 +17,8 @@ from quarry.operators.checks import key_violations, orphans
 from quarry.operators.numbering import number_rows
 from quarry.operators.pairs import co_occurring_pairs
 from quarry.operators.profiling import candidate_keys, null_profile, numeric_summary
+from quarry.operators.relational import symmetric_difference
+from quarry.operators.tables import write_clustered
 from quarry.plans.delivery import EFFECTIVE_ORDERS_CTE, current_orders, effective_orders
 from quarry.session import job_dir
 from quarry.sources.tables import read_table
@@ -349,3 +351,59 @@ SELECT batch_day, COUNT(*) AS rows, COUNT(*) FILTER (WHERE bad) = 0 AS accepted,
        COUNT(*) FILTER (WHERE bad) AS offending_rows
 FROM c GROUP BY batch_day
 """
+
+
+# --------------------------------------------------------------------------------------------
+# Arrival delays, year cohorts and layout
+
+
+def order_arrival_delays(spark: SparkSession, root: str, late_after_days: int = 1) -> DataFrame:
+    """Per arrival month: records, records arriving ``late_after_days`` or more after ordering,
+    their share, and the longest delay in whole days."""
+    orders = _orders(spark, root)
+    delay = F.datediff(F.to_date("ingested_at"), F.to_date("order_date"))
+    late = delay >= late_after_days
+    out = orders.groupBy(month_start("ingested_at").alias("arrival_month")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),
+        F.max(delay).alias("max_delay_days"))
+    return out.select("arrival_month", "records", "late_records",
+                      (F.col("late_records") / F.col("records")).alias("late_share"), "max_delay_days")
+
+
+ORDER_ARRIVAL_DELAYS_SQL = """
+SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS arrival_month, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) - CAST(order_date AS DATE) >= 1) AS late_records,
+       CAST(COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) - CAST(order_date AS DATE) >= 1) AS DOUBLE) / COUNT(*)
+           AS late_share,
+       CAST(MAX(CAST(ingested_at AS DATE) - CAST(order_date AS DATE)) AS INTEGER) AS max_delay_days
+FROM meal_orders GROUP BY 1
+"""
+
+
+def users_single_year(spark: SparkSession, root: str, first: int = 2023, second: int = 2024) -> DataFrame:
+    """Users with effective orders in exactly one of two years, and that year."""
+    eff = effective_orders(spark, root)
+    a = eff.where(F.year("order_date") == first).select("user_id").distinct()
+    b = eff.where(F.year("order_date") == second).select("user_id").distinct()
+    diff = symmetric_difference(a, b)
+    return diff.select("user_id", F.when(F.col("side") == "left", first).otherwise(second).alias("active_year"))
+
+
+USERS_SINGLE_YEAR_SQL = EFFECTIVE_ORDERS_CTE + """,
+a AS (SELECT DISTINCT user_id FROM eff WHERE year(order_date) = 2023),
+b AS (SELECT DISTINCT user_id FROM eff WHERE year(order_date) = 2024)
+SELECT user_id, 2023 AS active_year FROM (SELECT user_id FROM a EXCEPT SELECT user_id FROM b)
+UNION ALL
+SELECT user_id, 2024 FROM (SELECT user_id FROM b EXCEPT SELECT user_id FROM a)
+"""
+
+
+def meal_orders_clustered_layout(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
+    """Store current orders range-clustered by user into ``files`` files; report each file's
+    rows and user range (ranges do not overlap, so a lookup by user reads one file)."""
+    target = f"{job_dir(spark, 'meal_orders_clustered_layout', root)}/orders"
+    write_clustered(current_orders(spark, root), target, ["user_id", "order_id"], files)
+    stored = spark.read.parquet(target).withColumn("file", F.regexp_extract(F.col("_metadata.file_name"),
+                                                                            r"^(part-[0-9]+)", 1))
+    return stored.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.min("user_id").alias("min_user"),
+                                      F.max("user_id").alias("max_user"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import hours_between
 from quarry.functions.text import ellipsis, major_category, standardize_label
 from quarry.operators.checks import fixed_digits_violations
+from quarry.operators.tables import normalize
 from quarry.session import job_dir
 from quarry.sources.tables import read_table
 
@@ -218,3 +219,27 @@ SELECT id, COUNT(*) AS rows,
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM service_requests d WHERE d.id = s.id)) = 1 AS identical
 FROM service_requests s GROUP BY id HAVING COUNT(*) > 1
 """
+
+
+def request_category_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Category labels as a dimension with dense ids (ascending label order) and request counts.
+
+    The dimension and the keyed requests are stored; the result lists each id with its label
+    and the number of requests pointing to it.
+    """
+    requests = distinct_requests(spark, root)
+    dim, fact = normalize(requests, ["category"], "category_id")
+    base = job_dir(spark, "request_category_dimension", root)
+    dim.write.mode("overwrite").parquet(f"{base}/categories")
+    fact.write.mode("overwrite").parquet(f"{base}/requests")
+    counts = spark.read.parquet(f"{base}/requests").groupBy("category_id").agg(F.count(F.lit(1)).alias("requests"))
+    return spark.read.parquet(f"{base}/categories").join(counts, "category_id", "left") \
+        .select("category_id", "category", F.coalesce("requests", F.lit(0)).alias("requests"))
+
+
+REQUEST_CATEGORY_DIMENSION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM service_requests),
+c AS (SELECT category, row_number() OVER (ORDER BY category) AS category_id FROM (SELECT DISTINCT category FROM d))
+SELECT c.category_id, c.category, COUNT(*) AS requests FROM d JOIN c ON d.category = c.category
+GROUP BY c.category_id, c.category
+"""
