@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
 
+import quarry
+from quarry.session import ship_package
+
 
 @F.pandas_udf(BooleanType())
 def short_or_missing(text: pd.Series) -> pd.Series:
@@ -73,6 +76,8 @@ def vector_type() -> VectorUDT:
 
 def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply a function that returns zero or more rows per input row, batch by batch."""
+    ship_package(df.sparkSession, quarry)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
@@ -84,6 +89,7 @@ def score_batches(df: DataFrame, load_model: Callable[[], object], features: Seq
     """Apply a caller's model to every row; the model is loaded once per task, then used on
     Arrow batches. ``load_model()`` must return an object with ``predict(pandas.DataFrame)``."""
     out_col = schema.split()[0]
+    ship_package(df.sparkSession, quarry)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load_model()

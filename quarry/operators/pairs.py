@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import quarry
+from quarry.session import ship_package
+
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
@@ -38,6 +41,7 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def co_occurring_pairs(df: DataFrame, group: str, item: str) -> DataFrame:
     """Unordered pairs (item_a < item_b) held by at least one group, with the number of groups."""
+    ship_package(df.sparkSession, quarry)
     sets = (df.where(F.col(item).isNotNull()).groupBy(group)
             .agg(F.collect_set(F.col(item).cast("long")).alias("items"))
             .where(F.size("items") >= 2).select("items"))

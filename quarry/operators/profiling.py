@@ -56,25 +56,31 @@ def candidate_keys(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataF
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Counts in ``bins`` equal-width bins from min to max; the last bin also holds the max.
 
-    The bounds come from a scalar subquery, so the bin number is computed row by row with
-    exact integer arithmetic; only counts per bin are shuffled. When min equals max every row
-    is in bin 1 and only that bin is returned. Empty bins are kept.
+    The two bounds come from one aggregate (two numbers fetched once), so the bin number is a
+    row-level expression in exact integer arithmetic and only counts per bin are shuffled.
+    When min equals max every row is in bin 1 and only that bin is returned. Empty bins are
+    kept. Bins are numbered from integer values; non-integer columns are binned the same way
+    in double arithmetic.
     """
     spark = df.sparkSession
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    schema = "bin int, lower double, upper double, count bigint"
+    if lo is None:
+        return spark.createDataFrame([], schema)
     x = F.col(column)
-    bin_no = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((x - lo) * F.lit(bins) / (hi - lo)).cast("int") + 1, F.lit(bins)))
-    counts = df.where(x.isNotNull()).groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("flights"))
-    width = (hi - lo).cast("double") / F.lit(bins)
-    spine = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-             .where((F.col("bin") == 1) | (hi > lo)).where(lo.isNotNull()))
+    if hi == lo:
+        bin_no = F.lit(1)
+    else:
+        bin_no = F.least(F.floor((x - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)).cast("int") + 1, F.lit(bins))
+    counts = df.where(x.isNotNull()).groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    width = float(hi - lo) / bins
+    last = 1 if hi == lo else bins
+    spine = spark.range(1, last + 1).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")
-            .select("bin", (lo.cast("double") + (F.col("bin") - 1) * width).alias("lower"),
-                    (lo.cast("double") + F.col("bin") * width).alias("upper"),
-                    F.coalesce("flights", F.lit(0)).alias("count")))
+            .select("bin", (F.lit(float(lo)) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                    (F.lit(float(lo)) + F.col("bin") * F.lit(width)).alias("upper"),
+                    F.coalesce("count", F.lit(0)).alias("count")))
 
 
 def correlation_matrix(df: DataFrame, measures: Sequence[str], scale: int = 2) -> DataFrame:

@@ -9,7 +9,10 @@ reach. Nothing is ever written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import io
 import os
+import types
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +62,50 @@ def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12] \
         if "://" not in source_root else hashlib.sha1(source_root.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/quarry/{job}/{digest}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def _package_zip(package_dir: str, package_name: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join(package_name, os.path.relpath(full, package_dir))
+                    info = zipfile.ZipInfo(arc, date_time=(2020, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession, package: types.ModuleType) -> None:
+    """Make ``package`` importable by the executors' Python workers, once per application.
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``) refer to functions of
+    this package by module name. The package is zipped, written once to the shared work root
+    (named by its content, so concurrent jobs agree) and added with ``addPyFile``, which is
+    what ``--py-files`` does at submit time. Nothing happens when it was already shipped.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(package.__file__))
+    data = _package_zip(package_dir, package.__name__.split(".")[0])
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{work_root(spark)}/_pyfiles/{package.__name__}-{digest}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

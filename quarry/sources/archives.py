@@ -16,6 +16,9 @@ import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+import quarry
+from quarry.session import ship_package
+
 MEMBER_SCHEMA = "archive string, member string, record_no long, record map<string,string>"
 
 
@@ -37,6 +40,7 @@ def archive_records(content: bytes, archive: str, member_glob: str, encoding: st
 
 def read_zip_members(spark: SparkSession, path: str, member_glob: str = "*.csv",
                      archive_glob: str = "*.zip") -> DataFrame:
+    ship_package(spark, quarry)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(path) \
         .select("path", "content")
 

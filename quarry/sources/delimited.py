@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+import quarry
+from quarry.session import ship_package
+
 # Text that means "no value" in the landed files.
 NULL_MARKERS = ["NA", "-", "n/a", ""]
 
@@ -57,6 +60,7 @@ def parse_landed_lines(lines: DataFrame, columns: dict[str, str], whole_numbers:
     Returns every data line with the typed columns, ``reason`` (null when valid:
     'field_count' or 'bad_number') and the original ``line``.
     """
+    ship_package(lines.sparkSession, quarry)
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.col("line").alias("_header"))
                .withColumn("_sep", F.when(F.col("_header").contains("\t"), F.lit("\t")).otherwise(F.lit(",")))

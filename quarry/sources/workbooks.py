@@ -20,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import quarry
+from quarry.session import ship_package
+
 RECORD_SCHEMA = "path string, sheet string, row_no long, record map<string,string>"
 
 
@@ -105,6 +108,7 @@ def workbook_records(content: bytes, path: str, skip_rows: int) -> list[tuple]:
 
 def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str = "*.xlsx") -> DataFrame:
     """Records of every sheet of every workbook under ``path`` (see module docstring)."""
+    ship_package(spark, quarry)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
 
     def parse(batches):
