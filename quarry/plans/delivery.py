@@ -271,15 +271,19 @@ FROM user_rev GROUP BY 1
 """
 
 
-def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> DataFrame:
-    """Interpolated (``percentile_cont``) quantiles of ``column`` without a single-task buffer.
+def ranked_values(values: DataFrame, column: str) -> DataFrame:
+    """Non-null rows of ``values`` with ``_x`` = the column as double and ``_rank`` = 0, 1, ...
+    in ascending order, numbered by a distributed sort and pinned by a checkpoint."""
+    present = values.withColumn("_x", F.col(column).cast("double")).where(F.col("_x").isNotNull())
+    return number_rows(present, [F.col("_x")], name="_rank", start=0)
+
+
+def quantiles_of_ranked(ranked: DataFrame, fractions: list[float]) -> DataFrame:
+    """Interpolated (``percentile_cont``) quantiles from :func:`ranked_values` output.
 
-    The values are numbered in sorted order across the cluster; only the two rows around
-    each requested rank are then read, so no group of values is gathered into one task.
-    Returns one row with a double column ``p<i>`` per fraction (null on empty input).
+    Only the two rows around each requested rank are read, so no group of values is gathered
+    into one task. Returns one row with a double column ``p<i>`` per fraction.
     """
-    ranked = number_rows(values.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull()),
-                         [F.col("_x")], name="_rank", start=0)
     n = ranked.agg(F.count(F.lit(1)).alias("n"))
     wanted = []
     for i, p in enumerate(fractions):
@@ -296,11 +300,19 @@ def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> D
     return row.select(*[F.col(str(i)).alias(f"p{i}") for i in range(len(fractions))])
 
 
+def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> DataFrame:
+    """Interpolated quantiles of ``column`` (one row, ``p<i>`` per fraction, null when empty)."""
+    return quantiles_of_ranked(ranked_values(values, column), fractions)
+
+
 def user_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    """25th, 50th and 75th interpolated percentiles and the mean of revenue per user."""
-    per_user = user_revenue(spark, root)
-    quarts = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75])
-    mean = per_user.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
+    """25th, 50th and 75th interpolated percentiles and the mean of revenue per user.
+
+    The per-user revenues are ranked once; the mean is read from the same pinned rows.
+    """
+    ranked = ranked_values(user_revenue(spark, root), "revenue")
+    quarts = quantiles_of_ranked(ranked, [0.25, 0.5, 0.75])
+    mean = ranked.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
     return quarts.select(F.col("p0").alias("revenue_p25"), F.col("p1").alias("revenue_p50"),
                          F.col("p2").alias("revenue_p75"), mean.alias("revenue_avg"))
 
