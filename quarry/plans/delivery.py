@@ -13,6 +13,8 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,31 +29,41 @@ from quarry.sources.tables import read_table
 # Shared inputs
 
 
-def current_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The latest version of every order, whatever its values."""
-    return latest_version(read_table(spark, root, "meal_orders"), "order_id", "ingested_at")
+def current_orders(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest version of every order, whatever its values.
+
+    ``columns`` limits the order columns carried (besides ``order_id`` and ``ingested_at``): the
+    aggregate that picks versions then reads and shuffles only those. Rows tied on
+    ``ingested_at`` are copies, so dropping columns cannot change which values win.
+    """
+    orders = read_table(spark, root, "meal_orders")
+    if columns is not None:
+        orders = orders.select(*dict.fromkeys(["order_id", "ingested_at", *columns]))
+    return latest_version(orders, "order_id", "ingested_at")
 
 
-def effective_orders(spark: SparkSession, root: str) -> DataFrame:
+def effective_orders(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current orders that are not cancelled (quantity above zero)."""
-    return current_orders(spark, root).where(F.col("order_quantity") > 0)
+    wanted = None if columns is None else [*columns, "order_quantity"]
+    return current_orders(spark, root, wanted).where(F.col("order_quantity") > 0)
 
 
-def priced_orders(spark: SparkSession, root: str) -> DataFrame:
+def priced_orders(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Effective orders of known meals with their eatery, price and exact revenue.
 
     The meal table is a small fixed reference table; the planner broadcasts it from its
     file statistics (and adaptive execution re-checks the real size), so no hint is forced.
     """
     meals = read_table(spark, root, "meals").select("meal_id", "eatery", "meal_name", "meal_price")
-    return (effective_orders(spark, root)
+    wanted = None if columns is None else [*columns, "meal_id"]
+    return (effective_orders(spark, root, wanted)
             .join(meals, "meal_id")
             .withColumn("revenue", F.col("order_quantity") * F.col("meal_price")))
 
 
 def user_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Total revenue and effective order count per user."""
-    return (priced_orders(spark, root).groupBy("user_id")
+    return (priced_orders(spark, root, ["user_id"]).groupBy("user_id")
             .agg(money(F.sum("revenue")).alias("revenue"), F.count(F.lit(1)).alias("orders")))
 
 
@@ -85,7 +97,7 @@ def delivery_profit_by_eatery(spark: SparkSession, root: str) -> DataFrame:
     Each fact is aggregated on its own before the join, so the join meets one row per eatery
     on each side and cannot multiply orders by stock rows.
     """
-    revenue = priced_orders(spark, root).groupBy("eatery").agg(F.sum("revenue").alias("revenue"))
+    revenue = priced_orders(spark, root, []).groupBy("eatery").agg(F.sum("revenue").alias("revenue"))
     cost = (_stock_cost(spark, root).groupBy("eatery")
             .agg(F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("_rows")))
     out = revenue.join(cost, "eatery")
@@ -106,7 +118,7 @@ FROM rev JOIN cost ON rev.eatery = cost.eatery
 
 def delivery_profit_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, stock cost and profit per calendar month having both orders and stocking."""
-    revenue = (priced_orders(spark, root).groupBy(month_start("order_date").alias("delivr_month"))
+    revenue = (priced_orders(spark, root, ["order_date"]).groupBy(month_start("order_date").alias("delivr_month"))
                .agg(F.sum("revenue").alias("revenue")))
     cost = (_stock_cost(spark, root).groupBy(month_start("stocking_date").alias("delivr_month"))
             .agg(F.sum("cost").alias("cost")))
@@ -133,7 +145,7 @@ FROM rev JOIN cost ON rev.delivr_month = cost.delivr_month
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ordering users per month with the previous output month's count (1 at first)."""
-    monthly = (effective_orders(spark, root)
+    monthly = (effective_orders(spark, root, ["user_id", "order_date"])
                .groupBy(month_start("order_date").alias("delivr_month"))
                .agg(F.count_distinct("user_id").alias("mau")))
     # One row per month: a bounded table, so an unpartitioned window is cheap here.
@@ -155,14 +167,14 @@ def approx_monthly_active_users(spark: SparkSession, root: str, rsd: float = 0.0
 
     The sketches merge across partitions, so no user list is shuffled per month.
     """
-    return (effective_orders(spark, root)
+    return (effective_orders(spark, root, ["user_id", "order_date"])
             .groupBy(month_start("order_date").alias("delivr_month"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users")))
 
 
 def monthly_registrations(spark: SparkSession, root: str) -> DataFrame:
     """New users per month of their first effective order, with a running total."""
-    firsts = effective_orders(spark, root).groupBy("user_id").agg(F.min("order_date").alias("first_order"))
+    firsts = effective_orders(spark, root, ["user_id", "order_date"]).groupBy("user_id").agg(F.min("order_date").alias("first_order"))
     regs = firsts.groupBy(month_start("first_order").alias("delivr_month")).agg(F.count(F.lit(1)).alias("regs"))
     running = Window.orderBy("delivr_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return regs.select("delivr_month", "regs", F.sum("regs").over(running).cast("bigint").alias("regs_rt"))
@@ -180,7 +192,7 @@ FROM regs
 
 def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of a month's active users who are active again in the next calendar month."""
-    activity = (effective_orders(spark, root)
+    activity = (effective_orders(spark, root, ["user_id", "order_date"])
                 .select(month_start("order_date").alias("delivr_month"), "user_id").distinct())
     came_back = activity.select(F.add_months("delivr_month", -1).alias("delivr_month"), "user_id",
                                 F.lit(1).alias("_again"))
@@ -223,7 +235,7 @@ FROM user_rev
 
 def weekly_arpu(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, distinct users and revenue per user for each Monday-starting week."""
-    weekly = (priced_orders(spark, root).groupBy(week_start("order_date").alias("delivr_week"))
+    weekly = (priced_orders(spark, root, ["user_id", "order_date"]).groupBy(week_start("order_date").alias("delivr_week"))
               .agg(F.sum("revenue").alias("revenue"), F.count_distinct("user_id").alias("users")))
     return weekly.select("delivr_week", money(F.col("revenue")).alias("revenue"), "users",
                          ratio_half_up(F.col("revenue"), F.col("users"), 2).alias("arpu"))
@@ -357,7 +369,7 @@ FROM user_rev ORDER BY revenue DESC, user_id LIMIT 10
 
 def eatery_meal_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of each meal with its share of its eatery's and of all revenue."""
-    meals = (priced_orders(spark, root).groupBy("eatery", "meal_id")
+    meals = (priced_orders(spark, root, []).groupBy("eatery", "meal_id")
              .agg(money(F.sum("revenue")).alias("revenue")))
     # One row per meal of a fixed-size meal table: bounded windows.
     eatery_total = F.sum("revenue").over(Window.partitionBy("eatery"))
@@ -380,7 +392,7 @@ def eatery_rank_by_quarter(spark: SparkSession, root: str, first_year: int = 202
                            last_year: int = 2024) -> DataFrame:
     """Rank of each eatery by distinct users within each quarter, one column per quarter."""
     labels = quarter_labels(first_year, last_year)
-    users = (priced_orders(spark, root)
+    users = (priced_orders(spark, root, ["user_id", "order_date"])
              .groupBy(quarter_label("order_date").alias("quarter"), "eatery")
              .agg(F.count_distinct("user_id").alias("users")))
     ranked = users.withColumn("rank", F.rank().over(Window.partitionBy("quarter").orderBy(F.col("users").desc())))
@@ -407,7 +419,7 @@ FROM r GROUP BY eatery
 
 def revenue_rollup_eatery_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by eatery and month, with eatery subtotals (level 1) and a grand total (level 2)."""
-    rolled = (priced_orders(spark, root)
+    rolled = (priced_orders(spark, root, ["order_date"])
               .rollup("eatery", month_start("order_date").alias("delivr_month"))
               .agg(money(F.sum("revenue")).alias("revenue"), F.grouping_id().alias("_gid")))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
@@ -424,7 +436,7 @@ FROM priced GROUP BY ROLLUP (eatery, CAST(date_trunc('month', order_date) AS DAT
 
 def order_cube_eatery_channel(spark: SparkSession, root: str) -> DataFrame:
     """Order and quantity totals for every combination of eatery and channel, with subtotals."""
-    cubed = (priced_orders(spark, root).cube("eatery", "channel")
+    cubed = (priced_orders(spark, root, ["channel"]).cube("eatery", "channel")
              .agg(F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("orders"),
                   F.sum("order_quantity").cast("bigint").alias("quantity")))
     return cubed.select("eatery", "channel", "grouping", "orders", "quantity")
@@ -439,7 +451,7 @@ FROM priced GROUP BY CUBE (eatery, channel)
 
 def top_meal_per_eatery(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling meal of each eatery by quantity (ties to the smaller meal id)."""
-    per_meal = (priced_orders(spark, root).groupBy("eatery", "meal_id", "meal_name")
+    per_meal = (priced_orders(spark, root, []).groupBy("eatery", "meal_id", "meal_name")
                 .agg(F.sum("order_quantity").cast("bigint").alias("quantity")))
     best = Window.partitionBy("eatery").orderBy(F.col("quantity").desc(), F.col("meal_id").asc())
     return (per_meal.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
@@ -455,7 +467,7 @@ SELECT eatery, meal_id, meal_name, quantity FROM (
 
 def meals_above_eatery_p80(spark: SparkSession, root: str, fraction: float = 0.8) -> DataFrame:
     """Meals whose revenue exceeds their eatery's discrete 80th percentile meal revenue."""
-    meals = (priced_orders(spark, root).groupBy("eatery", "meal_id")
+    meals = (priced_orders(spark, root, []).groupBy("eatery", "meal_id")
              .agg(money(F.sum("revenue")).alias("revenue")))
     # Groups are the meals of one eatery, bounded by the fixed meal table.
     by_eatery = Window.partitionBy("eatery").orderBy("revenue")
@@ -480,7 +492,7 @@ FROM m JOIN p ON m.eatery = p.eatery WHERE m.revenue > p.pct80
 
 def daily_orders_gap_filled(spark: SparkSession, root: str) -> DataFrame:
     """Orders and users per day over the whole span, with zeros for days without orders."""
-    daily = (effective_orders(spark, root).groupBy(day_of("order_date").alias("day"))
+    daily = (effective_orders(spark, root, ["user_id", "order_date"]).groupBy(day_of("order_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("users")))
     spine = day_spine(daily, "day")
     return spine.join(daily, "day", "left").select(
@@ -497,7 +509,7 @@ FROM spine LEFT JOIN d ON spine.day = d.day
 
 def days_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Days strictly between the first and last order day on which nobody ordered."""
-    days = effective_orders(spark, root).select(day_of("order_date").alias("day")).distinct()
+    days = effective_orders(spark, root, ["order_date"]).select(day_of("order_date").alias("day")).distinct()
     return missing_periods(day_spine(days, "day", inclusive=False), days, "day")
 
 
@@ -510,7 +522,7 @@ SELECT day FROM spine WHERE day NOT IN (SELECT day FROM d)
 
 def monthly_revenue_change(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per month and its relative change against the previous calendar month."""
-    monthly = (priced_orders(spark, root).groupBy(month_start("order_date").alias("delivr_month"))
+    monthly = (priced_orders(spark, root, ["order_date"]).groupBy(month_start("order_date").alias("delivr_month"))
                .agg(money(F.sum("revenue")).alias("revenue")))
     previous = monthly.select(F.add_months("delivr_month", 1).alias("delivr_month"),
                               F.col("revenue").alias("_prev"))
@@ -529,7 +541,7 @@ FROM m a LEFT JOIN m b ON b.delivr_month = CAST(a.delivr_month - INTERVAL 1 MONT
 
 def rolling_weekly_revenue_change(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day average daily revenue against the same average seven days earlier."""
-    daily = (priced_orders(spark, root).groupBy(day_of("order_date").alias("day"))
+    daily = (priced_orders(spark, root, ["order_date"]).groupBy(day_of("order_date").alias("day"))
              .agg(F.sum("revenue").alias("revenue")))
     spine = day_spine(daily, "day")
     filled = spine.join(daily, "day", "left").select(
@@ -566,7 +578,7 @@ def top_percent_orders(spark: SparkSession, root: str, percent: float = 1.0) ->
     The cut grows with the data, so the rows are numbered by a distributed sort instead of a
     driver-side ``limit``.
     """
-    orders = priced_orders(spark, root).select("order_id", money(F.col("revenue")).alias("revenue"))
+    orders = priced_orders(spark, root, []).select("order_id", money(F.col("revenue")).alias("revenue"))
     numbered = number_rows(orders, [F.col("revenue").desc(), F.col("order_id").asc()], name="position")
     cut = numbered.select(F.ceil(F.count(F.lit(1)) * F.lit(percent) / F.lit(100)).alias("_cut")).scalar()
     return numbered.where(F.col("position") <= cut).select("position", "order_id", "revenue")
@@ -582,7 +594,7 @@ SELECT position, order_id, revenue FROM r WHERE position <= (SELECT CEIL(COUNT(*
 def order_quantity_histogram(spark: SparkSession, root: str, first: int = 1, last: int = 11) -> DataFrame:
     """Effective orders per unit-wide quantity bin [q, q+1) for q = first..last, empty bins kept."""
     q = F.col("order_quantity")
-    binned = (effective_orders(spark, root).where((q >= first) & (q < last + 1))
+    binned = (effective_orders(spark, root, []).where((q >= first) & (q < last + 1))
               .groupBy(F.floor(q).cast("int").alias("lower")).agg(F.count(F.lit(1)).alias("orders")))
     bins = spark.range(first, last + 1).select(F.col("id").cast("int").alias("lower"))
     return (bins.join(binned, "lower", "left")
@@ -611,7 +623,7 @@ def order_quantity_bands(spark: SparkSession, root: str, bands=tuple(QUANTITY_BA
     for name, lower, upper in bands:
         test = (q >= lower) if upper is None else ((q >= lower) & (q < upper))
         band = F.when(test, F.lit(name)) if band is None else band.when(test, F.lit(name))
-    counted = (current_orders(spark, root).withColumn("band", band).where(F.col("band").isNotNull())
+    counted = (current_orders(spark, root, ["order_quantity"]).withColumn("band", band).where(F.col("band").isNotNull())
                .groupBy("band").agg(F.count(F.lit(1)).alias("orders"),
                                     F.sum("order_quantity").cast("bigint").alias("quantity")))
     table = spark.createDataFrame([(n, lo) for n, lo, _ in bands], "band string, lower int")
@@ -633,7 +645,7 @@ GROUP BY band, lower
 
 def eatery_revenue_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per distinct ordering user of each eatery, beside the same figure for all eateries."""
-    priced = priced_orders(spark, root)
+    priced = priced_orders(spark, root, ["user_id"])
     overall = priced.agg(F.sum("revenue").cast("double") / F.count_distinct("user_id")).scalar()
     per = priced.groupBy("eatery").agg(money(F.sum("revenue")).alias("revenue"),
                                        F.count_distinct("user_id").alias("users"))

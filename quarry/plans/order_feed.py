@@ -194,7 +194,7 @@ def meal_orders_sample(spark: SparkSession, root: str, fraction: float = 0.1, se
 def users_active_both_years(spark: SparkSession, root: str, first: int = 2023, second: int = 2024) -> DataFrame:
     """Users with effective orders in both years (one aggregate, no self-join)."""
     year = F.year("order_date")
-    flags = effective_orders(spark, root).groupBy("user_id").agg(
+    flags = effective_orders(spark, root, ["user_id", "order_date"]).groupBy("user_id").agg(
         F.max(year == first).alias("_a"), F.max(year == second).alias("_b"))
     return flags.where(F.col("_a") & F.col("_b")).select("user_id")
 
@@ -210,7 +210,7 @@ def users_lapsed_after_2023(spark: SparkSession, root: str, year_from: int = 202
                             year_lapsed: int = 2024) -> DataFrame:
     """Users with effective orders in ``year_from`` and none in ``year_lapsed``."""
     year = F.year("order_date")
-    flags = effective_orders(spark, root).groupBy("user_id").agg(
+    flags = effective_orders(spark, root, ["user_id", "order_date"]).groupBy("user_id").agg(
         F.max(year == year_from).alias("_a"), F.max(year == year_lapsed).alias("_b"),
         F.max("order_date").alias("last_order_date"))
     return flags.where(F.col("_a") & ~F.col("_b")).select("user_id", "last_order_date")
@@ -227,7 +227,7 @@ GROUP BY user_id
 def users_with_few_orders(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     """Users (all users of the feed) with fewer than ``limit`` effective orders."""
     users = _orders(spark, root).select("user_id").distinct()
-    counts = effective_orders(spark, root).groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"))
+    counts = effective_orders(spark, root, ["user_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"))
     return (users.join(counts, "user_id", "left")
             .select("user_id", F.coalesce("orders", F.lit(0)).alias("orders"))
             .where(F.col("orders") < limit))
@@ -256,7 +256,7 @@ WHERE NOT EXISTS (SELECT 1 FROM meal_orders o WHERE o.meal_id = m.meal_id)
 def meal_pairs_same_user(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different meals ordered by one user, with the number of such users."""
     meals = read_table(spark, root, "meals").select("meal_id")
-    known = effective_orders(spark, root).join(meals, "meal_id", "left_semi")
+    known = effective_orders(spark, root, ["user_id", "meal_id"]).join(meals, "meal_id", "left_semi")
     pairs = co_occurring_pairs(known, "user_id", "meal_id")
     return pairs.select(F.col("item_a").alias("meal_a"), F.col("item_b").alias("meal_b"),
                         F.col("groups").alias("users"))
@@ -274,7 +274,7 @@ def first_last_order_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Each user's first and last effective order (date ties: smaller id first, larger id last)."""
     firsts = F.min(F.struct("order_date", "order_id", "meal_id")).alias("_first")
     lasts = F.max(F.struct("order_date", "order_id", "meal_id")).alias("_last")
-    per_user = effective_orders(spark, root).groupBy("user_id").agg(firsts, lasts)
+    per_user = effective_orders(spark, root, ["user_id", "order_date", "meal_id"]).groupBy("user_id").agg(firsts, lasts)
     return per_user.select("user_id", F.col("_first.order_date").alias("first_order_date"),
                            F.col("_first.meal_id").alias("first_meal_id"),
                            F.col("_last.order_date").alias("last_order_date"),
@@ -382,7 +382,7 @@ FROM meal_orders GROUP BY 1
 
 def users_single_year(spark: SparkSession, root: str, first: int = 2023, second: int = 2024) -> DataFrame:
     """Users with effective orders in exactly one of two years, and that year."""
-    eff = effective_orders(spark, root)
+    eff = effective_orders(spark, root, ["user_id", "order_date"])
     a = eff.where(F.year("order_date") == first).select("user_id").distinct()
     b = eff.where(F.year("order_date") == second).select("user_id").distinct()
     diff = symmetric_difference(a, b)

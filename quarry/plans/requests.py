@@ -18,13 +18,22 @@ from quarry.session import job_dir
 from quarry.sources.tables import read_table
 
 
-def distinct_requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "service_requests").distinct()
+def distinct_requests(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct request rows, or distinct (id, columns) when only some columns are needed.
+
+    A repeated id is always an exact copy of its row, so projecting first removes the same
+    repeats while the scan and the shuffle carry only the needed columns (descriptions can
+    be thousands of words long).
+    """
+    requests = read_table(spark, root, "service_requests")
+    if columns is not None:
+        requests = requests.select(*dict.fromkeys(["id", *columns]))
+    return requests.distinct()
 
 
 def request_zip_counts(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
     """Zip codes (as stored text) with strictly more than ``threshold`` requests."""
-    return (distinct_requests(spark, root).where(F.col("zip").isNotNull())
+    return (distinct_requests(spark, root, ["zip"]).where(F.col("zip").isNotNull())
             .groupBy("zip").agg(F.count(F.lit(1)).alias("requests"))
             .where(F.col("requests") > threshold))
 
@@ -46,7 +55,7 @@ def contact_flags(description: Column) -> tuple[Column, Column]:
 def request_contact_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Per request: whether the description holds an e-mail address or a phone-number pattern."""
     email, phone = contact_flags(F.col("description"))
-    return distinct_requests(spark, root).select("id", email.alias("email"), phone.alias("phone"))
+    return distinct_requests(spark, root, ["description"]).select("id", email.alias("email"), phone.alias("phone"))
 
 
 REQUEST_CONTACT_INDICATORS_SQL = """
@@ -59,7 +68,7 @@ FROM (SELECT DISTINCT * FROM service_requests)
 def request_description_preview(spark: SparkSession, root: str, width: int = 50) -> DataFrame:
     """First-person descriptions (starting ``'I '``) cut to ``width`` characters plus '...'."""
     d = F.col("description")
-    return (distinct_requests(spark, root).where(d.startswith("I "))
+    return (distinct_requests(spark, root, ["description"]).where(d.startswith("I "))
             .select("id", ellipsis(d, width).alias("preview")))
 
 
@@ -71,7 +80,7 @@ FROM (SELECT DISTINCT * FROM service_requests) WHERE starts_with(description, 'I
 
 def request_major_category(spark: SparkSession, root: str) -> DataFrame:
     """Requests per major category: the category text before its first separator."""
-    return (distinct_requests(spark, root).groupBy(major_category(F.col("category")).alias("major_category"))
+    return (distinct_requests(spark, root, ["category"]).groupBy(major_category(F.col("category")).alias("major_category"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -96,7 +105,7 @@ def request_category_recode(spark: SparkSession, root: str) -> DataFrame:
     The recode table (one row per distinct spelling) is stored next to the result; it has
     one row per label spelling, so the join back to the requests broadcasts it.
     """
-    requests = distinct_requests(spark, root)
+    requests = distinct_requests(spark, root, ["category"])
     recode = recode_table(requests, "category")
     target = job_dir(spark, "request_category_recode", root)
     recode.write.mode("overwrite").parquet(f"{target}/recode")
@@ -119,7 +128,8 @@ def request_completion_hours(spark: SparkSession, root: str) -> DataFrame:
     """Requests, completed, open and mean hours to completion per category and priority."""
     done = F.col("date_completed").isNotNull()
     hours = F.when(done, hours_between("date_created", "date_completed"))
-    out = distinct_requests(spark, root).groupBy("category", "priority").agg(
+    out = distinct_requests(spark, root, ["category", "priority", "date_created", "date_completed"]).groupBy(
+        "category", "priority").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(done).alias("completed"), F.avg(hours).alias("avg_hours"))
     return out.select("category", "priority", "requests", "completed", "avg_hours",
                       (F.col("requests") - F.col("completed")).alias("open"))
@@ -139,7 +149,7 @@ def request_text_stats(spark: SparkSession, root: str) -> DataFrame:
     The shortest length is a scalar subquery, so no window gathers all requests in one task.
     """
     d = F.col("description")
-    stats = distinct_requests(spark, root).select(
+    stats = distinct_requests(spark, root, ["description"]).select(
         "id", F.length(d).alias("chars"), F.regexp_count(d, F.lit(r"\S+")).alias("words"))
     shortest = stats.where(F.col("chars") > 0).agg(F.min("chars")).scalar()
     return stats.select("id", "chars", F.col("words").cast("int").alias("words"),
@@ -195,7 +205,7 @@ FROM (SELECT DISTINCT * FROM service_requests)
 
 def request_zip_domain_check(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose zip code is not exactly five ASCII digits (null passes)."""
-    return fixed_digits_violations(distinct_requests(spark, root), "zip", 5).select("id", "zip", "reason")
+    return fixed_digits_violations(distinct_requests(spark, root, ["zip"]), "zip", 5).select("id", "zip", "reason")
 
 
 REQUEST_ZIP_DOMAIN_CHECK_SQL = """
@@ -227,7 +237,7 @@ def request_category_dimension(spark: SparkSession, root: str) -> DataFrame:
     The dimension and the keyed requests are stored; the result lists each id with its label
     and the number of requests pointing to it.
     """
-    requests = distinct_requests(spark, root)
+    requests = distinct_requests(spark, root, ["category"])
     dim, fact = normalize(requests, ["category"], "category_id")
     base = job_dir(spark, "request_category_dimension", root)
     dim.write.mode("overwrite").parquet(f"{base}/categories")
