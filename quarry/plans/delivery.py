@@ -86,8 +86,10 @@ user_rev AS (
 
 
 def _stock_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock row with its cost; rows of meals missing from the meal table cost nothing
+    but still count as stocking (their eatery is unknown)."""
     meals = read_table(spark, root, "meals").select("meal_id", "eatery", "meal_cost")
-    return (read_table(spark, root, "stock").join(meals, "meal_id")
+    return (read_table(spark, root, "stock").join(meals, "meal_id", "left")
             .withColumn("cost", F.col("stocked_quantity") * F.col("meal_cost")))
 
 
@@ -98,7 +100,7 @@ def delivery_profit_by_eatery(spark: SparkSession, root: str) -> DataFrame:
     on each side and cannot multiply orders by stock rows.
     """
     revenue = priced_orders(spark, root, []).groupBy("eatery").agg(F.sum("revenue").alias("revenue"))
-    cost = (_stock_cost(spark, root).groupBy("eatery")
+    cost = (_stock_cost(spark, root).where(F.col("eatery").isNotNull()).groupBy("eatery")
             .agg(F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("_rows")))
     out = revenue.join(cost, "eatery")
     return out.select("eatery", money(F.col("revenue")).alias("revenue"),
@@ -133,7 +135,7 @@ rev AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS delivr_month, SU
         FROM priced GROUP BY 1),
 cost AS (SELECT CAST(date_trunc('month', s.stocking_date) AS DATE) AS delivr_month,
                 COALESCE(SUM(s.stocked_quantity * m.meal_cost), 0) AS cost
-         FROM stock s JOIN meals m ON s.meal_id = m.meal_id GROUP BY 1)
+         FROM stock s LEFT JOIN meals m ON s.meal_id = m.meal_id GROUP BY 1)
 SELECT rev.delivr_month, CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(cost AS DECIMAL(38,2)) AS cost,
        CAST(revenue - cost AS DECIMAL(38,2)) AS profit
 FROM rev JOIN cost ON rev.delivr_month = cost.delivr_month
