@@ -98,7 +98,7 @@ def write_partitioned(df: DataFrame, path: str, column: str, allowed: Sequence |
         df = df.where(inside)
     else:
         rejected = df.limit(0)
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     return rejected
 

@@ -158,7 +158,9 @@ def meal_orders_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """
     target = f"{job_dir(spark, 'meal_orders_partitioned_write', root)}/orders_by_month"
     current = current_orders(spark, root).withColumn("order_month", month_start("order_date"))
-    (current.repartition("order_month").write.mode("overwrite")
+    # ``rebalance`` groups rows by month for few files per partition while adaptive execution
+    # splits a month too large for one task.
+    (current.hint("rebalance", "order_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target))
     stored = spark.read.parquet(target)
     return stored.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"),
@@ -337,7 +339,7 @@ def order_batch_stock_validation(spark: SparkSession, root: str) -> DataFrame:
     verdict.write.mode("overwrite").parquet(f"{base}/batch_log")
     log = spark.read.parquet(f"{base}/batch_log")
     accepted_days = log.where("accepted").select("batch_day")
-    (rows.join(accepted_days, "batch_day", "left_semi").write.mode("overwrite")
+    (rows.join(accepted_days, "batch_day", "left_semi").hint("rebalance", "batch_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(f"{base}/orders"))
     return log
 

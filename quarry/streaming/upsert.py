@@ -31,7 +31,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, v
     merged = latest_version(rows, key, version)
     staging = f"{target}/_staging/epoch={epoch}"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("_bucket").write.mode("overwrite")
+    (spark.read.parquet(staging).hint("rebalance", "_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{target}/table"))
 
 
