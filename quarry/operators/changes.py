@@ -15,26 +15,27 @@ The whole ordered set of changes is applied in one pass with windows partitioned
 
 The current state is fed in as seed ``I`` rows ordered before every change, so the same
 function merges one batch into yesterday's table or replays a whole feed from nothing.
-Work is distributed by key; a key with an extreme number of changes lands in one task, where
-the window streams over its sorted rows.
+Work is distributed by key. A key with an extreme number of changes is handled by a segmented
+scan: its ordered rows are cut across range partitions, scanned per segment, and each segment
+receives the presence and value carried out of the segments before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 CHANGE_COLUMNS = ["change_id", "batch_id", "key", "op", "value", "changed_at", "changed_by"]
 STATE_COLUMNS = ["key", "value", "updated_at", "updated_by"]
 
 
-def merge_changes(state: DataFrame | None, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply ``changes`` (columns of CHANGE_COLUMNS) to ``state`` (STATE_COLUMNS, or None).
+# Above this many changes for one key the merge switches to the segmented scan.
+HOT_KEY_ROWS = 1_000_000
 
-    Returns ``(new_state, log)``. ``log`` has one row per distinct change with ``applied``,
-    ``present_before``, ``old_value`` (the key's value just before the change when present) and
-    ``reason`` ('update_missing' / 'delete_missing' for ignored changes).
-    """
+
+def _change_rows(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     spark = changes.sparkSession
     distinct = changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"]).withColumn("_seed", F.lit(False))
     if state is None:
@@ -44,24 +45,100 @@ def merge_changes(state: DataFrame | None, changes: DataFrame) -> tuple[DataFram
     seeds = state.select(F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("long").alias("batch_id"),
                          "key", F.lit("I").alias("op"), "value", F.col("updated_at").alias("changed_at"),
                          F.col("updated_by").alias("changed_by"), F.lit(True).alias("_seed"))
-    rows = seeds.unionByName(distinct)
-    order = Window.partitionBy("key").orderBy(F.col("_seed").desc(), "batch_id", "changed_at", "change_id")
+    # _first orders the seed of a key before its changes.
+    return seeds.unionByName(distinct).withColumn("_first", F.when(F.col("_seed"), 0).otherwise(1))
+
+
+ORDER = ["_first", "batch_id", "changed_at", "change_id"]
+
+
+def _presence_op() -> Column:
+    return F.when(F.col("op").isin("I", "D"), F.col("op"))
+
+
+def _scan_by_key(rows: DataFrame) -> DataFrame:
+    """Presence and previous value with windows partitioned by key (one task per key)."""
+    order = Window.partitionBy("key").orderBy(*ORDER)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     through = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    presence_op = F.when(F.col("op").isin("I", "D"), F.col("op"))
-    op = F.col("op")
-    rows = (rows
-            .withColumn("present_before", F.coalesce(F.last(presence_op, ignorenulls=True).over(before) == "I",
+    return (rows
+            .withColumn("present_before", F.coalesce(F.last(_presence_op(), ignorenulls=True).over(before) == "I",
                                                      F.lit(False)))
-            .withColumn("present_after", F.coalesce(F.last(presence_op, ignorenulls=True).over(through) == "I",
+            .withColumn("present_after", F.coalesce(F.last(_presence_op(), ignorenulls=True).over(through) == "I",
                                                     F.lit(False)))
-            .withColumn("old_value", F.when(F.col("present_before"), F.lag("value").over(order)))
+            .withColumn("_prev_value", F.lag("value").over(order)))
+
+
+def _scan_in_segments(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same scan for keys too large for one task.
+
+    Rows are range-partitioned on (key, order), so a hot key is cut into consecutive
+    segments in several partitions. Each segment is scanned locally; a summary per
+    (segment, key) - its last I/D and last value - is carried forward with a window over
+    the key's segments (at most one row per partition) and joined back.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    cols = [F.col("key")] + [F.col(c) for c in ORDER]
+    pinned = (rows.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    local = Window.partitionBy("_part", "key").orderBy(*ORDER)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    through = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = (pinned
+               .withColumn("_io_before", F.last(_presence_op(), ignorenulls=True).over(before))
+               .withColumn("_io_through", F.last(_presence_op(), ignorenulls=True).over(through))
+               .withColumn("_prev_value", F.lag("value").over(local))
+               .withColumn("_seg_first", F.row_number().over(local) == 1))
+    seq = [F.col(c) for c in ORDER]
+    segments = pinned.groupBy("_part", "key").agg(
+        F.max(F.when(_presence_op().isNotNull(), F.struct(*seq, _presence_op().alias("io")))).alias("_io"),
+        F.max(F.struct(*seq, F.col("value").alias("value"))).alias("_last"))
+    by_segment = Window.partitionBy("key").orderBy("_part")
+    carries = segments.select(
+        "_part", "key",
+        F.last(F.col("_io.io"), ignorenulls=True).over(by_segment.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry_io"),
+        F.lag(F.col("_last.value")).over(by_segment).alias("_carry_value"))
+    joined = scanned.join(carries, ["_part", "key"])
+    return (joined
+            .withColumn("present_before",
+                        F.coalesce(F.coalesce("_io_before", "_carry_io") == "I", F.lit(False)))
+            .withColumn("present_after",
+                        F.coalesce(F.coalesce("_io_through", "_carry_io") == "I", F.lit(False)))
+            .withColumn("_prev_value", F.when(F.col("_seg_first"), F.col("_carry_value"))
+                        .otherwise(F.col("_prev_value"))))
+
+
+def merge_changes(state: DataFrame | None, changes: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS,
+                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply ``changes`` (columns of CHANGE_COLUMNS) to ``state`` (STATE_COLUMNS, or None).
+
+    Returns ``(new_state, log)``. ``log`` has one row per distinct change with ``applied``,
+    ``present_before``, ``old_value`` (the key's value just before the change when present) and
+    ``reason`` ('update_missing' / 'delete_missing' for ignored changes).
+
+    When some key holds more than ``hot_key_rows`` changes (one small aggregate finds the
+    largest), the scan runs in segments so that key is spread over many tasks; otherwise one
+    window per key. ``hot_key_rows=None`` always uses the per-key windows.
+    """
+    rows = _change_rows(state, changes)
+    segmented = False
+    if hot_key_rows is not None:
+        largest = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        segmented = largest is not None and largest > hot_key_rows
+    if segmented:
+        n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = _scan_in_segments(rows, n)
+    else:
+        rows = _scan_by_key(rows)
+    op = F.col("op")
+    rows = (rows
+            .withColumn("old_value", F.when(F.col("present_before"), F.col("_prev_value")))
             .withColumn("applied", (op == "I") | (op.isin("U", "D") & F.col("present_before")))
             .withColumn("reason", F.when(~F.col("applied") & (op == "U"), F.lit("update_missing"))
                         .when(~F.col("applied") & (op == "D"), F.lit("delete_missing"))))
-    last = F.max(F.struct(F.col("_seed").cast("int") * -1, "batch_id", "changed_at", "change_id",
-                          "present_after", "value", F.col("changed_at").alias("at"),
-                          F.col("changed_by").alias("by"))).alias("_last")
+    last = F.max(F.struct(*[F.col(c) for c in ORDER], "present_after", "value",
+                          F.col("changed_at").alias("at"), F.col("changed_by").alias("by"))).alias("_last")
     final = rows.groupBy("key").agg(last)
     new_state = final.where(F.col("_last.present_after")).select(
         "key", F.col("_last.value").alias("value"), F.col("_last.at").alias("updated_at"),

@@ -289,7 +289,9 @@ def ranked_values(values: DataFrame, column: str) -> DataFrame:
     """Non-null rows of ``values`` with ``_x`` = the column as double and ``_rank`` = 0, 1, ...
     in ascending order, numbered by a distributed sort and pinned by a checkpoint."""
     present = values.withColumn("_x", F.col(column).cast("double")).where(F.col("_x").isNotNull())
-    return number_rows(present, [F.col("_x")], name="_rank", start=0)
+    # A content hash breaks ties, so many equal values can still spread over range partitions.
+    present = present.withColumn("_tie", F.xxhash64(*[F.col(c) for c in values.columns]))
+    return number_rows(present, [F.col("_x"), F.col("_tie")], name="_rank", start=0)
 
 
 def quantiles_of_ranked(ranked: DataFrame, fractions: list[float]) -> DataFrame:

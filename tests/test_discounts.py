@@ -88,3 +88,32 @@ def test_hand_made_feed(spark):
     reasons = {r.change_id: r.reason for r in log.where("NOT applied").collect()}
     assert reasons == {1: "update_missing", 3: "delete_missing", 5: "update_missing"}
     assert log.count() == 8
+
+
+def test_segmented_scan_equals_per_key_windows(spark):
+    root = data_root("odd")
+    changes = dsc.discount_changes(spark, root)
+    plain_state, plain_log = merge_changes(None, changes, hot_key_rows=None)
+    seg_state, seg_log = merge_changes(None, changes, hot_key_rows=0, partitions=7)
+    assert sorted(tuple(r) for r in plain_state.collect()) == sorted(tuple(r) for r in seg_state.collect())
+    assert sorted(tuple(r) for r in plain_log.collect()) == sorted(tuple(r) for r in seg_log.collect())
+
+
+def test_segmented_scan_on_one_hot_key(spark):
+    d = decimal.Decimal
+    # Made-up feed for the test: one customer with many changes spread over several partitions.
+    ops = ["I", "U", "U", "D", "U", "D", "I", "U"] * 40
+    rows = [(i, i // 50, "hot", op, None if op == "D" else d(i % 90), f"2024-01-01 00:{(i // 60) % 60:02d}:{i % 60:02d}",
+             "x") for i, op in enumerate(ops)]
+    rows += [(10_000 + i, 0, f"k{i}", "I", d(i), "2024-01-01 00:00:00", "y") for i in range(20)]
+    df = spark.createDataFrame(rows, "change_id long, batch_id long, key string, op string, value decimal(5,2), "
+                                     "changed_at string, changed_by string") \
+        .selectExpr("change_id", "batch_id", "key", "op", "value", "CAST(changed_at AS TIMESTAMP_NTZ) AS changed_at",
+                    "changed_by")
+    plain = merge_changes(None, df, hot_key_rows=None)
+    seg = merge_changes(None, df, hot_key_rows=100, partitions=9)
+    for a, b in zip(plain, seg):
+        assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    table, updates = replay([(r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in df.collect()])
+    got = {r.key: (r.value, r.updated_at, r.updated_by) for r in seg[0].collect()}
+    assert got == table
