@@ -37,17 +37,37 @@ def text_counts(df: DataFrame, text: str) -> DataFrame:
                            "chars": F.coalesce(F.length(t), F.lit(0))})
 
 
-def adjacent_runs(df: DataFrame, group: str, order: str, value: str) -> DataFrame:
+def adjacent_runs(df: DataFrame, group: str, order: str, value: str, bucket_rows: int = 100_000) -> DataFrame:
     """Collapse runs of equal adjacent values per group (``uniq -c``): first position and length.
 
-    A row starts a run when it differs from the row before it (nulls compare equal); a
-    running sum of the starts numbers the runs, then each run is aggregated.
+    ``order`` must be an integer position (line or token number). Positions are cut into
+    buckets of ``bucket_rows``, so one huge document is spread over many tasks: each bucket
+    also sees the last row of the bucket before it (to tell whether its first row starts a
+    run), run starts are counted per bucket, and the counts are carried across buckets with a
+    window over one row per bucket. Nulls compare equal to each other.
     """
-    w = Window.partitionBy(group).orderBy(order)
-    first = F.row_number().over(w) == 1
-    starts = df.withColumn("_start", (first | ~F.lag(value).over(w).eqNullSafe(F.col(value))).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy(group, "_run").agg(F.min(order).alias("first"), F.first(value).alias(value),
+    pos = F.col(order)
+    home = df.withColumn("_bucket", F.floor(pos / bucket_rows)).withColumn("_home", F.lit(True))
+    # The last row of each bucket is also placed in the next non-empty bucket of its group, as
+    # that bucket's left neighbour (one row per bucket decides where it goes).
+    tail_pos = home.groupBy(group, "_bucket").agg(F.max(order).alias(order)).withColumn(
+        "_next", F.lead("_bucket").over(Window.partitionBy(group).orderBy("_bucket")))
+    tails = (home.join(tail_pos.where(F.col("_next").isNotNull()), [group, "_bucket", order])
+             .withColumn("_bucket", F.col("_next")).drop("_next").withColumn("_home", F.lit(False)))
+    both = home.unionByName(tails)
+    w = Window.partitionBy(group, "_bucket").orderBy(order)
+    prev = F.lag(value).over(w)
+    flagged = both.withColumn("_start", (F.row_number().over(w) == 1) | ~prev.eqNullSafe(F.col(value)))
+    # A home row is first in its bucket only when there is no earlier bucket of the group.
+    rows = flagged.where("_home").withColumn("_start", F.col("_start").cast("int"))
+    local = rows.withColumn(
+        "_local_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = rows.groupBy(group, "_bucket").agg(F.sum("_start").alias("_starts"))
+    by_bucket = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(group, "_bucket", F.coalesce(F.sum("_starts").over(by_bucket), F.lit(0))
+                                .alias("_offset"))
+    runs = local.join(offsets, [group, "_bucket"]).withColumn("_run", F.col("_offset") + F.col("_local_run"))
+    return runs.groupBy(group, "_run").agg(F.min(order).alias("first"), F.min_by(value, order).alias(value),
                                            F.count(F.lit(1)).alias("count")).drop("_run")
 
 
@@ -69,11 +89,24 @@ def label_sections(tokens: DataFrame, pos: str, bounds: Sequence[tuple[int, str]
     return tokens.withColumn(name, label)
 
 
-def sliding_tuples(tokens: DataFrame, doc: str, pos: str, token: str, width: int = 3) -> DataFrame:
-    """Each token with its next ``width - 1`` successors in the same document (nulls at the end)."""
-    w = Window.partitionBy(doc).orderBy(pos)
-    return tokens.select(doc, pos, F.col(token).alias("w1"),
-                         *[F.lead(token, k).over(w).alias(f"w{k + 1}") for k in range(1, width)])
+def sliding_tuples(tokens: DataFrame, doc: str, pos: str, token: str, width: int = 3,
+                   bucket_rows: int = 100_000) -> DataFrame:
+    """Each token with its next ``width - 1`` successors in the same document (nulls at the end).
+
+    ``pos`` must be consecutive integers per document. Positions are cut into buckets of
+    ``bucket_rows``; the first ``width - 1`` rows of each bucket are copied into the bucket
+    before it, so ``lead`` inside a bucket sees across the boundary and one huge document
+    is spread over many tasks.
+    """
+    p = F.col(pos)
+    home = tokens.select(doc, pos, token, F.floor(p / bucket_rows).alias("_bucket"), F.lit(True).alias("_home"))
+    spill = (home.where(F.pmod(p, F.lit(bucket_rows)) < width - 1)
+             .withColumn("_bucket", F.col("_bucket") - 1).withColumn("_home", F.lit(False)))
+    w = Window.partitionBy(doc, "_bucket").orderBy(pos)
+    both = home.unionByName(spill)
+    out = both.select(doc, pos, "_home", F.col(token).alias("w1"),
+                      *[F.lead(token, k).over(w).alias(f"w{k + 1}") for k in range(1, width)])
+    return out.where("_home").drop("_home")
 
 
 def extract_metric(text: Column, label: str) -> Column:

@@ -233,3 +233,33 @@ def test_file_sources(spark, scratch_dir):
     manifest = spark.createDataFrame([(inv.first().path,), ("file:/nowhere.csv",)], "path string")
     assert sorted(r.present for r in files.manifest_reconcile(manifest, inv).collect()) == [False, True]
     assert files.select_positions(good, "1,3").columns == ["zipcode", "N1"]
+
+
+def test_bucketed_runs_and_tuples_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for doc in ("a", "b"):
+        for n in list(range(1, 400)) + list(range(450, 470)):
+            rows.append((doc, n, rng.choice(["x", "y", None]) if n % 7 else "x"))
+    df = spark.createDataFrame(rows, "doc string, n long, v string")
+    got = sorted((r.doc, r.first, r.v, r["count"]) for r in tx.adjacent_runs(df, "doc", "n", "v", bucket_rows=13).collect())
+    expect = []
+    for doc in ("a", "b"):
+        seq = [(n, v) for d, n, v in rows if d == doc]
+        start, cur, count = seq[0][0], seq[0][1], 0
+        for n, v in seq:
+            if v == cur and count:
+                count += 1
+            elif count == 0:
+                count = 1
+            else:
+                expect.append((doc, start, cur, count))
+                start, cur, count = n, v, 1
+        expect.append((doc, start, cur, count))
+    assert got == sorted(expect, key=lambda r: (r[0], r[1]))
+    toks = df.where("n < 400").select("doc", "n", F.coalesce("v", F.lit("z")).alias("t"))
+    tuples = {(r.doc, r.n): (r.w1, r.w2, r.w3) for r in tx.sliding_tuples(toks, "doc", "n", "t", 3, bucket_rows=10).collect()}
+    words = {(d, n): (v if v is not None else "z") for d, n, v in rows if n < 400}
+    for (d, n), t in tuples.items():
+        assert t == (words[(d, n)], words.get((d, n + 1)), words.get((d, n + 2)))
+    assert len(tuples) == len([r for r in rows if r[1] < 400])
