@@ -35,6 +35,10 @@ def quarter_labels(first_year: int, last_year: int) -> list[str]:
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed hours from ``start`` to ``end`` as a double (microsecond precision)."""
-    micros = F.unix_micros(F.to_timestamp(_col(end))) - F.unix_micros(F.to_timestamp(_col(start)))
+    """Elapsed hours from ``start`` to ``end`` as a double (microsecond precision).
+
+    Computed on the stored wall-clock values with no session time zone involved, so a
+    daylight-saving change of the session zone cannot add or remove an hour.
+    """
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(3600.0 * 1e6)

@@ -22,7 +22,7 @@ def audit_columns(events: DataFrame, xml_col: str, keep: tuple[str, ...] = ()) -
     e = events.select(*keep, parse_event(F.col(xml_col)).alias("_e"))
     return e.select(*keep,
                     F.col("_e.EventType").alias("event_type"),
-                    F.try_to_timestamp(F.col("_e.PostTime")).cast("timestamp_ntz").alias("post_time"),
+                    F.col("_e.PostTime").try_cast("timestamp_ntz").alias("post_time"),
                     F.col("_e.LoginName").alias("login_name"), F.col("_e.DatabaseName").alias("database_name"),
                     F.col("_e.SchemaName").alias("schema_name"), F.col("_e.ObjectName").alias("object_name"),
                     F.col("_e.ObjectType").alias("object_type"),
