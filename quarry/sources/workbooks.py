@@ -5,13 +5,17 @@ row and workbooks are spread over tasks; each task opens its workbooks with ``zi
 reads the sheet XML with ``xml.etree``. Shared and inline strings, numbers and booleans are
 read as text; blank cells are absent. Columns past Z (AA, AB, ...) are placed by their
 letters. The first ``skip_rows`` rows of every sheet are skipped, the next row is the header,
-and each later row becomes a record mapping header names to cell text.
+and each later row becomes a record mapping header names to cell text. Numbers whose cell
+style is a date format are returned as ISO dates or date-times (1900 or 1904 date system), and
+``columns`` such as ``"A:C, AD"`` keeps only the lettered columns listed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -49,9 +53,60 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
+# Built-in number formats that show dates or times (ECMA-376 part 1, 18.8.30).
+DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+
+
+def _is_date_code(code: str) -> bool:
+    """A custom number format shows a date when it uses date or time letters outside quotes."""
+    bare = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code)
+    return bare.lower() != "general" and bool(re.search(r"[dmyhs]", bare, re.IGNORECASE))
+
+
+def date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format is a date or time."""
+    if "xl/styles.xml" not in set(book.namelist()):
+        return set()
+    root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    custom = {}
+    for node in (n for n in root.iter() if _local(n.tag) == "numFmt"):
+        custom[int(node.get("numFmtId"))] = node.get("formatCode", "")
+    dated = set()
+    for xfs in (n for n in root.iter() if _local(n.tag) == "cellXfs"):
+        for i, xf in enumerate(_children(xfs, "xf")):
+            fmt = int(xf.get("numFmtId", "0"))
+            if fmt in DATE_FORMAT_IDS or (fmt in custom and _is_date_code(custom[fmt])):
+                dated.add(i)
+    return dated
+
+
+def serial_to_text(value: str, date1904: bool) -> str:
+    """An Excel serial day number as an ISO date, or date-time when it has a time part."""
+    serial = float(value)
+    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    moment = base + dt.timedelta(days=serial)
+    moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
+    return moment.date().isoformat() if serial == int(serial) else moment.isoformat(sep=" ")
+
+
+def column_spec(spec: str | None) -> set[int] | None:
+    """0-based columns of a spec such as ``"A:C, AD, AW:BA"`` (None keeps every column)."""
+    if not spec:
+        return None
+    keep = set()
+    for part in spec.replace(" ", "").split(","):
+        if ":" in part:
+            a, b = part.split(":")
+            keep.update(range(column_index(a), column_index(b) + 1))
+        elif part:
+            keep.add(column_index(part))
+    return keep
+
+
 def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dict[int, str]]]]]:
     """(sheet name, [(row number, {column: text})]) for every sheet, in workbook order."""
     names = set(book.namelist())
+    dated = date_styles(book)
     shared: list[str] = []
     if "xl/sharedStrings.xml" in names:
         root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
@@ -61,6 +116,7 @@ def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dic
         for rel in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
             rels[rel.get("Id")] = rel.get("Target")
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    date1904 = any(n.get("date1904") in ("1", "true") for n in workbook.iter() if _local(n.tag) == "workbookPr")
     sheets = [s for node in _children(workbook, "sheets") for s in _children(node, "sheet")]
     for i, sheet in enumerate(sheets, start=1):
         rid = next((v for k, v in sheet.attrib.items() if _local(k) == "id"), None)
@@ -85,6 +141,8 @@ def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dic
                             value = shared[int(v)]
                         elif kind == "b":
                             value = "true" if v == "1" else "false"
+                        elif kind == "n" and int(cell.get("s", "0")) in dated:
+                            value = serial_to_text(v, date1904)
                         else:
                             value = v
                     cells[col] = value
@@ -92,11 +150,14 @@ def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dic
         yield sheet.get("name"), rows
 
 
-def workbook_records(content: bytes, path: str, skip_rows: int) -> list[tuple]:
+def workbook_records(content: bytes, path: str, skip_rows: int, columns: str | None = None) -> list[tuple]:
     out = []
+    keep = column_spec(columns)
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         for sheet, rows in sheet_rows(book):
             kept = [r for r in rows if r[0] > skip_rows]
+            if keep is not None:
+                kept = [(n, {c: v for c, v in cells.items() if c in keep}) for n, cells in kept]
             if not kept:
                 continue
             header = kept[0][1]
@@ -106,7 +167,8 @@ def workbook_records(content: bytes, path: str, skip_rows: int) -> list[tuple]:
     return out
 
 
-def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str = "*.xlsx") -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str = "*.xlsx",
+                   columns: str | None = None) -> DataFrame:
     """Records of every sheet of every workbook under ``path`` (see module docstring)."""
     ship_package(spark, quarry)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
@@ -115,7 +177,7 @@ def read_workbooks(spark: SparkSession, path: str, skip_rows: int = 0, glob: str
         for batch in batches:
             rows = []
             for p, content in zip(batch["path"], batch["content"]):
-                rows.extend(workbook_records(bytes(content), p, skip_rows))
+                rows.extend(workbook_records(bytes(content), p, skip_rows, columns))
             yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "record"])
 
     return files.mapInPandas(parse, RECORD_SCHEMA)

@@ -1,0 +1,73 @@
+"""Workbook reading on a workbook built by hand, cell kind by cell kind."""
+
+import io
+import os
+import zipfile
+
+from pyspark.sql import functions as F
+
+from quarry.sources.workbooks import column_index, column_spec, read_workbooks, record_columns, serial_to_text
+
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def hand_made_workbook() -> bytes:
+    sheet1 = (f'<worksheet {MAIN}><sheetData>'
+              '<row r="1"><c r="A1" t="inlineStr"><is><t>Title row</t></is></c></row>'
+              '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c><c r="C2" t="s"><v>2</v></c>'
+              '<c r="AB2" t="inlineStr"><is><t>far</t></is></c><c r="D2" t="inlineStr"><is><t>when</t></is></c></row>'
+              '<row r="3"><c r="A3"><v>42</v></c><c r="B3" t="b"><v>1</v></c><c r="C3" s="1"><v>45292</v></c>'
+              '<c r="AB3" t="inlineStr"><is><t>z</t></is></c><c r="D3" s="2"><v>45292.5</v></c></row>'
+              '<row r="4"><c r="A4"><v>7.5</v></c><c r="C4" s="1"><v>1</v></c></row>'
+              '</sheetData></worksheet>')
+    sheet2 = (f'<worksheet {MAIN}><sheetData>'
+              '<row r="2"><c r="A2" t="inlineStr"><is><t>other</t></is></c></row>'
+              '<row r="3"><c r="A3" t="inlineStr"><is><t>v &amp; w</t></is></c></row>'
+              '</sheetData></worksheet>')
+    parts = {
+        "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>',
+        "xl/workbook.xml": (f'<workbook {MAIN} xmlns:r="{REL}"><sheets><sheet name="Data" sheetId="1" r:id="rId1"/>'
+                            '<sheet name="Second" sheetId="2" r:id="rId2"/></sheets></workbook>'),
+        "xl/_rels/workbook.xml.rels": (
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/>'
+            f'<Relationship Id="rId2" Type="{REL}/worksheet" Target="/xl/worksheets/other.xml"/></Relationships>'),
+        "xl/sharedStrings.xml": f'<sst {MAIN}><si><t>number</t></si><si><r><t>fl</t></r><r><t>ag</t></r></si>'
+                                '<si><t>day</t></si></sst>',
+        "xl/styles.xml": (f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm"/>'
+                          '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs>'
+                          '</styleSheet>'),
+        "xl/worksheets/sheet1.xml": sheet1,
+        "xl/worksheets/other.xml": sheet2,
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, text in parts.items():
+            zf.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_cell_kinds_sheets_and_dates(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "book.xlsx"), "wb") as fh:
+        fh.write(hand_made_workbook())
+    records = read_workbooks(spark, folder, skip_rows=1)
+    rows = {(r.sheet, r.row_no): dict(r.record) for r in records.collect()}
+    assert rows[("Data", 3)] == {"number": "42", "flag": "true", "day": "2024-01-01", "far": "z",
+                                 "when": "2024-01-01 12:00:00"}
+    assert rows[("Data", 4)] == {"number": "7.5", "day": "1899-12-31"}
+    assert rows[("Second", 3)] == {"other": "v & w"}
+    typed = record_columns(records.where("sheet = 'Data'"), {"number": "number double", "day": "day date"})
+    assert sorted((r.number, str(r.day)) for r in typed.collect()) == [(7.5, "1899-12-31"), (42.0, "2024-01-01")]
+    narrow = read_workbooks(spark, folder, skip_rows=1, columns="A, C:D")
+    got = {(r.sheet, r.row_no): dict(r.record) for r in narrow.collect()}
+    assert got[("Data", 3)] == {"number": "42", "day": "2024-01-01", "when": "2024-01-01 12:00:00"}
+
+
+def test_column_letters_and_serials():
+    assert [column_index(x) for x in ("A1", "Z9", "AA1", "AB2", "BA3")] == [0, 25, 26, 27, 52]
+    assert column_spec("A:C, AD") == {0, 1, 2, 29}
+    assert serial_to_text("0", True) == "1904-01-01"
+    assert serial_to_text("45292.25", False) == "2024-01-01 06:00:00"
