@@ -34,7 +34,7 @@ def main() -> None:
     parser.add_argument("root", nargs="?")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--master")
     args = parser.parse_args()
     registry = jobs()
@@ -44,7 +44,7 @@ def main() -> None:
     spark = build_session(args.master)
     result = registry[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -90,26 +90,31 @@ def normalize(df: DataFrame, dimension: Sequence[str], key: str) -> tuple[DataFr
     return dim, fact
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, allowed: Sequence | None = None) -> DataFrame:
-    """Write one folder per value of ``column``; rows outside ``allowed`` are returned, not written."""
+def write_partitioned(df: DataFrame, path: str, column: str, allowed: Sequence | None = None,
+                      mode: str = "errorifexists") -> DataFrame:
+    """Write one folder per value of ``column``; rows outside ``allowed`` are returned, not written.
+
+    With ``mode="overwrite"`` (the caller's choice) only the partitions written are replaced.
+    """
     if allowed is not None:
         inside = F.col(column).isin(*allowed)
         rejected = df.where(~F.coalesce(inside, F.lit(False)))
         df = df.where(inside)
     else:
         rejected = df.limit(0)
-    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", column).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     return rejected
 
 
-def write_clustered(df: DataFrame, path: str, columns: Sequence[str], files: int) -> None:
+def write_clustered(df: DataFrame, path: str, columns: Sequence[str], files: int,
+                    mode: str = "errorifexists") -> None:
     """Lay rows out sorted by ``columns`` across ``files`` range-partitioned files.
 
     Parquet keeps min/max statistics per row group, so lookups on the leading column skip
     most files and row groups: the data-lake stand-in for an index.
     """
-    df.repartitionByRange(files, *columns).sortWithinPartitions(*columns).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(files, *columns).sortWithinPartitions(*columns).write.mode(mode).parquet(path)
 
 
 def snapshot(df: DataFrame, name: str) -> DataFrame:
@@ -185,9 +190,9 @@ def guard_changes(changes: DataFrame, forbidden: Column | str,
     return changes.where(~blocked), changes.where(blocked).withColumn("reason", F.lit(reason))
 
 
-def register_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> None:
+def register_table(spark: SparkSession, df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> None:
     """Store a result as a Parquet table at ``path`` and register it in the catalog."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:

@@ -2,10 +2,10 @@
 
 The feed holds batches of I/U/D changes per customer (see ``quarry.operators.changes`` for
 the rules). ``run_discount_feed`` applies it batch by batch: each batch is one merge of the
-stored table with that batch's changes, writing the batch's new table version and its change
-log (both as partitions named by batch id, replaced if the batch is run again) and then
-recording the batch as done. A stopped run restarts after the last recorded batch; a batch
-already recorded is not applied again. The reports read the stored table and log.
+stored table with that batch's changes. The batch's new table and its change log are written
+to a fresh attempt folder and then the batch is committed (``quarry.sources.storage``). A stopped
+run restarts after the last committed batch, a committed batch is never applied again, and a
+batch interrupted before its commit is simply redone in a new attempt. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.changes import merge_changes
 from quarry.operators.tables import guard_changes
-from quarry.session import job_dir
-from quarry.sources.storage import read_if_exists
+from quarry.session import job_dir, run_dir
+from quarry.sources.storage import attempt_path, commit, committed, new_attempt, read_committed, write_attempt
 from quarry.sources.tables import read_table
 
 
@@ -28,38 +28,34 @@ def discount_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_discount_feed(spark: SparkSession, root: str) -> str:
-    """Apply every not-yet-applied batch in batch order; returns the job folder."""
+    """Apply every batch after the last committed one, in batch order; returns the job folder."""
     base = job_dir(spark, "discount_feed", root)
     changes = discount_changes(spark, root)
-    progress = read_if_exists(spark, f"{base}/progress")
-    done = progress.agg(F.max("batch_id")).first()[0] if progress is not None else None
+    done = committed(spark, base, "batch_id")
+    last = done[-1] if done else None
     # One id per batch: a short list that orders the merges.
     pending = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()
-               if done is None or r[0] > done]
-    state = None
-    if done is not None:
-        state = spark.read.parquet(f"{base}/state").where(F.col("batch_id") == done).drop("batch_id")
+               if last is None or r[0] > last[0]]
+    state = spark.read.parquet(attempt_path(base, "state", "batch_id", *last)) if last else None
     for batch in pending:
         new_state, log = merge_changes(state, changes.where(F.col("batch_id") == batch))
-        (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{base}/log"))
-        (new_state.withColumn("batch_id", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/state"))
-        spark.createDataFrame([(batch,)], "batch_id long").write.mode("append").parquet(f"{base}/progress")
-        state = spark.read.parquet(f"{base}/state").where(F.col("batch_id") == batch).drop("batch_id")
+        attempt = new_attempt()
+        write_attempt(log, base, "log", "batch_id", batch, attempt)
+        state_path = write_attempt(new_state, base, "state", "batch_id", batch, attempt)
+        commit(spark, base, "batch_id", batch, attempt)
+        state = spark.read.parquet(state_path)
     return base
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{run_discount_feed(spark, root)}/log")
+    return read_committed(spark, run_discount_feed(spark, root), "batch_id", "log")
 
 
 def discount_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Each customer in the table after the last change, with its discount and last change."""
     base = run_discount_feed(spark, root)
-    states = spark.read.parquet(f"{base}/state")
-    last = spark.read.parquet(f"{base}/progress").agg(F.max("batch_id")).scalar()
-    return states.where(F.col("batch_id") == last).select(
+    last = committed(spark, base, "batch_id")[-1]
+    return spark.read.parquet(attempt_path(base, "state", "batch_id", *last)).select(
         F.col("key").alias("customer"), F.col("value").alias("discount"), "updated_at", "updated_by")
 
 
@@ -85,12 +81,12 @@ def discount_change_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_rejected_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Changes without effect, with the reason; stored as the rejection table."""
-    base = run_discount_feed(spark, root)
-    rejected = spark.read.parquet(f"{base}/log").where(~F.col("applied")).select(
+    """Changes without effect, with the reason; stored as the rejection table of this run."""
+    rejected = _log(spark, root).where(~F.col("applied")).select(
         "change_id", "batch_id", F.col("key").alias("customer"), "op", "reason")
-    rejected.write.mode("overwrite").parquet(f"{base}/rejected")
-    return spark.read.parquet(f"{base}/rejected")
+    target = f"{run_dir(spark, 'discount_rejected_changes', root)}/rejected"
+    rejected.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 CHANGES_CTE = """
@@ -146,9 +142,9 @@ def discount_change_guard(spark: SparkSession, root: str, delete_actors=tuple(DE
     changes = read_table(spark, root, "discount_changes").dropDuplicates(["change_id"])
     forbidden = (F.col("op") == "D") & ~F.col("changed_by").isin(*delete_actors)
     accepted, refused = guard_changes(changes, forbidden, reason="delete_not_allowed")
-    base = job_dir(spark, "discount_change_guard", root)
-    accepted.write.mode("overwrite").parquet(f"{base}/accepted")
-    refused.write.mode("overwrite").parquet(f"{base}/refused")
+    base = run_dir(spark, "discount_change_guard", root)
+    accepted.write.mode("errorifexists").parquet(f"{base}/accepted")
+    refused.write.mode("errorifexists").parquet(f"{base}/refused")
     return spark.read.parquet(f"{base}/refused").select("change_id", "batch_id", "customer", "changed_by", "reason")
 
 

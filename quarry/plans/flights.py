@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ml import area_under_roc, hash_split
 from quarry.operators.profiling import correlation_matrix, equal_width_histogram
-from quarry.session import job_dir
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 TEXT_NUMBERS = ["dep_time", "dep_delay", "arr_time", "arr_delay", "air_time"]
@@ -45,8 +45,8 @@ def typed_flights(spark: SparkSession, root: str) -> DataFrame:
 
 def flights_typed_load(spark: SparkSession, root: str) -> DataFrame:
     """Type the raw flights, enrich them and store them as Parquet; returns the stored table."""
-    target = f"{job_dir(spark, 'flights_typed_load', root)}/flights"
-    typed_flights(spark, root).write.mode("overwrite").parquet(target)
+    target = f"{run_dir(spark, 'flights_typed_load', root)}/flights"
+    typed_flights(spark, root).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -204,7 +204,7 @@ def late_arrival_model(spark: SparkSession, root: str, seed: int = 42) -> DataFr
                         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = cv.fit(train)
     best = fitted.bestModel
-    best.write().overwrite().save(f"{job_dir(spark, 'late_arrival_model', root)}/model")
+    best.write().save(f"{run_dir(spark, 'late_arrival_model', root)}/model")
     auc = area_under_roc(best.transform(test))
     counts = keyed.agg(F.count(F.lit(1)).alias("_all"))
     train_rows = train.count()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import words
 from quarry.operators.ml import accuracy, area_under_roc, balance_classes, hash_split
-from quarry.session import job_dir
-from quarry.sources.storage import path_exists
+from quarry.session import job_dir, run_dir
+from quarry.sources.storage import latest_version_path, mark_complete, next_version_path
 from quarry.sources.tables import read_table
 
 # Stop words left out of word counts (compared in lower case).
@@ -115,15 +115,18 @@ def _spam_rows(spark: SparkSession, root: str) -> DataFrame:
                                          F.col("is_spam").cast("double").alias("label"))
 
 
-def _spam_model_path(spark: SparkSession, root: str) -> str:
-    return f"{job_dir(spark, 'spam_classifier', root)}/model"
+def _spam_models(spark: SparkSession, root: str) -> str:
+    """Folder of the saved spam model versions (one complete version per training run)."""
+    return f"{job_dir(spark, 'spam_classifier', root)}/models"
 
 
 def spam_classifier(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Train on ~80% of messages (split by id hash), save the model, report held-out accuracy."""
     train, test = hash_split(_spam_rows(spark, root), "msg_id", 0.8, seed)
     model = spam_pipeline().fit(train)
-    model.write().overwrite().save(_spam_model_path(spark, root))
+    path = next_version_path(spark, _spam_models(spark, root))
+    model.write().save(path)
+    mark_complete(spark, path)
     scored = model.transform(test)
     acc = accuracy(scored).first()[0]
     stats = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("_pos"))
@@ -134,15 +137,16 @@ def spam_classifier(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 
 def spam_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score every message with the saved spam model; stored keyed by message id."""
-    path = _spam_model_path(spark, root)
-    if not path_exists(spark, path):
+    path = latest_version_path(spark, _spam_models(spark, root))
+    if path is None:
         spam_classifier(spark, root)
+        path = latest_version_path(spark, _spam_models(spark, root))
     model = PipelineModel.load(path)
     scored = model.transform(_spam_rows(spark, root)).select(
         "msg_id", F.col("prediction").cast("int").alias("prediction"),
         vector_to_array("probability")[1].alias("probability"))
-    target = f"{job_dir(spark, 'spam_batch_scoring', root)}/scores"
-    scored.write.mode("overwrite").parquet(target)
+    target = f"{run_dir(spark, 'spam_batch_scoring', root)}/scores"
+    scored.write.parquet(target)
     return spark.read.parquet(target)
 
 # --------------------------------------------------------------------------------------------

@@ -20,7 +20,8 @@ from quarry.operators.profiling import candidate_keys, null_profile, numeric_sum
 from quarry.operators.relational import symmetric_difference
 from quarry.operators.tables import write_clustered
 from quarry.plans.delivery import EFFECTIVE_ORDERS_CTE, current_orders, effective_orders
-from quarry.session import job_dir
+from quarry.session import job_dir, run_dir
+from quarry.sources.storage import publish_version, read_latest_version
 from quarry.sources.tables import read_table
 
 
@@ -129,12 +130,12 @@ def meal_orders_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     The checked rows are written once to a staging folder and both outputs are cut from that
     stored copy, so every distinct input row lands in exactly one of them.
     """
-    base = job_dir(spark, "meal_orders_quality_gate", root)
+    base = run_dir(spark, "meal_orders_quality_gate", root)
     orders = _orders(spark, root)
-    quality_gate(orders, read_table(spark, root, "meals")).write.mode("overwrite").parquet(f"{base}/staging")
+    quality_gate(orders, read_table(spark, root, "meals")).write.parquet(f"{base}/staging")
     staged = spark.read.parquet(f"{base}/staging")
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
+    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{base}/clean")
+    staged.where(F.col("reason").isNotNull()).write.parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("order_id", "ingested_at", "reason")
 
 
@@ -153,16 +154,16 @@ SELECT order_id, ingested_at, reason FROM (
 def meal_orders_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Store current orders partitioned by order month; report rows and quantity per partition.
 
-    Dynamic partition overwrite replaces exactly the months being written, so a rerun does not
-    duplicate rows, and readers filtering on ``order_month`` touch only that partition.
+    Each run publishes a complete new version of the table (``quarry.sources.storage``), so a
+    rerun replaces the partitions for readers without duplicating rows or deleting the old
+    files, and readers filtering on ``order_month`` touch only that partition.
     """
-    target = f"{job_dir(spark, 'meal_orders_partitioned_write', root)}/orders_by_month"
+    base = f"{job_dir(spark, 'meal_orders_partitioned_write', root)}/orders_by_month"
     current = current_orders(spark, root).withColumn("order_month", month_start("order_date"))
     # ``rebalance`` groups rows by month for few files per partition while adaptive execution
     # splits a month too large for one task.
-    (current.hint("rebalance", "order_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target))
-    stored = spark.read.parquet(target)
+    publish_version(current.hint("rebalance", "order_month"), base, partition_by=["order_month"])
+    stored = read_latest_version(spark, base)
     return stored.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"),
                                              F.coalesce(F.sum("order_quantity"), F.lit(0)).cast("bigint")
                                              .alias("quantity"))
@@ -300,15 +301,15 @@ def user_dense_ids(spark: SparkSession, root: str) -> DataFrame:
     stored with ``user_no`` in place of ``user_id``. A later batch of new users continues with
     ``quarry.operators.numbering.continue_numbering`` from the stored maximum.
     """
-    base = job_dir(spark, "user_dense_ids", root)
+    base = run_dir(spark, "user_dense_ids", root)
     orders = _orders(spark, root)
     firsts = orders.groupBy("user_id").agg(F.min("order_date").alias("first_order"))
     users = number_rows(firsts, [F.col("first_order").asc(), F.col("user_id").asc()], name="user_no")
-    users.write.mode("overwrite").parquet(f"{base}/users")
+    users.write.parquet(f"{base}/users")
     stored = spark.read.parquet(f"{base}/users")
     (orders.join(stored.select("user_id", "user_no"), "user_id")
      .select("order_id", "user_no", *[c for c in orders.columns if c not in ("order_id", "user_id")])
-     .write.mode("overwrite").parquet(f"{base}/orders"))
+     .write.parquet(f"{base}/orders"))
     return stored.select("user_id", "first_order", "user_no")
 
 
@@ -324,9 +325,10 @@ def order_batch_stock_validation(spark: SparkSession, root: str) -> DataFrame:
     A batch is rejected when any row orders more of a stocked meal than its total stock.
     Stock is aggregated to one row per meal before it meets the orders, and the verdicts are
     one row per day; accepted batches are appended to the order table in one write (days
-    are the partitions, replaced on a rerun), rejected ones are logged with their counts.
+    are the partitions), rejected ones are logged with their counts. Each run writes to its
+    own folder.
     """
-    base = job_dir(spark, "order_batch_stock_validation", root)
+    base = run_dir(spark, "order_batch_stock_validation", root)
     stock = (read_table(spark, root, "stock").groupBy("meal_id")
              .agg(F.coalesce(F.sum("stocked_quantity"), F.lit(0)).alias("_stock")))
     rows = _orders(spark, root).withColumn("batch_day", day_of("ingested_at"))
@@ -336,11 +338,11 @@ def order_batch_stock_validation(spark: SparkSession, root: str) -> DataFrame:
                                                 F.count_if("_bad").alias("offending_rows"))
     verdict = verdict.select("batch_day", "rows", (F.col("offending_rows") == 0).alias("accepted"),
                              "offending_rows")
-    verdict.write.mode("overwrite").parquet(f"{base}/batch_log")
+    verdict.write.parquet(f"{base}/batch_log")
     log = spark.read.parquet(f"{base}/batch_log")
     accepted_days = log.where("accepted").select("batch_day")
-    (rows.join(accepted_days, "batch_day", "left_semi").hint("rebalance", "batch_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(f"{base}/orders"))
+    (rows.join(accepted_days, "batch_day", "left_semi").hint("rebalance", "batch_day").write
+     .partitionBy("batch_day").parquet(f"{base}/orders"))
     return log
 
 
@@ -403,7 +405,7 @@ SELECT user_id, 2024 FROM (SELECT user_id FROM b EXCEPT SELECT user_id FROM a)
 def meal_orders_clustered_layout(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     """Store current orders range-clustered by user into ``files`` files; report each file's
     rows and user range (ranges do not overlap, so a lookup by user reads one file)."""
-    target = f"{job_dir(spark, 'meal_orders_clustered_layout', root)}/orders"
+    target = f"{run_dir(spark, 'meal_orders_clustered_layout', root)}/orders"
     write_clustered(current_orders(spark, root), target, ["user_id", "order_id"], files)
     stored = spark.read.parquet(target).withColumn("file", F.regexp_extract(F.col("_metadata.file_name"),
                                                                             r"^(part-[0-9]+)", 1))

@@ -14,7 +14,7 @@ from quarry.functions.dates import hours_between
 from quarry.functions.text import ellipsis, major_category, standardize_label
 from quarry.operators.checks import fixed_digits_violations
 from quarry.operators.tables import normalize
-from quarry.session import job_dir
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 
@@ -107,8 +107,8 @@ def request_category_recode(spark: SparkSession, root: str) -> DataFrame:
     """
     requests = distinct_requests(spark, root, ["category"])
     recode = recode_table(requests, "category")
-    target = job_dir(spark, "request_category_recode", root)
-    recode.write.mode("overwrite").parquet(f"{target}/recode")
+    target = run_dir(spark, "request_category_recode", root)
+    recode.write.parquet(f"{target}/recode")
     stored = spark.read.parquet(f"{target}/recode")
     joined = requests.join(stored, requests["category"] == stored["original"])
     return joined.groupBy("standardized").agg(F.count_distinct("original").alias("originals"),
@@ -188,8 +188,8 @@ def route_by_keywords(text: Column, rules=tuple(ROUTING_RULES), default: str = D
 def request_keyword_routing(spark: SparkSession, root: str) -> DataFrame:
     """Route each request to a team; requests are written to one folder per route."""
     routed = distinct_requests(spark, root).withColumn("route", route_by_keywords(F.col("description")))
-    target = f"{job_dir(spark, 'request_keyword_routing', root)}/routed"
-    routed.write.mode("overwrite").partitionBy("route").parquet(target)
+    target = f"{run_dir(spark, 'request_keyword_routing', root)}/routed"
+    routed.write.partitionBy("route").parquet(target)
     return spark.read.parquet(target).select("id", "route")
 
 
@@ -239,9 +239,9 @@ def request_category_dimension(spark: SparkSession, root: str) -> DataFrame:
     """
     requests = distinct_requests(spark, root, ["category"])
     dim, fact = normalize(requests, ["category"], "category_id")
-    base = job_dir(spark, "request_category_dimension", root)
-    dim.write.mode("overwrite").parquet(f"{base}/categories")
-    fact.write.mode("overwrite").parquet(f"{base}/requests")
+    base = run_dir(spark, "request_category_dimension", root)
+    dim.write.parquet(f"{base}/categories")
+    fact.write.parquet(f"{base}/requests")
     counts = spark.read.parquet(f"{base}/requests").groupBy("category_id").agg(F.count(F.lit(1)).alias("requests"))
     return spark.read.parquet(f"{base}/categories").join(counts, "category_id", "left") \
         .select("category_id", "category", F.coalesce("requests", F.lit(0)).alias("requests"))

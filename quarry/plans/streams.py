@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.plans.discounts import CHANGES_CTE
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
-from quarry.streaming.change_feed import start_change_history
-from quarry.streaming.outbox import order_message, start_outbox
+from quarry.streaming.change_feed import read_history, start_change_history
+from quarry.streaming.outbox import order_message, read_outbox, start_outbox
 from quarry.streaming.upsert import read_current, start_upsert
 
 
@@ -47,9 +47,9 @@ def _render_notification(firsts: DataFrame) -> DataFrame:
 
 
 def notify_orders(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    start_outbox(stream, f"{base}/outbox", "order_id", "ingested_at", _render_notification,
+    start_outbox(stream, base, "order_id", "ingested_at", _render_notification,
                  checkpoint=f"{base}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/outbox").drop("epoch")
+    return read_outbox(spark, base).drop("epoch")
 
 
 def order_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def discount_history(spark: SparkSession, stream: DataFrame, base: str) -> DataF
     changes = stream.select("change_id", "batch_id", F.col("customer").alias("key"), "op",
                             F.col("discount").alias("value"), "changed_at", "changed_by")
     start_change_history(changes, base, checkpoint=f"{base}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/history").select(
+    return read_history(spark, base).select(
         "change_id", "batch_id", F.col("key").alias("customer"), F.col("value").alias("discount"),
         "changed_at", "changed_by")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import glob_to_regex
-from quarry.session import job_dir
+from quarry.session import run_dir
 from quarry.sources.delimited import parse_landed_lines
 from quarry.sources.tables import read_table
 
@@ -34,13 +34,13 @@ def tax_returns_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     Every line is parsed once into a staging table, from which both outputs are cut.
     """
-    base = job_dir(spark, "tax_returns_ingest", root)
-    parsed_tax_lines(_lines(spark, root)).write.mode("overwrite").parquet(f"{base}/staging")
+    base = run_dir(spark, "tax_returns_ingest", root)
+    parsed_tax_lines(_lines(spark, root)).write.parquet(f"{base}/staging")
     staged = spark.read.parquet(f"{base}/staging")
     (staged.where(F.col("reason").isNull()).select("file_name", "line_no", "zipcode", "agi_stub", "n1")
-     .write.mode("overwrite").parquet(f"{base}/returns"))
+     .write.parquet(f"{base}/returns"))
     (staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-     .write.mode("overwrite").parquet(f"{base}/quarantine"))
+     .write.parquet(f"{base}/quarantine"))
     return spark.read.parquet(f"{base}/returns")
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import time
 import types
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -53,6 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_root(spark) + "/_checkpoints")
 
 
+def run_dir(spark: SparkSession, job: str, source_root: str) -> str:
+    """A new, empty output folder for one run of a job (time-ordered name, unique suffix).
+
+    One-shot jobs write here, so a rerun never deletes or overwrites an earlier run's files.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{job_dir(spark, job, source_root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     """Stable output folder of one job run over one input root.
 
@@ -102,7 +113,7 @@ def ship_package(spark: SparkSession, package: types.ModuleType) -> None:
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        out = fs.create(path, True)
+        out = fs.create(path, False)
         try:
             out.write(bytearray(data))
         finally:

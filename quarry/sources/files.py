@@ -145,20 +145,21 @@ def view_name(path: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in stem)
 
 
-def write_csv_stamped(df: DataFrame, path: str, as_of: Column | None = None, mode: str = "overwrite") -> None:
+def write_csv_stamped(df: DataFrame, path: str, as_of: Column | None = None, mode: str = "errorifexists") -> None:
     """Delimited output with a ``created_at`` column (the given time, or the job's start)."""
     stamp = as_of if as_of is not None else F.current_timestamp()
     df.withColumn("created_at", stamp).write.mode(mode).option("header", True).csv(path)
 
 
-def split_by_keys(lines: DataFrame, text_col: str, keys: DataFrame, key_col: str, path: str) -> DataFrame:
+def split_by_keys(lines: DataFrame, text_col: str, keys: DataFrame, key_col: str, path: str,
+                  mode: str = "errorifexists") -> DataFrame:
     """Lines containing each search key, written to one output folder per key.
 
     The keys are matched with a join on ``contains``; a line holding several keys goes to
     each of them. Returns what was written.
     """
     matched = lines.join(keys, F.col(text_col).contains(F.col(key_col))).select(key_col, text_col)
-    matched.write.mode("overwrite").partitionBy(key_col).parquet(path)
+    matched.write.mode(mode).partitionBy(key_col).parquet(path)
     return matched
 
 

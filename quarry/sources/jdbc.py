@@ -34,7 +34,7 @@ def write_table(df: DataFrame, url: str, table: str, mode: str = "append",
 
 
 def export_query_csv(spark: SparkSession, url: str, query: str, path: str,
-                     properties: Mapping[str, str] | None = None) -> None:
+                     properties: Mapping[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Run a query in the database and write its rows as CSV with a header."""
     df = spark.read.format("jdbc").options(url=url, query=query, **dict(properties or {})).load()
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode(mode).option("header", True).csv(path)

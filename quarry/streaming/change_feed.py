@@ -1,9 +1,8 @@
 """Streaming application of a change feed, appending row history per micro-batch.
 
-Each micro-batch merges its changes (replays of change ids already applied in earlier epochs
-are dropped) into the table version of the last committed epoch, then writes the new version,
-the change log and the history of inserted and updated rows as partitions of its own epoch,
-and finally records the epoch as committed.
+Each micro-batch merges its changes (replays of change ids applied in earlier epochs are
+dropped) into the table of the last committed epoch, then writes the new table, the change
+log and the history of inserted and updated rows as one attempt of its epoch and commits it.
 """
 
 from __future__ import annotations
@@ -13,26 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.changes import merge_changes
-from quarry.sources.storage import path_exists
-from quarry.streaming.progress import commit, last_committed, overwrite_epoch
+from quarry.sources.storage import attempt_path, commit, committed, new_attempt, read_committed, write_attempt
 
 
 def change_batch(spark: SparkSession, changes: DataFrame, base: str, epoch: int) -> None:
-    previous = last_committed(spark, base, epoch)
+    earlier = committed(spark, base, "epoch", below=epoch)
     state = None
-    if previous is not None:
-        if path_exists(spark, f"{base}/log"):
-            done = spark.read.parquet(f"{base}/log").where(F.col("epoch") <= previous).select("change_id")
-            changes = changes.join(done, "change_id", "left_anti")
-        state = (spark.read.parquet(f"{base}/state").where(F.col("epoch") == previous).drop("epoch")
-                 if path_exists(spark, f"{base}/state") else None)
+    if earlier:
+        done = read_committed(spark, base, "epoch", "log", below=epoch)
+        if done is not None:
+            changes = changes.join(done.select("change_id"), "change_id", "left_anti")
+        state = spark.read.parquet(attempt_path(base, "state", "epoch", *earlier[-1]))
     new_state, log = merge_changes(state, changes)
-    overwrite_epoch(log, f"{base}/log", epoch)
-    stored_log = spark.read.parquet(f"{base}/log").where(F.col("epoch") == epoch)
-    history = stored_log.where(F.col("applied") & F.col("op").isin("I", "U")).drop("epoch")
-    overwrite_epoch(history, f"{base}/history", epoch)
-    overwrite_epoch(new_state, f"{base}/state", epoch)
-    commit(spark, base, epoch)
+    attempt = new_attempt()
+    log_path = write_attempt(log, base, "log", "epoch", epoch, attempt)
+    history = spark.read.parquet(log_path).where(F.col("applied") & F.col("op").isin("I", "U"))
+    write_attempt(history, base, "history", "epoch", epoch, attempt)
+    write_attempt(new_state, base, "state", "epoch", epoch, attempt)
+    commit(spark, base, "epoch", epoch, attempt)
 
 
 def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> StreamingQuery:
@@ -45,3 +42,7 @@ def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> Strea
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def read_history(spark: SparkSession, base: str) -> DataFrame | None:
+    return read_committed(spark, base, "epoch", "history")

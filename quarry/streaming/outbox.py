@@ -1,9 +1,9 @@
 """Notification records for keys seen for the first time, appended to an outbox table.
 
-Each micro-batch keeps the earliest arriving row of every key, drops keys already present in
-the outbox from earlier epochs, and writes the rest as its own epoch partition. A replayed
-epoch replaces its partition, so every key gets exactly one record across restarts. Nothing
-is sent anywhere: delivery reads the outbox.
+Each micro-batch keeps the earliest arriving row of every key, drops keys already in the
+committed outbox of earlier epochs, and writes the rest as one attempt of its epoch. Every key
+gets exactly one committed record across restarts. Nothing is sent anywhere: delivery reads
+the outbox.
 """
 
 from __future__ import annotations
@@ -15,32 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.versions import first_version
-from quarry.sources.storage import path_exists
-from quarry.streaming.progress import overwrite_epoch
+from quarry.sources.storage import commit, new_attempt, read_committed, write_attempt
 
 
-def outbox_batch(spark: SparkSession, batch: DataFrame, outbox: str, key: str, arrival: str,
+def outbox_batch(spark: SparkSession, batch: DataFrame, base: str, key: str, arrival: str,
                  render: Callable[[DataFrame], DataFrame], epoch: int) -> None:
     firsts = first_version(batch, key, arrival)
-    if path_exists(spark, outbox):
-        earlier = spark.read.parquet(outbox).where(F.col("epoch") < epoch).select(key)
-        firsts = firsts.join(earlier, key, "left_anti")
-    overwrite_epoch(render(firsts), outbox, epoch)
+    earlier = read_committed(spark, base, "epoch", "outbox", below=epoch)
+    if earlier is not None:
+        firsts = firsts.join(earlier.select(key), key, "left_anti")
+    attempt = new_attempt()
+    write_attempt(render(firsts), base, "outbox", "epoch", epoch, attempt)
+    commit(spark, base, "epoch", epoch, attempt)
 
 
-def start_outbox(stream: DataFrame, outbox: str, key: str, arrival: str,
+def start_outbox(stream: DataFrame, base: str, key: str, arrival: str,
                  render: Callable[[DataFrame], DataFrame], checkpoint: str) -> StreamingQuery:
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        outbox_batch(spark, batch, outbox, key, arrival, render, epoch)
+        outbox_batch(spark, batch, base, key, arrival, render, epoch)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def read_outbox(spark: SparkSession, base: str) -> DataFrame | None:
+    return read_committed(spark, base, "epoch", "outbox")
+
+
 def order_message(order_id: Column, user_id: Column) -> Column:
     """'New order <id> from user <id>' with the ids in plain digits."""
     return F.concat(F.lit("New order "), order_id.cast("string"), F.lit(" from user "), user_id.cast("string"))

@@ -1,38 +1,61 @@
 """Incremental upsert of arriving records into a current-version table.
 
-The target is a Parquet table partitioned into hash buckets of the key. Each micro-batch only
-touches the buckets its keys fall in: it reads those buckets, keeps the latest version of every
-key among stored and arriving rows, stages the result and then replaces exactly those buckets.
-Keeping the latest version is idempotent, so a replayed micro-batch leaves the table as it is.
+The table is split into hash buckets of the key. Each micro-batch only touches the buckets its
+keys fall in: it reads their current files, keeps the latest version of every key among stored
+and arriving rows, writes those buckets anew in a fresh attempt folder of its epoch and commits
+the attempt with the list of buckets it wrote. The current file of a bucket is the one written
+by the last committed epoch that touched it, so nothing is deleted and a replayed micro-batch
+leaves the table as it was (keeping the latest version is idempotent).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.versions import latest_version
-from quarry.sources.storage import path_exists
+from quarry.sources.storage import attempt_path, commit, commits, new_attempt, path_exists, write_attempt
 
 
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def bucket_files(spark: SparkSession, target: str, wanted: list[int] | None = None,
+                 below: int | None = None) -> list[str]:
+    """Folders holding the current rows of each bucket (one per bucket; bounded by the bucket count)."""
+    table = commits(spark, target)
+    if table is None:
+        return []
+    if below is not None:
+        table = table.where(F.col("epoch") < below)
+    last_attempt = table.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("epoch").orderBy(F.col("_order").desc()))).where("_rank = 1")
+    per_bucket = (last_attempt.select("epoch", "attempt", F.explode("buckets").alias("bucket"))
+                  .groupBy("bucket").agg(F.max_by(F.struct("epoch", "attempt"), "epoch").alias("w")))
+    if wanted is not None:
+        per_bucket = per_bucket.where(F.col("bucket").isin(*wanted))
+    paths = [f"{attempt_path(target, 'table', 'epoch', r.w.epoch, r.w.attempt)}/_bucket={r.bucket}"
+             for r in per_bucket.collect()]
+    return [p for p in paths if path_exists(spark, p)]
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, version: str,
                  buckets: int, epoch: int) -> None:
     arriving = batch.withColumn("_bucket", bucket_of(key, buckets))
-    touched = arriving.select("_bucket").distinct()
+    touched = sorted(r[0] for r in arriving.select("_bucket").distinct().collect())
     rows = arriving
-    if path_exists(spark, f"{target}/table"):
-        stored = spark.read.parquet(f"{target}/table").join(touched, "_bucket", "left_semi")
+    stored_paths = bucket_files(spark, target, touched, below=epoch)
+    if stored_paths:
+        stored = (spark.read.option("basePath", f"{target}/table").parquet(*stored_paths)
+                  .drop("epoch", "attempt"))
         rows = stored.select(*arriving.columns).unionByName(arriving)
     merged = latest_version(rows, key, version)
-    staging = f"{target}/_staging/epoch={epoch}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", "_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{target}/table"))
+    attempt = new_attempt()
+    write_attempt(merged.hint("rebalance", "_bucket"), target, "table", "epoch", epoch, attempt,
+                  partition_by=["_bucket"])
+    commit(spark, target, "epoch", epoch, attempt, buckets=touched)
 
 
 def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets: int = 64,
@@ -51,4 +74,6 @@ def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/table").drop("_bucket")
+    paths = bucket_files(spark, target)
+    return (spark.read.option("basePath", f"{target}/table").parquet(*paths)
+            .drop("epoch", "attempt", "_bucket"))

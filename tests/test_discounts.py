@@ -117,3 +117,30 @@ def test_segmented_scan_on_one_hot_key(spark):
     table, updates = replay([(r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in df.collect()])
     got = {r.key: (r.value, r.updated_at, r.updated_by) for r in seg[0].collect()}
     assert got == table
+
+
+def test_interrupted_batch_is_redone_not_doubled(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from quarry.session import job_dir
+    from quarry.sources.storage import new_attempt, write_attempt
+
+    expect = sorted(tuple(r) for r in dsc.discount_current_state(spark, data_root("odd")).collect())
+    # A fresh input root (a link to the same tables) gets a job folder of its own.
+    root = os.path.join(scratch_dir, "tables")
+    os.symlink(data_root("odd"), root)
+    # Simulate a run that stopped after writing the first batch's outputs but before committing.
+    base = job_dir(spark, "discount_feed", root)
+    changes = dsc.discount_changes(spark, root)
+    first = changes.agg(F.min("batch_id")).first()[0]
+    state, log = merge_changes(None, changes.where(F.col("batch_id") == first))
+    attempt = new_attempt()
+    write_attempt(log.limit(3), base, "log", "batch_id", first, attempt)
+    write_attempt(state.limit(1), base, "state", "batch_id", first, attempt)
+    got = sorted(tuple(r) for r in dsc.discount_current_state(spark, root).collect())
+    assert got == expect
+    audit = dsc.discount_change_audit(spark, root)
+    assert audit.count() == changes.select("batch_id").distinct().count()
+    assert sorted(tuple(r) for r in dsc.discount_current_state(spark, root).collect()) == expect
