@@ -10,7 +10,9 @@ is one row per partition, whose count is set by configuration.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,3 +58,32 @@ def continue_numbering(new_rows: DataFrame, order: Sequence[Column | str], previ
     numbered = number_rows(new_rows, order, name=name, start=0)
     base = previous_max if isinstance(previous_max, Column) else F.lit(previous_max)
     return numbered.withColumn(name, F.col(name) + base + F.lit(1))
+
+
+def top_fraction(df: DataFrame, value: str, tiebreak: str, fraction: Fraction | float, name: str = "position",
+                 accuracy: int = 10000) -> DataFrame:
+    """The first ceil(n * fraction) rows by ``value`` descending, then ``tiebreak`` ascending,
+    numbered 1, 2, ... in that order (n = rows of ``df``).
+
+    The input is pinned once; one aggregate then gives n and an approximate quantile a little
+    below the cut. Rows at or above that threshold form a candidate set, which is checked to
+    hold at least the wanted number of rows: every row of the exact cut has a value at least
+    the cut's last value, hence at least the threshold, so only the candidates need sorting.
+    If the check fails the whole input is sorted instead. Either way the result is exact.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    pinned = df.checkpoint(eager=True)
+    share = Fraction(str(fraction)) if isinstance(fraction, float) else Fraction(fraction)
+    # Step below the cut by a relative margin plus three rank-error bounds of the sketch.
+    q = max(0.0, 1.0 - float(share) * 1.2 - 3.0 / accuracy)
+    stats = pinned.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx(F.col(value), q, accuracy).alias("t")).first()
+    need = math.ceil(stats["n"] * share)
+    ordered = [F.col(value).desc(), F.col(tiebreak).asc()]
+    source = pinned
+    if stats["t"] is not None:
+        candidates = pinned.where(F.col(value) >= F.lit(stats["t"]))
+        if candidates.count() >= need:
+            source = candidates
+    numbered = number_rows(source, ordered, name=name)
+    return numbered.where(F.col(name) <= need)

@@ -14,13 +14,14 @@ tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_of, month_start, quarter_label, quarter_labels, week_start
 from quarry.functions.numbers import MONEY, money, ratio_half_up
-from quarry.operators.numbering import number_rows
+from quarry.operators.numbering import number_rows, top_fraction
 from quarry.operators.timeseries import day_spine, missing_periods
 from quarry.operators.versions import latest_version
 from quarry.sources.tables import read_table
@@ -579,13 +580,13 @@ FROM w
 def top_percent_orders(spark: SparkSession, root: str, percent: float = 1.0) -> DataFrame:
     """The first ceil(n * percent / 100) effective orders by revenue (ties to smaller ids).
 
-    The cut grows with the data, so the rows are numbered by a distributed sort instead of a
-    driver-side ``limit``.
+    The cut grows with the data, so it is not a driver-side ``limit``: an approximate quantile
+    narrows the orders to a checked superset of the cut, and only that is sorted and numbered
+    across the cluster (see ``quarry.operators.numbering.top_fraction``).
     """
     orders = priced_orders(spark, root, []).select("order_id", money(F.col("revenue")).alias("revenue"))
-    numbered = number_rows(orders, [F.col("revenue").desc(), F.col("order_id").asc()], name="position")
-    cut = numbered.select(F.ceil(F.count(F.lit(1)) * F.lit(percent) / F.lit(100)).alias("_cut")).scalar()
-    return numbered.where(F.col("position") <= cut).select("position", "order_id", "revenue")
+    top = top_fraction(orders, "revenue", "order_id", Fraction(str(percent)) / 100, name="position")
+    return top.select("position", "order_id", "revenue")
 
 
 TOP_PERCENT_ORDERS_SQL = EFFECTIVE_ORDERS_CTE + """,

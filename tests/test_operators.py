@@ -263,3 +263,17 @@ def test_bucketed_runs_and_tuples_match_brute_force(spark):
     for (d, n), t in tuples.items():
         assert t == (words[(d, n)], words.get((d, n + 1)), words.get((d, n + 2)))
     assert len(tuples) == len([r for r in rows if r[1] < 400])
+
+
+def test_top_fraction_is_exact_with_heavy_ties(spark):
+    rng = random.Random(2)
+    # Many equal values around the cut, plus a few nulls that never qualify.
+    rows = [(i, float(rng.choice([1, 2, 3, 5, 5, 5, 8]))) for i in range(2000)] + [(5000 + i, None) for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    from quarry.operators.numbering import top_fraction
+    for frac in (0.01, 0.2, 0.5):
+        got = [(r.position, r.id) for r in top_fraction(df, "v", "id", frac).orderBy("position").collect()]
+        ranked = sorted((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]))
+        import math
+        need = math.ceil(len(rows) * frac)
+        assert got == [(i + 1, r[0]) for i, r in enumerate(ranked[:need])]
