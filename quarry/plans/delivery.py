@@ -13,8 +13,10 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from quarry.functions.numbers import MONEY, money, ratio_half_up
 from quarry.operators.numbering import number_rows, top_fraction
 from quarry.operators.timeseries import day_spine, missing_periods
 from quarry.operators.versions import latest_version
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
 # --------------------------------------------------------------------------------------------
@@ -286,52 +289,72 @@ FROM user_rev GROUP BY 1
 """
 
 
-def ranked_values(values: DataFrame, column: str) -> DataFrame:
-    """Non-null rows of ``values`` with ``_x`` = the column as double and ``_rank`` = 0, 1, ...
-    in ascending order, numbered by a distributed sort and pinned by a checkpoint."""
-    present = values.withColumn("_x", F.col(column).cast("double")).where(F.col("_x").isNotNull())
-    # A content hash breaks ties, so many equal values can still spread over range partitions.
-    present = present.withColumn("_tie", F.xxhash64(*[F.col(c) for c in values.columns]))
-    return number_rows(present, [F.col("_x"), F.col("_tie")], name="_rank", start=0)
+def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accuracy: int = 10000) -> list:
+    """Interpolated (``percentile_cont``) quantiles of ``column``, exactly, without sorting it all.
 
-
-def quantiles_of_ranked(ranked: DataFrame, fractions: list[float]) -> DataFrame:
-    """Interpolated (``percentile_cont``) quantiles from :func:`ranked_values` output.
-
-    Only the two rows around each requested rank are read, so no group of values is gathered
-    into one task. Returns one row with a double column ``p<i>`` per fraction.
+    The values are pinned once. One aggregate gives the count and, per fraction, approximate
+    quantiles just below and above it; a second counts the rows under each bracket and inside
+    it. When a bracket provably holds the two ranks around its fraction, only the values inside
+    the brackets are sorted and numbered (a small share of the rows); otherwise all values are.
+    Returns one float (or None when there are no values) per fraction.
     """
-    n = ranked.agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(values.sparkSession)
+    data = values.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    pinned = data.checkpoint(eager=True)
+    eps = 3.0 / accuracy + 0.002
+    edges = [q for p in fractions for q in (max(0.0, p - eps), min(1.0, p + eps))]
+    stats = pinned.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", edges, accuracy).alias("e")).first()
+    n = stats["n"]
+    if n == 0:
+        return [None for _ in fractions]
+    ranks = [(math.floor(p * (n - 1)), math.ceil(p * (n - 1))) for p in fractions]
+    bounds = [(stats["e"][2 * i], stats["e"][2 * i + 1]) for i in range(len(fractions))]
+    x = F.col("_x")
+    counts = pinned.agg(*[F.count_if(x < lo).alias(f"b{i}") for i, (lo, _) in enumerate(bounds)],
+                        *[F.count_if((x >= lo) & (x <= hi)).alias(f"w{i}") for i, (lo, hi) in enumerate(bounds)]).first()
+    banded = all(counts[f"b{i}"] <= r_lo and counts[f"b{i}"] + counts[f"w{i}"] - 1 >= r_hi
+                 for i, (r_lo, r_hi) in enumerate(ranks))
+    if banded:
+        bands = [pinned.where((x >= lo) & (x <= hi)).withColumn("_band", F.lit(i))
+                 for i, (lo, hi) in enumerate(bounds)]
+        rows = reduce(DataFrame.unionByName, bands)
+        offsets = {i: counts[f"b{i}"] for i in range(len(fractions))}
+    else:
+        rows = pinned.withColumn("_band", F.lit(-1))
+        offsets = {i: 0 for i in range(len(fractions))}
+    numbered = number_rows(rows, [F.col("_band"), x], name="_rank", start=0)
+    # Ranks restart per band: subtract each band's first number.
+    firsts = numbered.groupBy("_band").agg(F.min("_rank").alias("_first"))
+    local = numbered.join(F.broadcast(firsts), "_band").withColumn("_local", F.col("_rank") - F.col("_first"))
     wanted = []
-    for i, p in enumerate(fractions):
-        pos = F.lit(p) * (F.col("n") - 1)
-        wanted.append(F.struct(F.lit(i).alias("i"), pos.alias("pos"),
-                               F.floor(pos).alias("lo"), F.ceil(pos).alias("hi")))
-    spots = n.where(F.col("n") > 0).select(F.explode(F.array(*wanted)).alias("w")).select("w.*")
-    lo = ranked.select(F.col("_rank").alias("lo"), F.col("_x").alias("x_lo"))
-    hi = ranked.select(F.col("_rank").alias("hi"), F.col("_x").alias("x_hi"))
-    # ``spots`` has one row per fraction; the planner broadcasts it against the ranked values.
-    picked = spots.join(lo, "lo").join(hi, "hi").select(
-        "i", (F.col("x_lo") + (F.col("pos") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).alias("q"))
-    row = picked.groupBy().pivot("i", list(range(len(fractions)))).agg(F.first("q"))
-    return row.select(*[F.col(str(i)).alias(f"p{i}") for i in range(len(fractions))])
-
-
-def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> DataFrame:
-    """Interpolated quantiles of ``column`` (one row, ``p<i>`` per fraction, null when empty)."""
-    return quantiles_of_ranked(ranked_values(values, column), fractions)
+    for i, (r_lo, r_hi) in enumerate(ranks):
+        band = i if banded else -1
+        wanted += [(band, r_lo - offsets[i]), (band, r_hi - offsets[i])]
+    hit = reduce(lambda a, b: a | b, [(F.col("_band") == b) & (F.col("_local") == r) for b, r in wanted])
+    picks = local.where(hit)
+    found = {(r["_band"], r["_local"]): r["_x"] for r in picks.select("_band", "_local", "_x").collect()}
+    out = []
+    for i, (p, (r_lo, r_hi)) in enumerate(zip(fractions, ranks)):
+        band = i if banded else -1
+        lo_v, hi_v = found[(band, r_lo - offsets[i])], found[(band, r_hi - offsets[i])]
+        pos = p * (n - 1)
+        out.append(lo_v + (pos - math.floor(pos)) * (hi_v - lo_v))
+    return out
 
 
 def user_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """25th, 50th and 75th interpolated percentiles and the mean of revenue per user.
 
-    The per-user revenues are ranked once; the mean is read from the same pinned rows.
+    Per-user revenues are computed once and pinned; the exact quartiles come from
+    :func:`exact_quantiles` (a few values fetched, no full sort), the mean from one aggregate.
     """
-    ranked = ranked_values(user_revenue(spark, root), "revenue")
-    quarts = quantiles_of_ranked(ranked, [0.25, 0.5, 0.75])
-    mean = ranked.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
-    return quarts.select(F.col("p0").alias("revenue_p25"), F.col("p1").alias("revenue_p50"),
-                         F.col("p2").alias("revenue_p75"), mean.alias("revenue_avg"))
+    ensure_checkpoint_dir(spark)
+    per_user = user_revenue(spark, root).select("revenue").checkpoint(eager=True)
+    p25, p50, p75 = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75])
+    mean = per_user.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
+    return spark.range(1).select(F.lit(p25).cast("double").alias("revenue_p25"),
+                                 F.lit(p50).cast("double").alias("revenue_p50"),
+                                 F.lit(p75).cast("double").alias("revenue_p75"), mean.alias("revenue_avg"))
 
 
 USER_REVENUE_QUARTILES_SQL = EFFECTIVE_ORDERS_CTE + """,

@@ -277,3 +277,20 @@ def test_top_fraction_is_exact_with_heavy_ties(spark):
         import math
         need = math.ceil(len(rows) * frac)
         assert got == [(i + 1, r[0]) for i, r in enumerate(ranked[:need])]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from quarry.plans.delivery import exact_quantiles
+
+    rng = np.random.default_rng(4)
+    values = np.concatenate([rng.exponential(100.0, 3000).round(2), np.full(1500, 42.0), [None] * 3])
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    clean = np.array([v for v in values if v is not None], dtype=float)
+    fractions = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    expect = [float(np.percentile(clean, 100 * p)) for p in fractions]
+    for accuracy in (10000, 10):
+        got = exact_quantiles(df, "v", fractions, accuracy=accuracy)
+        assert np.allclose(got, expect, rtol=0, atol=1e-9), (accuracy, got, expect)
+    assert exact_quantiles(df.where("v IS NULL"), "v", [0.5]) == [None]
