@@ -60,6 +60,30 @@ def continue_numbering(new_rows: DataFrame, order: Sequence[Column | str], previ
     return numbered.withColumn(name, F.col(name) + base + F.lit(1))
 
 
+# Up to this many rows, a set whose size has just been counted is numbered with one window.
+SMALL_ROWS = 1_000_000
+
+
+def number_counted(df: DataFrame, order: Sequence[Column | str], rows: int, name: str = "row_no",
+                   start: int = 1, partition: str | None = None) -> DataFrame:
+    """Number a set whose size ``rows`` was just counted: one window when it is at most
+    ``SMALL_ROWS`` rows (a checked bound), the distributed :func:`number_rows` beyond it.
+
+    With ``partition`` the numbering restarts in each group (each group is then at most
+    ``rows`` rows too).
+    """
+    cols = _as_columns(order)
+    if rows <= SMALL_ROWS:
+        w = Window.partitionBy(partition).orderBy(*cols) if partition else Window.orderBy(*cols)
+        return df.withColumn(name, F.row_number().over(w) - 1 + start)
+    if partition:
+        numbered = number_rows(df, [F.col(partition), *cols], name=name, start=0)
+        firsts = numbered.groupBy(partition).agg(F.min(name).alias("_first"))
+        return (numbered.join(F.broadcast(firsts), partition)
+                .withColumn(name, F.col(name) - F.col("_first") + start).drop("_first"))
+    return number_rows(df, cols, name=name, start=start)
+
+
 def top_fraction(df: DataFrame, value: str, tiebreak: str, fraction: Fraction | float, name: str = "position",
                  accuracy: int = 10000) -> DataFrame:
     """The first ceil(n * fraction) rows by ``value`` descending, then ``tiebreak`` ascending,
@@ -80,10 +104,11 @@ def top_fraction(df: DataFrame, value: str, tiebreak: str, fraction: Fraction |
                        F.percentile_approx(F.col(value), q, accuracy).alias("t")).first()
     need = math.ceil(stats["n"] * share)
     ordered = [F.col(value).desc(), F.col(tiebreak).asc()]
-    source = pinned
+    source, size = pinned, stats["n"]
     if stats["t"] is not None:
         candidates = pinned.where(F.col(value) >= F.lit(stats["t"]))
-        if candidates.count() >= need:
-            source = candidates
-    numbered = number_rows(source, ordered, name=name)
+        found = candidates.count()
+        if found >= need:
+            source, size = candidates, found
+    numbered = number_counted(source, ordered, size, name=name)
     return numbered.where(F.col(name) <= need)

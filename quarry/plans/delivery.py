@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_of, month_start, quarter_label, quarter_labels, week_start
 from quarry.functions.numbers import MONEY, money, ratio_half_up
-from quarry.operators.numbering import number_rows, top_fraction
+from quarry.operators.numbering import number_counted, top_fraction
 from quarry.operators.timeseries import day_spine, missing_periods
 from quarry.operators.versions import latest_version
 from quarry.session import ensure_checkpoint_dir
@@ -289,7 +289,8 @@ FROM user_rev GROUP BY 1
 """
 
 
-def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accuracy: int = 10000) -> list:
+def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accuracy: int = 10000,
+                    pin: bool = True) -> list:
     """Interpolated (``percentile_cont``) quantiles of ``column``, exactly, without sorting it all.
 
     The values are pinned once. One aggregate gives the count and, per fraction, approximate
@@ -298,9 +299,11 @@ def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accu
     the brackets are sorted and numbered (a small share of the rows); otherwise all values are.
     Returns one float (or None when there are no values) per fraction.
     """
-    ensure_checkpoint_dir(values.sparkSession)
     data = values.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    pinned = data.checkpoint(eager=True)
+    if pin:
+        ensure_checkpoint_dir(values.sparkSession)
+        data = data.checkpoint(eager=True)
+    pinned = data
     eps = 3.0 / accuracy + 0.002
     edges = [q for p in fractions for q in (max(0.0, p - eps), min(1.0, p + eps))]
     stats = pinned.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", edges, accuracy).alias("e")).first()
@@ -319,13 +322,13 @@ def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accu
                  for i, (lo, hi) in enumerate(bounds)]
         rows = reduce(DataFrame.unionByName, bands)
         offsets = {i: counts[f"b{i}"] for i in range(len(fractions))}
+        largest = max(counts[f"w{i}"] for i in range(len(fractions)))
     else:
         rows = pinned.withColumn("_band", F.lit(-1))
         offsets = {i: 0 for i in range(len(fractions))}
-    numbered = number_rows(rows, [F.col("_band"), x], name="_rank", start=0)
-    # Ranks restart per band: subtract each band's first number.
-    firsts = numbered.groupBy("_band").agg(F.min("_rank").alias("_first"))
-    local = numbered.join(F.broadcast(firsts), "_band").withColumn("_local", F.col("_rank") - F.col("_first"))
+        largest = n
+    # Numbering restarts in each band; a band's size was just counted.
+    local = number_counted(rows, [x], largest, name="_local", start=0, partition="_band")
     wanted = []
     for i, (r_lo, r_hi) in enumerate(ranks):
         band = i if banded else -1
@@ -350,7 +353,7 @@ def user_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     per_user = user_revenue(spark, root).select("revenue").checkpoint(eager=True)
-    p25, p50, p75 = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75])
+    p25, p50, p75 = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75], pin=False)
     mean = per_user.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
     return spark.range(1).select(F.lit(p25).cast("double").alias("revenue_p25"),
                                  F.lit(p50).cast("double").alias("revenue_p50"),

@@ -294,3 +294,19 @@ def test_exact_quantiles_match_numpy(spark):
         got = exact_quantiles(df, "v", fractions, accuracy=accuracy)
         assert np.allclose(got, expect, rtol=0, atol=1e-9), (accuracy, got, expect)
     assert exact_quantiles(df.where("v IS NULL"), "v", [0.5]) == [None]
+
+
+def test_counted_numbering_paths_agree(spark, monkeypatch):
+    from quarry.operators import numbering
+
+    rows = [(i % 3, float((i * 7) % 11), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, v double, id long")
+    small = sorted(tuple(r) for r in numbering.number_counted(df, ["v", "id"], 300, partition="g").collect())
+    monkeypatch.setattr(numbering, "SMALL_ROWS", 10)
+    large = sorted(tuple(r) for r in numbering.number_counted(df, ["v", "id"], 300, partition="g").collect())
+    assert small == large
+    from quarry.plans.delivery import exact_quantiles
+    import numpy as np
+    vals = np.array([r[1] for r in rows])
+    got = exact_quantiles(df, "v", [0.1, 0.5, 0.9])
+    assert np.allclose(got, [np.percentile(vals, q) for q in (10, 50, 90)])
