@@ -1,7 +1,7 @@
 """Run a job by name: ``python -m quarry JOB ROOT [--show N] [--out PATH] [--master URL]``.
 
 ``JOB`` is any public function of ``quarry.plans`` taking ``(spark, root)``; ``ROOT`` is the
-folder holding the input Parquet tables. ``--list`` prints the job names.
+folder holding the input Parquet tables. ``--list`` prints the job names with one line on each.
 """
 
 from __future__ import annotations
@@ -39,7 +39,10 @@ def main() -> None:
     args = parser.parse_args()
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        width = max(len(name) for name in registry)
+        for name in sorted(registry):
+            summary = (inspect.getdoc(registry[name]) or "").split("\n")[0]
+            print(f"{name:<{width}}  {summary}")
         return
     spark = build_session(args.master)
     result = registry[args.job](spark, args.root)

@@ -27,5 +27,6 @@ def describe_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, root: str, tables=tuple(PROJECT_TABLES)) -> DataFrame:
+    """Every column of every table with its position, Spark type, the table's rows and its nulls."""
     parts = [describe_table(read_table(spark, root, t), t) for t in tables]
     return reduce(DataFrame.unionByName, parts)

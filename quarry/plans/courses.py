@@ -32,6 +32,7 @@ def current_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_ratings_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid rating of every user for every course (an invalid latest rating hides older ones)."""
     return current_ratings(spark, root)
 
 

@@ -31,6 +31,7 @@ def na_int(c: Column) -> Column:
 
 
 def typed_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with integer times and delays, flight hours, plane year and age, and a late flag."""
     flights = read_table(spark, root, "flights")
     planes = read_table(spark, root, "planes").select("tailnum", F.col("year").alias("plane_year"))
     typed = flights.withColumns({c: na_int(F.col(c)) for c in TEXT_NUMBERS})

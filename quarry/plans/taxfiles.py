@@ -45,6 +45,7 @@ def tax_returns_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_tax_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The valid data rows of the landed tax files, typed (file, line, zip code, bracket, returns)."""
     parsed = parsed_tax_lines(_lines(spark, root))
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "zipcode", "agi_stub", "n1")
 
