@@ -75,7 +75,7 @@ def number_counted(df: DataFrame, order: Sequence[Column | str], rows: int, name
     cols = _as_columns(order)
     if rows <= SMALL_ROWS:
         w = Window.partitionBy(partition).orderBy(*cols) if partition else Window.orderBy(*cols)
-        return df.withColumn(name, F.row_number().over(w) - 1 + start)
+        return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
     if partition:
         numbered = number_rows(df, [F.col(partition), *cols], name=name, start=0)
         firsts = numbered.groupBy(partition).agg(F.min(name).alias("_first"))

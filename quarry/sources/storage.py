@@ -169,4 +169,5 @@ def read_committed(spark: SparkSession, base: str, unit: str, name: str, schema=
     reader = spark.read.option("basePath", f"{base}/{name}")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*paths).drop("attempt")
+    # The unit value comes from the folder name; it is stored as a 64-bit id.
+    return reader.parquet(*paths).drop("attempt").withColumn(unit, F.col(unit).cast("bigint"))

@@ -11,17 +11,39 @@ import os
 import duckdb
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _connect(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(root).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+SIMPLE_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "DOUBLE": "double",
+                "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "FLOAT": "float", "SMALLINT": "smallint"}
+
+
+def spark_type_of(duck_type: str) -> str:
+    t = duck_type.upper()
+    if t.endswith("[]"):
+        return f"array<{spark_type_of(t[:-2])}>"
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return SIMPLE_TYPES.get(t, t.lower())
+
+
+def duckdb_types(root: str, sql: str) -> list[str]:
+    rows = _connect(root).execute(f"DESCRIBE {sql}").fetchall()
+    return [spark_type_of(r[1]) for r in rows]
+
+
 def _norm(v):
     if v is None:
         return None
@@ -55,6 +77,9 @@ def assert_same(df, root: str, sql: str) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    s_types = [f.dataType.simpleString() for f in df.schema.fields]
+    d_types = duckdb_types(root, sql)
+    assert s_types == d_types, f"types differ: {list(zip(s_cols, s_types, d_types))}"
     a = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
