@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.session import ensure_checkpoint_dir
+
 CORRUPT = "_corrupt_record"
 
 
@@ -83,16 +85,26 @@ def read_csv_with_rejects(spark: SparkSession, path: str, schema: StructType, he
 def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """(path, line_no, value) for every line of every text file, numbered from 1 per file.
 
-    Files have an order that rows do not, so each file is read whole and split in its task:
-    the work spreads over files (a single huge file would sit in one task).
+    Files are read as ordinary splittable text, so one large file is spread over many tasks.
+    Each row knows the file block it was read from, and rows of a block arrive in file order:
+    a line's number is the lines of the earlier blocks of its file plus its place in its
+    block. The lines are pinned with a checkpoint so the ids and the block counts agree;
+    only one row per block takes part in the running sum.
     """
-    reader = spark.read.option("wholetext", True)
+    ensure_checkpoint_dir(spark)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
-    return files.select("path", F.posexplode(lines).alias("line_no", "value")) \
-        .withColumn("line_no", F.col("line_no") + 1)
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("path"),
+                                     F.col("_metadata.file_block_start").alias("_block"), "value",
+                                     F.monotonically_increasing_id().alias("_mono"))
+    pinned = lines.checkpoint(eager=True)
+    blocks = pinned.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = pinned.join(offsets.select("path", "_block", "_first", "_offset"), ["path", "_block"])
+    return numbered.select("path", (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).alias("line_no"),
+                           "value")
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str | None = None,

@@ -310,3 +310,23 @@ def test_counted_numbering_paths_agree(spark, monkeypatch):
     vals = np.array([r[1] for r in rows])
     got = exact_quantiles(df, "v", [0.1, 0.5, 0.9])
     assert np.allclose(got, [np.percentile(vals, q) for q in (10, 50, 90)])
+
+
+def test_numbered_lines_across_file_splits(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder)
+    # Made-up log lines for the test, long enough to span several file splits.
+    expect = {}
+    for name, count in (("big.txt", 3000), ("small.txt", 3)):
+        lines = [f"{name} line {i} " + "x" * (i % 50) for i in range(1, count + 1)]
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expect.update({(name, i): line for i, line in enumerate(lines, start=1)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.value
+               for r in files.read_numbered_lines(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expect
