@@ -14,13 +14,17 @@ def key_violations(df: DataFrame, key: str, version: str | None = None) -> DataF
     ``rows`` counts the rows holding the value, ``versions`` the distinct ``version`` values
     among them and ``exact_repeats`` the rows that repeat another row entirely. Nulls never pair
     with each other: they are reported together only because a key may not be null.
+
+    Exact repeats are collapsed first, with their counts, in an aggregate that combines on the
+    map side, so a row replayed many times moves once; the per-key aggregate then needs at
+    most one distinct count.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("rows")]
     if version:
         aggs.append(F.count_distinct(version).alias("versions"))
-    aggs.append((F.count(F.lit(1)) - F.count_distinct(whole)).alias("exact_repeats"))
-    grouped = df.groupBy(key).agg(*aggs)
+    aggs.append((F.sum("_n") - F.count(F.lit(1))).alias("exact_repeats"))
+    grouped = full.groupBy(key).agg(*aggs)
     return grouped.where(F.col(key).isNull() | (F.col("rows") > 1))
 
 

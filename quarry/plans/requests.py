@@ -216,11 +216,14 @@ WHERE zip IS NOT NULL AND NOT regexp_full_match(zip, '[0-9]{5}')
 
 
 def service_request_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Ids held by several rows, and whether all copies agree in every column."""
+    """Ids held by several rows, and whether all copies agree in every column.
+
+    Identical rows are collapsed first with their counts (combined on the map side, nulls
+    grouping together), so an id's copies agree exactly when one distinct row remains.
+    """
     raw = read_table(spark, root, "service_requests")
-    whole = F.struct(*[F.col(c) for c in raw.columns])
-    return (raw.groupBy("id").agg(F.count(F.lit(1)).alias("rows"),
-                                  (F.count_distinct(whole) == 1).alias("identical"))
+    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (full.groupBy("id").agg(F.sum("_n").alias("rows"), (F.count(F.lit(1)) == 1).alias("identical"))
             .where(F.col("rows") > 1))
 
 
