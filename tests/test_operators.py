@@ -330,3 +330,48 @@ def test_numbered_lines_across_file_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expect
+
+
+def test_more_file_sources_and_sinks(spark, scratch_dir):
+    import json
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    docs = os.path.join(scratch_dir, "docs")
+    os.makedirs(docs)
+    # Made-up API responses for the test: records wrapped in an envelope.
+    for i in range(2):
+        with open(os.path.join(docs, f"resp{i}.json"), "w") as fh:
+            json.dump({"businesses": [{"name": f"b{i}{j}", "rating": 4.0 + j} for j in range(3)]}, fh)
+    recs = files.read_json_documents(spark, docs, records="businesses")
+    assert sorted(r.name for r in recs.collect()) == ["b00", "b01", "b02", "b10", "b11", "b12"]
+
+    csvs = os.path.join(scratch_dir, "csvs")
+    os.makedirs(csvs)
+    for name, rows in (("a.csv", ["k,v", "1,x", "2,y"]), ("b.csv", ["k,v", "3,z"]), ("skip.txt", ["k,v", "9,q"])):
+        with open(os.path.join(csvs, name), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    df = files.read_csv(spark, csvs, schema="k int, v string", glob="*.csv", with_file=True)
+    assert sorted((r.k, r.file_name) for r in df.collect()) == [(1, "a.csv"), (2, "a.csv"), (3, "b.csv")]
+    joined = files.sql_over_files(spark, {files.view_name("x/a.csv"): df.where("k < 3"), "other": df},
+                                  "SELECT a.k FROM a JOIN other o ON a.k = o.k")
+    assert sorted(r.k for r in joined.collect()) == [1, 2]
+
+    out = os.path.join(scratch_dir, "stamped")
+    files.write_csv_stamped(df.select("k"), out, as_of=F.lit("2024-01-01 00:00:00").cast("timestamp"))
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == 3 and "created_at" in back.columns
+    with pytest.raises(AnalysisException):
+        files.write_csv_stamped(df.select("k"), out)
+
+    lines = spark.createDataFrame([("leak at 5th",), ("tree down",), ("leak and tree",)], "t string")
+    keys = spark.createDataFrame([("leak",), ("tree",)], "key string")
+    split = os.path.join(scratch_dir, "split")
+    files.split_by_keys(lines, "t", keys, "key", split)
+    assert sorted(n for n in os.listdir(split) if not n.startswith(".")) == ["_SUCCESS", "key=leak", "key=tree"]
+    assert spark.read.parquet(split).where("key = 'tree'").count() == 2
+
+    inv = files.file_inventory(spark, csvs)
+    totals = {r.directory: (r.files, r.bytes) for r in files.size_totals(inv).collect()}
+    assert totals[None][0] == 3 and totals[None][1] == sum(os.path.getsize(os.path.join(csvs, n)) for n in os.listdir(csvs))
