@@ -67,3 +67,28 @@ def test_pieces_and_restarts_match_batch(spark, scratch_dir, job_name, table, or
         result = run()
     assert_same(result, source, sql)
     assert_same(run(), source, sql)
+
+
+def test_uncommitted_upsert_attempt_is_ignored(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.storage import new_attempt, write_attempt
+    from quarry.streaming.upsert import bucket_of, read_current
+
+    source = data_root("odd")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    base = os.path.join(scratch_dir, "out")
+    pieces = land_in_pieces(source, "meal_orders", "ingested_at, order_id", 2, landing)
+    duckdb.connect().execute(f"COPY (SELECT * FROM '{source}/meal_orders.parquet' LIMIT 0) "
+                             f"TO '{landing}/meal_orders.parquet' (FORMAT PARQUET)")
+    publish(pieces[0])
+    st.upsert_orders(spark, st.table_stream(spark, landing, "meal_orders"), base, buckets=8)
+    # A later micro-batch that wrote damaged bucket files and stopped before its commit.
+    junk = (spark.read.parquet(f"{source}/meal_orders.parquet").limit(5)
+            .withColumn("order_quantity", F.lit(-99)).withColumn("_bucket", bucket_of("order_id", 8)))
+    write_attempt(junk, f"{base}/current", "table", "epoch", 99, new_attempt(), partition_by=["_bucket"])
+    assert read_current(spark, f"{base}/current").where("order_quantity = -99").count() == 0
+    publish(pieces[1])
+    result = st.upsert_orders(spark, st.table_stream(spark, landing, "meal_orders"), base, buckets=8)
+    assert_same(result, source, st.MEAL_ORDERS_STREAM_UPSERT_SQL)
