@@ -37,13 +37,14 @@ def current_orders(spark: SparkSession, root: str, columns: Sequence[str] | None
     """The latest version of every order, whatever its values.
 
     ``columns`` limits the order columns carried (besides ``order_id`` and ``ingested_at``): the
-    aggregate that picks versions then reads and shuffles only those. Rows tied on
-    ``ingested_at`` are copies, so dropping columns cannot change which values win.
+    aggregate that picks versions then reads and shuffles only those. Rows of one order with the
+    same ``ingested_at`` are copies by the feed's guarantee, so dropping columns cannot change
+    which values win, and each column can be picked on its own (a hash aggregate).
     """
     orders = read_table(spark, root, "meal_orders")
     if columns is not None:
         orders = orders.select(*dict.fromkeys(["order_id", "ingested_at", *columns]))
-    return latest_version(orders, "order_id", "ingested_at")
+    return latest_version(orders, "order_id", "ingested_at", ties_are_copies=True)
 
 
 def effective_orders(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:

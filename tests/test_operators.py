@@ -375,3 +375,14 @@ def test_more_file_sources_and_sinks(spark, scratch_dir):
     inv = files.file_inventory(spark, csvs)
     totals = {r.directory: (r.files, r.bytes) for r in files.size_totals(inv).collect()}
     assert totals[None][0] == 3 and totals[None][1] == sum(os.path.getsize(os.path.join(csvs, n)) for n in os.listdir(csvs))
+
+
+def test_latest_version_both_ways(spark):
+    from quarry.operators.versions import latest_version
+
+    # Key 1 has a replayed copy at its latest time; key 2 has a null value in its latest row.
+    rows = [(1, 1, "a", 5), (1, 2, "b", 6), (1, 2, "b", 6), (2, 3, None, None), (2, 1, "z", 1), (3, 7, "c", 2)]
+    df = spark.createDataFrame(rows, "k long, t long, s string, n int")
+    a = sorted(tuple(r) for r in latest_version(df, "k", "t").collect())
+    b = sorted(tuple(r) for r in latest_version(df, "k", "t", ties_are_copies=True).collect())
+    assert a == b == [(1, 2, "b", 6), (2, 3, None, None), (3, 7, "c", 2)]
