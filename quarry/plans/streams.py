@@ -28,8 +28,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1
 
 def upsert_orders(spark: SparkSession, stream: DataFrame, base: str, buckets: int = 64) -> DataFrame:
     """Upsert an order stream into the current-orders table under ``base`` and return the table."""
+    # Rows of one order with the same arrival time are copies, so versions are picked per column.
     start_upsert(stream, f"{base}/current", "order_id", "ingested_at", buckets,
-                 checkpoint=f"{base}/current/_checkpoint").awaitTermination()
+                 checkpoint=f"{base}/current/_checkpoint", ties_are_copies=True).awaitTermination()
     return read_current(spark, f"{base}/current")
 
 

@@ -42,7 +42,7 @@ def bucket_files(spark: SparkSession, target: str, wanted: list[int] | None = No
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, version: str,
-                 buckets: int, epoch: int) -> None:
+                 buckets: int, epoch: int, ties_are_copies: bool = False) -> None:
     arriving = batch.withColumn("_bucket", bucket_of(key, buckets))
     touched = sorted(r[0] for r in arriving.select("_bucket").distinct().collect())
     rows = arriving
@@ -51,7 +51,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, v
         stored = (spark.read.option("basePath", f"{target}/table").parquet(*stored_paths)
                   .drop("epoch", "attempt"))
         rows = stored.select(*arriving.columns).unionByName(arriving)
-    merged = latest_version(rows, key, version)
+    merged = latest_version(rows, key, version, ties_are_copies)
     attempt = new_attempt()
     write_attempt(merged.hint("rebalance", "_bucket"), target, "table", "epoch", epoch, attempt,
                   partition_by=["_bucket"])
@@ -59,14 +59,18 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, v
 
 
 def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets: int = 64,
-                 checkpoint: str | None = None) -> StreamingQuery:
-    """Run the upsert over every available input, then stop (``availableNow``)."""
+                 checkpoint: str | None = None, ties_are_copies: bool = False) -> StreamingQuery:
+    """Run the upsert over every available input, then stop (``availableNow``).
+
+    ``ties_are_copies`` is passed to ``latest_version``: set it when rows equal in key and
+    version are always identical.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        upsert_batch(spark, batch, target, key, version, buckets, epoch)
+        upsert_batch(spark, batch, target, key, version, buckets, epoch, ties_are_copies)
 
     return (stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint or f"{target}/_checkpoint")
