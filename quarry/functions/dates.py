@@ -11,6 +11,7 @@ def _col(c: Column | str) -> Column:
 
 
 def day_of(c: Column | str) -> Column:
+    """Calendar day of a timestamp, as a date."""
     return F.to_date(_col(c))
 
 
@@ -31,6 +32,7 @@ def quarter_label(c: Column | str) -> Column:
 
 
 def quarter_labels(first_year: int, last_year: int) -> list[str]:
+    """Quarter labels from the first quarter of ``first_year`` to the last of ``last_year``."""
     return [f"q{q}_{y}" for y in range(first_year, last_year + 1) for q in range(1, 5)]
 
 

@@ -9,6 +9,7 @@ MONEY = "decimal(38,2)"
 
 
 def money(c: Column) -> Column:
+    """The column as an exact money decimal (38 digits, 2 after the point)."""
     return c.cast(MONEY)
 
 

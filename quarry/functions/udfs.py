@@ -26,15 +26,18 @@ def short_or_missing(text: pd.Series) -> pd.Series:
 
 
 def short_or_missing_native(text: Column) -> Column:
+    """Native twin of :func:`short_or_missing`."""
     return text.isNull() | (F.length(text) < 10)
 
 
 @F.pandas_udf(StringType())
 def reverse_text(text: pd.Series) -> pd.Series:
+    """Each text reversed character by character (Arrow-batched)."""
     return text.map(lambda s: None if s is None else s[::-1])
 
 
 def reverse_text_native(text: Column) -> Column:
+    """Native twin of :func:`reverse_text`."""
     return F.reverse(text)
 
 
@@ -54,6 +57,7 @@ def drop_trivial_tokens(tokens: pd.Series) -> pd.Series:
 
 
 def drop_trivial_tokens_native(tokens: Column) -> Column:
+    """Native twin of :func:`drop_trivial_tokens`."""
     return F.array_distinct(F.filter(tokens, lambda x: F.length(x) > 1))
 
 
@@ -71,6 +75,7 @@ first_stored_index.__doc__ = "First stored index of a vector (sparse indices kep
 
 
 def vector_type() -> VectorUDT:
+    """The ML vector column type, for schemas of vector columns."""
     return VectorUDT()
 
 

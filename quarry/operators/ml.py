@@ -37,6 +37,7 @@ def balance_classes(df: DataFrame, label: str, key: str, seed: int = 42) -> Data
 
 
 def area_under_roc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction") -> float:
+    """Area under the ROC curve of scored rows (label and raw prediction columns)."""
     return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC") \
         .evaluate(scored)
 

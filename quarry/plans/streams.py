@@ -48,6 +48,7 @@ def _render_notification(firsts: DataFrame) -> DataFrame:
 
 
 def notify_orders(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run the new-order outbox stream over ``stream`` into ``base``; returns the outbox."""
     start_outbox(stream, base, "order_id", "ingested_at", _render_notification,
                  checkpoint=f"{base}/_checkpoint").awaitTermination()
     return read_outbox(spark, base).drop("epoch")
@@ -60,6 +61,7 @@ def order_notifications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_history(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run the discount change-history stream over ``stream`` into ``base``; returns the history."""
     changes = stream.select("change_id", "batch_id", F.col("customer").alias("key"), "op",
                             F.col("discount").alias("value"), "changed_at", "changed_by")
     start_change_history(changes, base, checkpoint=f"{base}/_checkpoint").awaitTermination()

@@ -26,6 +26,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_tax_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of the landed tax files, typed, with its rejection reason (null when valid)."""
     return parse_landed_lines(lines, TAX_COLUMNS, TAX_NUMBERS)
 
 

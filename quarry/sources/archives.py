@@ -23,6 +23,7 @@ MEMBER_SCHEMA = "archive string, member string, record_no long, record map<strin
 
 
 def archive_records(content: bytes, archive: str, member_glob: str, encoding: str = "utf-8") -> list[tuple]:
+    """Records of the members of one zip archive that match ``member_glob``."""
     out = []
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
@@ -40,6 +41,7 @@ def archive_records(content: bytes, archive: str, member_glob: str, encoding: st
 
 def read_zip_members(spark: SparkSession, path: str, member_glob: str = "*.csv",
                      archive_glob: str = "*.zip") -> DataFrame:
+    """Records of every matching member of every zip archive under ``path``, tagged by archive and member."""
     ship_package(spark, quarry)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(path) \
         .select("path", "content")

@@ -44,6 +44,7 @@ def split_fields(line: str, sep: str) -> list[str]:
 
 @F.pandas_udf(ArrayType(StringType()))
 def quoted_split(lines: pd.Series, seps: pd.Series) -> pd.Series:
+    """Arrow-batched :func:`split_fields` over a column of lines and a column of separators."""
     return pd.Series([None if line is None else split_fields(line, sep) for line, sep in zip(lines, seps)])
 
 

@@ -34,6 +34,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet."""
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
@@ -83,11 +84,13 @@ def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = N
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
+    """Folder of the newest complete version, or None when there is none."""
     _, complete = _versions(spark, base)
     return f"{base}/v={complete[-1]}" if complete else None
 
 
 def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
     path = latest_version_path(spark, base)
     if path is None:
         raise FileNotFoundError(f"no complete version under {base}")
@@ -95,10 +98,12 @@ def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_attempt() -> str:
+    """A new attempt id."""
     return uuid.uuid4().hex[:12]
 
 
 def attempt_path(base: str, name: str, unit: str, value: int, attempt: str) -> str:
+    """Folder of output ``name`` of one attempt of a unit of work."""
     return f"{base}/{name}/{unit}={value}/attempt={attempt}"
 
 

@@ -11,4 +11,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the Parquet table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

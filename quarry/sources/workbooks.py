@@ -151,6 +151,7 @@ def sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[str, list[tuple[int, dic
 
 
 def workbook_records(content: bytes, path: str, skip_rows: int, columns: str | None = None) -> list[tuple]:
+    """Records of every sheet of one workbook, after skipping ``skip_rows`` leading rows."""
     out = []
     keep = column_spec(columns)
     with zipfile.ZipFile(io.BytesIO(content)) as book:

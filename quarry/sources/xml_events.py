@@ -14,6 +14,7 @@ EVENT_SCHEMA = ("EventType STRING, PostTime STRING, LoginName STRING, DatabaseNa
 
 
 def parse_event(xml: Column) -> Column:
+    """An ``EVENT_INSTANCE`` XML record parsed into a struct of its fields."""
     return F.from_xml(xml, EVENT_SCHEMA, {"rowTag": "EVENT_INSTANCE"})
 
 

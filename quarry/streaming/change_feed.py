@@ -16,6 +16,7 @@ from quarry.sources.storage import attempt_path, commit, committed, new_attempt,
 
 
 def change_batch(spark: SparkSession, changes: DataFrame, base: str, epoch: int) -> None:
+    """Apply one micro-batch of changes and commit its table, log and history."""
     earlier = committed(spark, base, "epoch", below=epoch)
     state = None
     if earlier:
@@ -33,6 +34,7 @@ def change_batch(spark: SparkSession, changes: DataFrame, base: str, epoch: int)
 
 
 def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> StreamingQuery:
+    """Start the change-history stream over every available input (``availableNow``)."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -45,4 +47,5 @@ def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> Strea
 
 
 def read_history(spark: SparkSession, base: str) -> DataFrame | None:
+    """The committed history of inserted and updated rows."""
     return read_committed(spark, base, "epoch", "history")

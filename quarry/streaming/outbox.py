@@ -20,6 +20,7 @@ from quarry.sources.storage import commit, new_attempt, read_committed, write_at
 
 def outbox_batch(spark: SparkSession, batch: DataFrame, base: str, key: str, arrival: str,
                  render: Callable[[DataFrame], DataFrame], epoch: int) -> None:
+    """Append one micro-batch's first-seen keys to the outbox and commit them."""
     firsts = first_version(batch, key, arrival)
     earlier = read_committed(spark, base, "epoch", "outbox", below=epoch)
     if earlier is not None:
@@ -31,6 +32,7 @@ def outbox_batch(spark: SparkSession, batch: DataFrame, base: str, key: str, arr
 
 def start_outbox(stream: DataFrame, base: str, key: str, arrival: str,
                  render: Callable[[DataFrame], DataFrame], checkpoint: str) -> StreamingQuery:
+    """Start the outbox stream over every available input (``availableNow``)."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -43,6 +45,7 @@ def start_outbox(stream: DataFrame, base: str, key: str, arrival: str,
 
 
 def read_outbox(spark: SparkSession, base: str) -> DataFrame | None:
+    """The committed outbox records."""
     return read_committed(spark, base, "epoch", "outbox")
 
 

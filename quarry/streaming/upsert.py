@@ -19,6 +19,7 @@ from quarry.sources.storage import attempt_path, commit, commits, new_attempt, p
 
 
 def bucket_of(key: str, buckets: int):
+    """Hash bucket (0 .. buckets - 1) of a key column."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -43,6 +44,7 @@ def bucket_files(spark: SparkSession, target: str, wanted: list[int] | None = No
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, version: str,
                  buckets: int, epoch: int, ties_are_copies: bool = False) -> None:
+    """Merge one micro-batch into the buckets it touches and commit the new bucket files."""
     arriving = batch.withColumn("_bucket", bucket_of(key, buckets))
     touched = sorted(r[0] for r in arriving.select("_bucket").distinct().collect())
     rows = arriving
@@ -78,6 +80,7 @@ def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of every key: the last committed file of each bucket."""
     paths = bucket_files(spark, target)
     return (spark.read.option("basePath", f"{target}/table").parquet(*paths)
             .drop("epoch", "attempt", "_bucket"))
