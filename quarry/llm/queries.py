@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, mixing, sharding, simhash, toxicity
+from quarry.llm import decontamination, mixing, page_text, personal_data, sharding, simhash, toxicity
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -46,3 +46,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = toxicity.fit(docs, read_table(spark, root, "labels").where(_fold(5) != 0))
     return toxicity.score_documents(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_pages(read_table(spark, root, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document: counts and digest of plain spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("plain", 256).alias("base_sha256"), "spans")
