@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, mixing, page_text, personal_data, sharding, simhash, toxicity
+from quarry.llm import decontamination, mixing, page_text, personal_data, sharding, simhash, suffix_tree, token_store, toxicity
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -57,3 +59,21 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document: counts and digest of plain spans, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def suffix_tree_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document by a suffix tree and by unigrams, learnt outside the held-out fold."""
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    scored = suffix_tree.score_texts(read_table(spark, root, "documents"), ~held_out, run_dir(spark, "suffix_tree", root))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in a newly written store of token ids.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default the environment's ``TOKENIZER_DIR``.
+    """
+    folder = run_dir(spark, "token_store", root)
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_store(read_table(spark, root, "documents"), folder, file, end_id=2)
+    return token_store.read_store(spark, folder, with_ids=False).withColumnRenamed("crc32", "ids_crc32")
