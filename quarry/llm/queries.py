@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, mixing, page_text, personal_data, sharding, simhash, suffix_tree, token_store, toxicity
+from quarry.llm import (decontamination, mixing, page_text, personal_data, posting_lists, sharding, simhash, suffix_tree, token_store,
+                        toxicity)
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -77,3 +78,8 @@ def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None =
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_store(read_table(spark, root, "documents"), folder, file, end_id=2)
     return token_store.read_store(spark, folder, with_ids=False).withColumnRenamed("crc32", "ids_crc32")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return posting_lists.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
