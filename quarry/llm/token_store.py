@@ -15,7 +15,10 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +32,18 @@ from quarry.llm.workers import map_batches
 BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_ROWS = 2000
+LEVEL = 3
+TEXTS_AT_ONCE = 64
 CACHE_SIZE = 400_000
 BLOCKS = "part int, dictionary string, width int, start long, tokens long, doc_ids array<long>, offsets array<long>, frames binary"
 
 
-def encoder(tokenizer_json: str, end_id: int) -> Callable[[str | None], np.ndarray]:
-    """A function from a text to its ids with the end id after them.
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str | None]], list[bytes]]:
+    """A function from texts to their ids, each with the end id after them, as little-endian 32-bit numbers.
 
-    The tokenizer splits at white space and drops it, so words are encoded once and remembered.
+    The tokenizer splits at white space and drops it, so words are encoded once and remembered for as
+    long as the worker process lives.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -45,16 +52,17 @@ def encoder(tokenizer_json: str, end_id: int) -> Callable[[str | None], np.ndarr
     known: dict[str, bytes] = {}
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(text: str | None) -> np.ndarray:
-        words = (text or "").replace("\t", " ").replace("\r", " ").replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHE_SIZE:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, ids in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(ids.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([*map(known.__getitem__, words), end]), "<u4")
+    def encode(texts: list[str | None]) -> list[bytes]:
+        split = [(text or "").replace("\t", " ").replace("\r", " ").replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*split).difference(known))
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        encoded = [b"".join([*map(known.__getitem__, words), end]) for words in split]
+        if len(known) > CACHE_SIZE:
+            # the words met first stay: frequent ones are among them
+            for word in new:
+                del known[word]
+        return encoded
 
     return encode
 
@@ -71,7 +79,7 @@ def _train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width:
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json, end_id)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([encode(t).astype(f"<u{width}").tobytes() for t in batch.column("text").to_pylist()], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([_narrow(ids, width) for ids in encode(batch.column("text").to_pylist())], pa.binary())], names=["ids"])
 
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
     rows = map_batches(docs.join(F.broadcast(chosen), "doc_id").select("text"), step, "ids binary").limit(2 * SAMPLE_ROWS).collect()
@@ -82,7 +90,16 @@ def _train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width:
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
-    return zstandard.ZstdCompressionDict(data) if data else None
+    if not data:
+        return None
+    dictionary = zstandard.ZstdCompressionDict(data)
+    dictionary.precompute_compress(level=LEVEL)
+    return dictionary
+
+
+def _narrow(ids: bytes, width: int) -> bytes:
+    """Little-endian 32-bit numbers written with ``width`` bytes each."""
+    return np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -97,7 +114,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, start = encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(data))
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(data))
         ids: list[int | None] = []
         offsets, frames, size, tokens = [0], [], 0, 0
 
@@ -108,11 +125,11 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
                                               names=["part", "dictionary", "width", "start", "tokens", "doc_ids", "offsets", "frames"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                found = encode(text)
-                frames.append(compressor.compress(found.astype(f"<u{width}").tobytes()))
+            texts = (encode(batch.column("text").slice(at, TEXTS_AT_ONCE).to_pylist()) for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), chain.from_iterable(texts)):
+                frames.append(compressor.compress(_narrow(found, width)))
                 ids.append(doc_id)
-                tokens += len(found)
+                tokens += len(found) // 4
                 size += len(frames[-1])
                 offsets.append(size)
                 if size >= BLOCK_BYTES:
