@@ -19,9 +19,10 @@ The unigram score beside it needs the exact count of every word. The most freque
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,7 +33,7 @@ from quarry.llm.workers import map_batches
 from quarry.session import ensure_checkpoint_dir
 
 DEPTH, TAIL, HEAD = 6, 3, 3
-MIN_SHARE = 2e-6
+MIN_SHARE = 3e-6
 MIN_DIVERGENCE = 8.0
 SMOOTHING = 2.0
 FREQUENT = 200_000
@@ -81,17 +82,39 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, int] = {}
+    """Counts of grams (a context and the symbol after it) from terms and their counts.
+
+    Only the longest context of each symbol is counted there; shorter ones follow from the counts of
+    the longer. Contexts of a junction that lie within its word are left to the words.
+    """
+    held: dict[str, dict[int, dict[str, int]]] = {"word": {}, "junction": {}}
+
+    def emit() -> Iterator[pa.RecordBatch]:
+        for kind, by_size in held.items():
+            for size in range(max(by_size, default=0), 0, -1):
+                grams = by_size.get(size, {})
+                shorter = by_size.setdefault(size - 1, {})
+                for gram, n in grams.items():
+                    gram = gram[1:]
+                    if kind == "word" or gram[0] != START:
+                        shorter[gram] = shorter.get(gram, 0) + n
+                yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], names=["gram", "n"])
+            by_size.clear()
+
+    rows = 0
     for batch in batches:
-        for word, n in zip(batch.column("term").to_pylist(), batch.column("n").to_pylist()):
-            spelled = START + word.encode().decode("latin-1") + STOP
-            for at in range(1, len(spelled)):
-                gram = spelled[max(0, at - DEPTH):at + 1]
-                held[gram] = held.get(gram, 0) + n
-            if len(held) >= HELD_ENTRIES:
-                yield _terms("word", held)
-                held = {}
-    yield _terms("word", held)
+        for kind, term, n in zip(*(batch.column(c).to_pylist() for c in ("kind", "term", "n"))):
+            spelled = START + term.encode().decode("latin-1") + STOP if kind == "word" else term
+            by_size = held[kind]
+            first = spelled.index(START) + 1
+            for at in range(first, len(spelled)) if kind == "word" or first > 1 else ():
+                gram = spelled[max(0, at - DEPTH):at + 1] if kind == "word" else spelled[:at + 1]
+                grams = by_size.setdefault(len(gram), {})
+                grams[gram] = grams.get(gram, 0) + n
+            rows += 1
+            if rows % HELD_ENTRIES == 0:
+                yield from emit()
+    yield from emit()
 
 
 @dataclass(frozen=True)
@@ -107,9 +130,9 @@ class SuffixTree:
         """Log10 probability of the last symbol of a gram after the others, remembered."""
         found = self.seen.get(gram)
         if found is None:
-            if len(self.seen) >= HELD_ENTRIES:
-                self.seen.clear()
-            found = self.seen[gram] = self.next_symbol(gram[:-1], gram[-1])
+            found = self.next_symbol(gram[:-1], gram[-1])
+            if len(self.seen) < HELD_ENTRIES:
+                self.seen[gram] = found
         return found
 
     def next_symbol(self, context: str, symbol: str) -> float:
@@ -160,23 +183,15 @@ def grow_tree(counts: dict[str, dict[str, int]]) -> SuffixTree:
 
 def fit_tree(terms: DataFrame, texts: int) -> SuffixTree:
     """Learn from the result of ``count_terms`` over all training texts, and the number of those texts."""
-    words = map_batches(terms.where("kind = 'word'").select("term", "n"), _count_contexts, "kind string, term string, n long")
-    words = words.groupBy("term").agg(F.sum("n").alias("n")).select("term", "n", F.length("term").alias("size"), F.lit(0).alias("least"))
-    # Contexts of a junction inside the word are counted with the words; those that reach further back start here.
-    start = F.instr("term", START)
-    across = (terms.where("kind = 'junction'").select("n", "term", start.alias("start"))
-              .select("n", "start", F.explode(F.transform(F.sequence(F.col("start") + 1, F.length("term")), lambda k: F.substring("term", F.lit(1), k))).alias("term"))
-              .where("start > 1")
-              .select("term", "n", F.length("term").alias("size"), (F.length("term") - F.col("start") + 1).alias("least")))
-    grams = words.union(across)
-    contexts = F.transform(F.sequence("least", F.col("size") - 1), lambda k: F.substring("term", F.col("size") - k, k))
-    following = (grams.select(F.explode(contexts).alias("context"), F.expr("right(term, 1)").alias("symbol"), "n")
-                 .groupBy("context", "symbol").agg(F.sum("n").alias("n")).checkpoint())
-    total = following.where("context = ''").agg(F.sum("n")).first()[0] or 0
-    frequent = following.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, math.ceil(total * MIN_SHARE))).select("context")
+    grams = (map_batches(terms.select("kind", "term", "n"), _count_contexts, "gram string, n long")
+             .groupBy("gram").agg(F.sum("n").alias("n")).select(F.expr("left(gram, length(gram) - 1)").alias("context"), F.expr("right(gram, 1)").alias("symbol"), "n")
+             .checkpoint())
+    total = grams.where("context = ''").agg(F.sum("n")).first()[0] or 0
+    frequent = grams.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, math.ceil(total * MIN_SHARE))).select("context")
+    found = grams.join(frequent, "context").toArrow()
     counts: dict[str, dict[str, int]] = {"": {}}
-    for row in following.join(frequent, "context").collect():
-        counts.setdefault(row.context, {})[row.symbol] = row.n
+    for context, symbol, n in zip(*(found[c].to_pylist() for c in ("context", "symbol", "n"))):
+        counts.setdefault(context, {})[symbol] = n
     if texts:
         counts.setdefault(START, {})[END] = texts
         counts[""][END] = texts
@@ -201,7 +216,8 @@ def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
     tokens, distinct = size.total + texts, size.distinct + (texts > 0)
     norm = math.log10(tokens + 0.1 * (distinct + 1))
     tree = fit_tree(terms, texts)
-    frequent = {r.word: r.n for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), _scorer(tree, frequent, texts, norm),
                 "row long, doc_id long, n_tokens long, n_known long, base double, score double, words array<string>, counts array<int>"
                 ).write.parquet(f"{folder}/scores")
@@ -215,19 +231,29 @@ def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score"))
 
 
-def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+# Scores that a worker process keeps from one task to the next, by model.
+_REMEMBERED: dict[str, tuple[dict[bytes, float], dict[bytes, float], dict[str, float]]] = {}
+
+
+def _scorer(grown: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Scores of each text, with the words whose counts are not in ``frequent`` left for later."""
+    name = uuid.uuid4().hex
+
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = {w.encode(): math.log10(n + 0.1) - norm for w, n in frequent.items()}
-        joined: dict[bytes, float] = {}
-        rests: dict[bytes, float] = {}
+        if name not in _REMEMBERED:
+            _REMEMBERED.clear()
+            _REMEMBERED[name] = ({}, {}, {})
+        joined, rests, symbols = _REMEMBERED[name]
+        tree = replace(grown, seen=symbols)
 
         def remembered(known: dict[bytes, float], term: bytes, score: Callable[[bytes], float]) -> float:
+            # the terms met first stay: frequent ones are among them
             found = known.get(term)
             if found is None:
-                if len(known) >= HELD_ENTRIES:
-                    known.clear()
-                found = known[term] = score(term)
+                found = score(term)
+                if len(known) < HELD_ENTRIES:
+                    known[term] = found
             return found
 
         end_base = math.log10(texts + 0.1) - norm
