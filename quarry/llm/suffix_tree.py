@@ -22,7 +22,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -67,8 +67,11 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held[kind].clear()
 
     for batch in batches:
-        for text in batch.column("text").to_pylist():
+        for text, training in zip(batch.column("text").to_pylist(), batch.column("training").to_pylist()):
             words = text_words(text)
+            if not training:
+                held["word"].update(dict.fromkeys(words, 0))
+                continue
             held["word"].update(words)
             held["junction"].update(junctions(words))
             if max(map(len, held.values())) >= HELD_ENTRIES:
@@ -77,8 +80,12 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``kind`` (word or junction), ``term`` and ``n`` over the column ``text``; a junction's bytes are given as characters."""
-    return map_batches(docs.select("text"), _count_terms, "kind string, term string, n long").groupBy("kind", "term").agg(F.sum("n").alias("n"))
+    """``kind`` (word or junction), ``term`` and ``n``, its count in the texts marked as ``training``.
+
+    Words of the other texts are listed too, with no count of their own. A junction's bytes are given
+    as characters.
+    """
+    return map_batches(docs.select("text", "training"), _count_terms, "kind string, term string, n long").groupBy("kind", "term").agg(F.sum("n").alias("n"))
 
 
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +190,7 @@ def grow_tree(counts: dict[str, dict[str, int]]) -> SuffixTree:
 
 def fit_tree(terms: DataFrame, texts: int) -> SuffixTree:
     """Learn from the result of ``count_terms`` over all training texts, and the number of those texts."""
-    grams = (map_batches(terms.select("kind", "term", "n"), _count_contexts, "gram string, n long")
+    grams = (map_batches(terms.where("n > 0").select("kind", "term", "n"), _count_contexts, "gram string, n long")
              .groupBy("gram").agg(F.sum("n").alias("n")).select(F.expr("left(gram, length(gram) - 1)").alias("context"), F.expr("right(gram, 1)").alias("symbol"), "n")
              .checkpoint())
     total = grams.where("context = ''").agg(F.sum("n")).first()[0] or 0
@@ -206,56 +213,57 @@ def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
     tree's log10 probability of the text). Word counts and partial sums are stored in ``folder``.
     """
     spark = docs.sparkSession
-    chosen = docs.where(training)
     ensure_checkpoint_dir(spark)
-    count_terms(chosen).write.partitionBy("kind").parquet(f"{folder}/terms")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    count_terms(docs).write.partitionBy("kind").parquet(f"{folder}/terms")
     terms = spark.read.schema("term string, n long, kind string").parquet(f"{folder}/terms")
     words = terms.where("kind = 'word'").select(F.col("term").alias("word"), "n")
-    texts = chosen.count()
-    size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
+    texts = docs.where("training").count()
+    size = words.agg(F.count_if(F.col("n") > 0).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     tokens, distinct = size.total + texts, size.distinct + (texts > 0)
     norm = math.log10(tokens + 0.1 * (distinct + 1))
     tree = fit_tree(terms, texts)
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = words.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), _scorer(tree, frequent, texts, norm),
+    map_batches(docs.select("doc_id", "text"), _scorer(tree, frequent, texts, norm),
                 "row long, doc_id long, n_tokens long, n_known long, base double, score double, words array<string>, counts array<int>"
                 ).write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
     rare = (scored.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.counts").alias("k"))
-            .join(words, "word", "left")
+            .join(map_batches(words, _word_scores(tree), "word string, n long, rest double"), "word")
             .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("known"),
-                                F.sum(F.col("k") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - norm)).alias("rare_base")))
+                                F.sum(F.col("k") * (F.log10(F.col("n") + 0.1) - norm)).alias("rare_base"),
+                                F.sum(F.col("k") * F.col("rest")).alias("rare_score")))
     return (scored.drop("words", "counts").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
+
 
+# Scores of frequent words and of junctions that a worker process keeps from one task to the next, by model.
+_REMEMBERED: dict[str, tuple[dict[bytes, tuple[float, float]], dict[bytes, float]]] = {}
 
-# Scores that a worker process keeps from one task to the next, by model.
-_REMEMBERED: dict[str, tuple[dict[bytes, float], dict[bytes, float], dict[str, float]]] = {}
 
+def _word_scores(tree: SuffixTree) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds to each word the score of what follows its first symbols."""
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = [tree.rest(word.encode()) for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rest, pa.float64())], names=["word", "n", "rest"])
 
-def _scorer(grown: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    return step
+
+
+def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Scores of each text, with the words whose counts are not in ``frequent`` left for later."""
     name = uuid.uuid4().hex
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = {w.encode(): math.log10(n + 0.1) - norm for w, n in frequent.items()}
         if name not in _REMEMBERED:
             _REMEMBERED.clear()
-            _REMEMBERED[name] = ({}, {}, {})
-        joined, rests, symbols = _REMEMBERED[name]
-        tree = replace(grown, seen=symbols)
-
-        def remembered(known: dict[bytes, float], term: bytes, score: Callable[[bytes], float]) -> float:
-            # the terms met first stay: frequent ones are among them
-            found = known.get(term)
-            if found is None:
-                found = score(term)
-                if len(known) < HELD_ENTRIES:
-                    known[term] = found
-            return found
-
+            known = {w.encode(): (math.log10(n + 0.1) - norm, tree.rest(w.encode())) for w, n in frequent.items()}
+            _REMEMBERED[name] = (known, {})
+        common, joined = _REMEMBERED[name]
         end_base = math.log10(texts + 0.1) - norm
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -267,16 +275,21 @@ def _scorer(grown: SuffixTree, frequent: dict[str, int], texts: int, norm: float
                     try:
                         high += joined[junction]
                     except KeyError:
-                        high += remembered(joined, junction, tree.junction)
+                        score = tree.junction(junction)
+                        high += score
+                        # the ones met first stay: frequent ones are among them
+                        if len(joined) < 2 * HELD_ENTRIES:
+                            joined[junction] = score
                 found = Counter(words)
                 for word, n in found.items():
-                    if len(word) >= HEAD:
-                        high += n * remembered(rests, word, tree.rest)
-                    if word in base:
-                        low += n * base[word]
-                        known += n
-                    else:
+                    try:
+                        base, rest = common[word]
+                    except KeyError:
                         rare.append(word)
+                        continue
+                    low += n * base
+                    high += n * rest
+                    known += n
                 for column, value in zip(columns, (row, found.total() + 1, known, low, high, [w.decode() for w in rare], [found[w] for w in rare])):
                     column.append(value)
                 row += 1
