@@ -2,8 +2,8 @@
 
 Texts are compared by windows of ``WINDOW`` consecutive normalised words (letters A-Z lowered,
 everything but digits, letters and non-ASCII characters dropped). The hashes of all benchmark
-windows are broadcast; every window of every document is looked up in them inside the scan, and a
-hit counts only if its words are equal. An item with fewer words than a window is one window of
+windows are broadcast and looked up inside the scan of the documents, first by half windows at every
+few words, then by the whole windows around those found; a hit counts only if its words are equal. An item with fewer words than a window is one window of
 its own length. All steps are DataFrame expressions.
 
 A benchmark with more windows than ``MAX_BROADCAST`` is broadcast in parts of that size, one scan
@@ -55,15 +55,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def _hits(texts: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
     """The windows of ``texts`` that are in ``grams``, whose windows have the given sizes."""
-    def of_size(n: int) -> Column:
-        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(n).alias("size"), F.xxhash64(F.slice("words", i, n)).alias("hash")))
-
-    windows = of_size(sizes[0]) if len(sizes) == 1 else F.concat(*map(of_size, sizes))
-    return (texts.select("text_key", "words", F.explode(windows).alias("w"))
-            .select("text_key", "words", "w.start", "w.size", "w.hash")
-            .join(F.broadcast(grams), "hash")
-            .where(F.slice("words", F.col("start"), F.col("size")) == F.col("gram"))
+    return reduce(DataFrame.union, (_hits_of_size(texts, grams.where(F.size("gram") == n), n) for n in sizes))
+
+
+def _hits_of_size(texts: DataFrame, grams: DataFrame, n: int) -> DataFrame:
+    """Hits among windows of ``n`` words.
+
+    Every window holds a run of ``step`` words that starts at a multiple of ``step``. Only those runs
+    are looked up first, and then the windows around the ones found.
+    """
+    step = (n + 1) // 2
+    runs = grams.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(n - step + 1)), lambda i: F.xxhash64(F.slice("gram", i, step)))).alias("run")).distinct()
+    starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - step + 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    near = (texts.select("text_key", "words", F.explode(F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, step)).alias("run")))).alias("r"))
+            .select("text_key", "words", F.col("r.at").alias("at"), F.col("r.run").alias("run"))
+            .join(F.broadcast(runs), "run"))
+    around = F.sequence(F.greatest(F.col("at") - (n - step), F.lit(1)), F.least(F.col("at"), F.size("words") - n + 1))
+    return (near.select("text_key", F.explode(F.transform(around, lambda i: F.struct(i.alias("start"), F.slice("words", i, n).alias("gram")))).alias("w"))
+            .select("text_key", F.col("w.start").alias("start"), F.lit(n).alias("size"), F.col("w.gram").alias("found"), F.xxhash64("w.gram").alias("hash"))
+            .join(F.broadcast(grams), "hash").where("found = gram")
             .select("text_key", "start", "size", "items"))
 
 
