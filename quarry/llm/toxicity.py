@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.simhash import RADIUS, close_pairs, fingerprint
 from quarry.llm.workers import map_batches
 
 WINDOW = 8
@@ -31,14 +32,18 @@ WORD = re.compile(rb"[a-z\x80-\xff]+")
 RUN = b"~" * 32
 SAMPLE_ROWS = 8000
 TOXIC_DICTIONARY, ORDINARY_DICTIONARY = 4096, 65536
-# Standard deviations above chance at which a window's document frequency makes it typical.
+# Bytes by which the toxic dictionary has to shorten a window over the ordinary one: a match of the whole window.
+SAVED = 3
+# A window is typical of toxic texts if it is in more of them than by chance, by so many standard
+# deviations, and if at least this share of the texts that have it are toxic.
 TYPICAL, COMMON = 4.0, 2.0
+TOXIC_SHARE = 0.4
 CACHE_SIZE = 500_000
 
 
 def windows(text: str | None) -> list[bytes]:
-    """The windows of a text, in order: a space and the start of each word, padded with spaces."""
-    return [(b" " + word)[:WINDOW].ljust(WINDOW) for word in WORD.findall((text or "").lower().encode("utf-8", "replace"))]
+    """The windows of a text, in order: a space and the start of each word, short words repeated to fill them."""
+    return [(b" " + word if len(word) >= WINDOW - 1 else (b" " + word) * 4)[:WINDOW] for word in WORD.findall((text or "").lower().encode("utf-8", "replace"))]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -68,7 +73,7 @@ class ToxicityModel:
     slope: float
 
     def window_test(self) -> Callable[[bytes], bool]:
-        """Whether the toxic dictionary writes a window shorter than the ordinary one does."""
+        """Whether the toxic dictionary writes a window clearly shorter than the ordinary one does."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         known: dict[bytes, bool] = {}
 
@@ -78,7 +83,7 @@ class ToxicityModel:
                 if len(known) >= CACHE_SIZE:
                     known.clear()
                 data = window + RUN
-                found = known[window] = len(toxic.compress(data)) < len(ordinary.compress(data))
+                found = known[window] = len(toxic.compress(data)) + SAVED <= len(ordinary.compress(data))
             return found
 
         return is_toxic
@@ -99,13 +104,14 @@ class ToxicityModel:
 
 def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, counts = [], []
+        found, counts, prints = [], [], []
         for text in batch.column("text").to_pylist():
+            prints.append(fingerprint(text))
             unique, n = np.unique(np.array(windows(text), dtype=f"S{WINDOW}"), return_counts=True)
             found.append(unique.tobytes())
             counts.append(n.astype("<i4").tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary()), pa.array(counts, pa.binary())],
-                                         names=["toxic", "windows", "counts"])
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary()), pa.array(counts, pa.binary()),
+                                          pa.array(np.array(prints, np.uint64).view(np.int64))], names=["toxic", "windows", "counts", "fingerprint"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -119,8 +125,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
               .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    rows = map_batches(sample, _profiles, "toxic int, windows binary, counts binary").collect()
-    rows.sort(key=lambda r: (r.toxic, bytes(r.windows), bytes(r.counts)))
+    rows = map_batches(sample, _profiles, "toxic int, windows binary, counts binary, fingerprint long").collect()
+    rows.sort(key=lambda r: (r.fingerprint, r.toxic, bytes(r.windows), bytes(r.counts)))
+    # Of near duplicates one stays; else the words of a text with many copies would pass for typical.
+    prints = np.array([r.fingerprint for r in rows], dtype=np.int64)
+    copies = set(close_pairs(np.unique(prints).view(np.uint64), RADIUS)[0].tolist())
+    first = np.diff(prints, prepend=prints[:1] - 1) != 0
+    rows = [r for r, is_first in zip(rows, first) if is_first and r.fingerprint not in copies]
     return _fit_profiles(np.array([r.toxic for r in rows], dtype=bool),
                          [np.frombuffer(bytes(r.windows), dtype=f"S{WINDOW}") for r in rows],
                          [np.frombuffer(bytes(r.counts), dtype="<i4") for r in rows])
@@ -136,19 +147,19 @@ def _fit_profiles(toxic: np.ndarray, found: list[np.ndarray], counts: list[np.nd
     in_all = np.bincount(where, minlength=len(unique))
     expected = in_all * toxic.mean()
     excess = (in_toxic - expected) / np.sqrt(expected + 1)
-    typical, common = excess >= TYPICAL, excess < COMMON
+    typical, common = (excess >= TYPICAL) & (in_toxic >= TOXIC_SHARE * in_all), excess < COMMON
     if not typical.any():
         return nothing
     rng = np.random.default_rng(0)
 
     def sample(chosen: np.ndarray, weights: np.ndarray) -> list[bytes]:
         drawn = np.repeat(np.flatnonzero(chosen), weights[chosen])
-        return [bytes(w).ljust(WINDOW) for w in unique[rng.permutation(drawn)[:1_000_000]]]
+        return [bytes(w) for w in unique[rng.permutation(drawn)[:1_000_000]]]
 
     model = ToxicityModel(_train(sample(typical, in_toxic), TOXIC_DICTIONARY),
                           _train(sample(common, in_all - in_toxic), ORDINARY_DICTIONARY), 0.0, 1.0)
     is_toxic = model.window_test()
-    flags = np.array([is_toxic(bytes(w).ljust(WINDOW)) for w in unique], dtype=float)
+    flags = np.array([is_toxic(bytes(w)) for w in unique], dtype=float)
     n = np.concatenate(counts)
     total = np.bincount(owner, n, minlength=len(found))
     share = np.bincount(owner, n * flags[where], minlength=len(found)) / np.maximum(total, 1)
