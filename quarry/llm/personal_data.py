@@ -116,7 +116,7 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the rewritten text shows and that touch none of the same kind in ``plain``."""
+    """Spans that only the rewritten text shows: not within one of the same kind in ``plain``, but perhaps around it."""
     changes = rewrites(text)
     if not changes:
         return []
@@ -142,7 +142,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for start, kind, end in find_plain("".join(pieces)):
         span = (source(start, False), kind, source(end, True))
-        if not any(k == kind and s < span[2] and span[0] < e for s, k, e in plain):
+        if not any(k == kind and s <= span[0] and span[2] <= e for s, k, e in plain):
             found.append(span)
     return found
 
