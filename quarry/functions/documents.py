@@ -77,18 +77,8 @@ def flatten_records(df: DataFrame, array: str, meta: Sequence[str], prefix: str
     return exploded.select(*meta, *[F.col(f"_e.{f}").alias(prefix + f) for f in fields])
 
 
-def element_equals(array: Column, document: dict) -> Column:
-    """Some element equals ``document`` exactly: its fields match and every other field is null."""
-    def same(e):
-        test = F.lit(True)
-        for k, v in document.items():
-            test = test & (e[k] == F.lit(v))
-        return test
-    return any_element(array, same)
-
-
-def element_equals_strict(array: Column, document: dict, all_fields: Sequence[str]) -> Column:
-    """Like :func:`element_equals`, also requiring the fields not in ``document`` to be null."""
+def element_equals(array: Column, document: dict, all_fields: Sequence[str]) -> Column:
+    """Some element equals ``document`` exactly: its fields match and the other ``all_fields`` are null."""
     def same(e):
         test = F.lit(True)
         for k in all_fields:

@@ -15,9 +15,9 @@ The whole ordered set of changes is applied in one pass with windows partitioned
 
 The current state is fed in as seed ``I`` rows ordered before every change, so the same
 function merges one batch into yesterday's table or replays a whole feed from nothing.
-Work is distributed by key. A key with an extreme number of changes is handled by a segmented
-scan: its ordered rows are cut across range partitions, scanned per segment, and each segment
-receives the presence and value carried out of the segments before it.
+The ordered rows are cut into range partitions, so that a key may reach over several of them. Each
+such segment is scanned by itself and receives the presence and value carried out of the segments
+before it.
 """
 
 from __future__ import annotations
@@ -31,10 +31,6 @@ CHANGE_COLUMNS = ["change_id", "batch_id", "key", "op", "value", "changed_at", "
 STATE_COLUMNS = ["key", "value", "updated_at", "updated_by"]
 
 
-# Above this many changes for one key the merge switches to the segmented scan.
-HOT_KEY_ROWS = 1_000_000
-
-
 def _change_rows(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     spark = changes.sparkSession
     distinct = changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"]).withColumn("_seed", F.lit(False))
@@ -56,30 +52,17 @@ def _presence_op() -> Column:
     return F.when(F.col("op").isin("I", "D"), F.col("op"))
 
 
-def _scan_by_key(rows: DataFrame) -> DataFrame:
-    """Presence and previous value with windows partitioned by key (one task per key)."""
-    order = Window.partitionBy("key").orderBy(*ORDER)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    through = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (rows
-            .withColumn("present_before", F.coalesce(F.last(_presence_op(), ignorenulls=True).over(before) == "I",
-                                                     F.lit(False)))
-            .withColumn("present_after", F.coalesce(F.last(_presence_op(), ignorenulls=True).over(through) == "I",
-                                                    F.lit(False)))
-            .withColumn("_prev_value", F.lag("value").over(order)))
-
+def _scan_in_segments(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """Presence and value before each change.
 
-def _scan_in_segments(rows: DataFrame, partitions: int) -> DataFrame:
-    """The same scan for keys too large for one task.
-
-    Rows are range-partitioned on (key, order), so a hot key is cut into consecutive
+    Rows are range-partitioned on (key, order), so a large key is cut into consecutive
     segments in several partitions. Each segment is scanned locally; a summary per
     (segment, key) - its last I/D and last value - is carried forward with a window over
     the key's segments (at most one row per partition) and joined back.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     cols = [F.col("key")] + [F.col(c) for c in ORDER]
-    pinned = (rows.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+    pinned = ((rows.repartitionByRange(partitions, *cols) if partitions else rows.repartitionByRange(*cols)).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     local = Window.partitionBy("_part", "key").orderBy(*ORDER)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,28 +92,14 @@ def _scan_in_segments(rows: DataFrame, partitions: int) -> DataFrame:
                         .otherwise(F.col("_prev_value"))))
 
 
-def merge_changes(state: DataFrame | None, changes: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS,
-                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def merge_changes(state: DataFrame | None, changes: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply ``changes`` (columns of CHANGE_COLUMNS) to ``state`` (STATE_COLUMNS, or None).
 
     Returns ``(new_state, log)``. ``log`` has one row per distinct change with ``applied``,
     ``present_before``, ``old_value`` (the key's value just before the change when present) and
     ``reason`` ('update_missing' / 'delete_missing' for ignored changes).
-
-    When some key holds more than ``hot_key_rows`` changes (one small aggregate finds the
-    largest), the scan runs in segments so that key is spread over many tasks; otherwise one
-    window per key. ``hot_key_rows=None`` always uses the per-key windows.
     """
-    rows = _change_rows(state, changes)
-    segmented = False
-    if hot_key_rows is not None:
-        largest = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-        segmented = largest is not None and largest > hot_key_rows
-    if segmented:
-        n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = _scan_in_segments(rows, n)
-    else:
-        rows = _scan_by_key(rows)
+    rows = _scan_in_segments(_change_rows(state, changes), partitions)
     op = F.col("op")
     rows = (rows
             .withColumn("old_value", F.when(F.col("present_before"), F.col("_prev_value")))

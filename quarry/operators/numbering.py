@@ -60,55 +60,37 @@ def continue_numbering(new_rows: DataFrame, order: Sequence[Column | str], previ
     return numbered.withColumn(name, F.col(name) + base + F.lit(1))
 
 
-# Up to this many rows, a set whose size has just been counted is numbered with one window.
-SMALL_ROWS = 1_000_000
+def running_counts(df: DataFrame, value: Column | str) -> DataFrame:
+    """``value``, ``n`` and ``through`` (rows up to and including it, in its order) for each distinct value.
 
+    ``value`` is a column name or an ordered column such as ``F.desc("x")``. Counts are summed
+    within range partitions, and the partitions' totals carried over them.
+    """
+    name = value if isinstance(value, str) else "value"
+    order = F.col(value) if isinstance(value, str) else value
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (df.groupBy(name).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    before = counts.groupBy("_part").agg(F.sum("n").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
+    inside = F.sum("n").over(Window.partitionBy("_part").orderBy(order))
+    return (counts.withColumn("_inside", inside).join(F.broadcast(before), "_part")
+            .select(name, "n", (F.col("_before") + F.col("_inside")).alias("through")))
 
-def number_counted(df: DataFrame, order: Sequence[Column | str], rows: int, name: str = "row_no",
-                   start: int = 1, partition: str | None = None) -> DataFrame:
-    """Number a set whose size ``rows`` was just counted: one window when it is at most
-    ``SMALL_ROWS`` rows (a checked bound), the distributed :func:`number_rows` beyond it.
 
-    With ``partition`` the numbering restarts in each group (each group is then at most
-    ``rows`` rows too).
-    """
-    cols = _as_columns(order)
-    if rows <= SMALL_ROWS:
-        w = Window.partitionBy(partition).orderBy(*cols) if partition else Window.orderBy(*cols)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
-    if partition:
-        numbered = number_rows(df, [F.col(partition), *cols], name=name, start=0)
-        firsts = numbered.groupBy(partition).agg(F.min(name).alias("_first"))
-        return (numbered.join(F.broadcast(firsts), partition)
-                .withColumn(name, F.col(name) - F.col("_first") + start).drop("_first"))
-    return number_rows(df, cols, name=name, start=start)
-
-
-def top_fraction(df: DataFrame, value: str, tiebreak: str, fraction: Fraction | float, name: str = "position",
-                 accuracy: int = 10000) -> DataFrame:
+def top_fraction(df: DataFrame, value: str, tiebreak: str, fraction: Fraction | float, name: str = "position") -> DataFrame:
     """The first ceil(n * fraction) rows by ``value`` descending, then ``tiebreak`` ascending,
-    numbered 1, 2, ... in that order (n = rows of ``df``).
+    numbered 1, 2, ... in that order (n = rows of ``df``; nulls come last).
 
-    The input is pinned once; one aggregate then gives n and an approximate quantile a little
-    below the cut. Rows at or above that threshold form a candidate set, which is checked to
-    hold at least the wanted number of rows: every row of the exact cut has a value at least
-    the cut's last value, hence at least the threshold, so only the candidates need sorting.
-    If the check fails the whole input is sorted instead. Either way the result is exact.
+    The lowest value of the cut follows from the counts of the distinct values; only the rows from
+    there up are sorted and numbered.
     """
     ensure_checkpoint_dir(df.sparkSession)
     pinned = df.checkpoint(eager=True)
     share = Fraction(str(fraction)) if isinstance(fraction, float) else Fraction(fraction)
-    # Step below the cut by a relative margin plus three rank-error bounds of the sketch.
-    q = max(0.0, 1.0 - float(share) * 1.2 - 3.0 / accuracy)
-    stats = pinned.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx(F.col(value), q, accuracy).alias("t")).first()
-    need = math.ceil(stats["n"] * share)
-    ordered = [F.col(value).desc(), F.col(tiebreak).asc()]
-    source, size = pinned, stats["n"]
-    if stats["t"] is not None:
-        candidates = pinned.where(F.col(value) >= F.lit(stats["t"]))
-        found = candidates.count()
-        if found >= need:
-            source, size = candidates, found
-    numbered = number_counted(source, ordered, size, name=name)
-    return numbered.where(F.col(name) <= need)
+    need = math.ceil(pinned.count() * share)
+    counts = running_counts(pinned.select(F.col(value).alias("value")), F.desc("value"))
+    lowest = counts.where(F.col("through") >= need).orderBy("through").select("value").first()
+    kept = pinned if lowest is None or lowest.value is None else pinned.where(F.col(value) >= F.lit(lowest.value))
+    return number_rows(kept, [F.col(value).desc(), F.col(tiebreak).asc()], name=name).where(F.col(name) <= need)

@@ -22,13 +22,13 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[Colu
 def anti_join_null_aware(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left.key NOT IN (SELECT key FROM right)`` with SQL's null rules.
 
-    One null key on the right empties the result, and a null left key never qualifies;
-    a plain ``left_anti`` join would keep rows in both cases.
+    One null key on the right empties the result. A null left key qualifies only against an empty
+    right side, where every row does.
     """
-    nulls = right.where(F.col(key).isNull()).agg(F.count(F.lit(1)) > 0).scalar()
-    kept = left.where(F.col(key).isNotNull()).join(right.select(key).where(F.col(key).isNotNull()), key,
-                                                  "left_anti")
-    return kept.where(~nulls)
+    found = right.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col(key).isNull()).alias("nulls"))
+    kept = left.join(right.select(key), key, "left_anti")
+    return kept.where((found.select("nulls").scalar() == 0)
+                      & (F.col(key).isNotNull() | (found.select("all").scalar() == 0)))
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column | str], first: int, last: int | None = None) -> DataFrame:

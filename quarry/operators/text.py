@@ -139,8 +139,9 @@ def day_type(day_name: Column) -> Column:
 
 def text_sort_keys(text: Column, numeric: bool = False, ignore_blanks: bool = False,
                    fold_case: bool = False) -> Column:
-    """A sort key reproducing ``sort -n``, ``-b`` and ``-f`` orders."""
+    """A sort key reproducing ``sort -n``, ``-b`` and ``-f`` orders; text without a number counts as 0."""
     key = F.ltrim(text) if ignore_blanks else text
     if numeric:
-        return F.regexp_extract(F.ltrim(key), r"^[-+]?[0-9]*\.?[0-9]+", 0).try_cast("double")
+        number = F.regexp_extract(F.ltrim(key), r"^[-+]?[0-9]*\.?[0-9]+", 0).try_cast("double")
+        return F.coalesce(number, F.lit(0.0))
     return F.lower(key) if fold_case else key

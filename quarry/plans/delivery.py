@@ -16,14 +16,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_of, month_start, quarter_label, quarter_labels, week_start
 from quarry.functions.numbers import MONEY, money, ratio_half_up
-from quarry.operators.numbering import number_counted, top_fraction
+from quarry.operators.numbering import running_counts, top_fraction
 from quarry.operators.timeseries import day_spine, missing_periods
 from quarry.operators.versions import latest_version
 from quarry.session import ensure_checkpoint_dir
@@ -290,71 +289,36 @@ FROM user_rev GROUP BY 1
 """
 
 
-def exact_quantiles(values: DataFrame, column: str, fractions: list[float], accuracy: int = 10000,
-                    pin: bool = True) -> list:
-    """Interpolated (``percentile_cont``) quantiles of ``column``, exactly, without sorting it all.
+def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> list:
+    """Interpolated (``percentile_cont``) quantiles of ``column``, exactly.
 
-    The values are pinned once. One aggregate gives the count and, per fraction, approximate
-    quantiles just below and above it; a second counts the rows under each bracket and inside
-    it. When a bracket provably holds the two ranks around its fraction, only the values inside
-    the brackets are sorted and numbered (a small share of the rows); otherwise all values are.
-    Returns one float (or None when there are no values) per fraction.
+    The value at a rank follows from the running counts of the distinct values. Returns one float
+    (or None when there are no values) per fraction.
     """
-    data = values.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    if pin:
-        ensure_checkpoint_dir(values.sparkSession)
-        data = data.checkpoint(eager=True)
-    pinned = data
-    eps = 3.0 / accuracy + 0.002
-    edges = [q for p in fractions for q in (max(0.0, p - eps), min(1.0, p + eps))]
-    stats = pinned.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", edges, accuracy).alias("e")).first()
-    n = stats["n"]
-    if n == 0:
+    data = values.select(F.col(column).cast("double").alias("value")).where("value is not null")
+    counts = running_counts(data, "value").checkpoint()
+    n = counts.agg(F.max("through")).first()[0]
+    if not n:
         return [None for _ in fractions]
-    ranks = [(math.floor(p * (n - 1)), math.ceil(p * (n - 1))) for p in fractions]
-    bounds = [(stats["e"][2 * i], stats["e"][2 * i + 1]) for i in range(len(fractions))]
-    x = F.col("_x")
-    counts = pinned.agg(*[F.count_if(x < lo).alias(f"b{i}") for i, (lo, _) in enumerate(bounds)],
-                        *[F.count_if((x >= lo) & (x <= hi)).alias(f"w{i}") for i, (lo, hi) in enumerate(bounds)]).first()
-    banded = all(counts[f"b{i}"] <= r_lo and counts[f"b{i}"] + counts[f"w{i}"] - 1 >= r_hi
-                 for i, (r_lo, r_hi) in enumerate(ranks))
-    if banded:
-        bands = [pinned.where((x >= lo) & (x <= hi)).withColumn("_band", F.lit(i))
-                 for i, (lo, hi) in enumerate(bounds)]
-        rows = reduce(DataFrame.unionByName, bands)
-        offsets = {i: counts[f"b{i}"] for i in range(len(fractions))}
-        largest = max(counts[f"w{i}"] for i in range(len(fractions)))
-    else:
-        rows = pinned.withColumn("_band", F.lit(-1))
-        offsets = {i: 0 for i in range(len(fractions))}
-        largest = n
-    # Numbering restarts in each band; a band's size was just counted.
-    local = number_counted(rows, [x], largest, name="_local", start=0, partition="_band")
-    wanted = []
-    for i, (r_lo, r_hi) in enumerate(ranks):
-        band = i if banded else -1
-        wanted += [(band, r_lo - offsets[i]), (band, r_hi - offsets[i])]
-    hit = reduce(lambda a, b: a | b, [(F.col("_band") == b) & (F.col("_local") == r) for b, r in wanted])
-    picks = local.where(hit)
-    found = {(r["_band"], r["_local"]): r["_x"] for r in picks.select("_band", "_local", "_x").collect()}
-    out = []
-    for i, (p, (r_lo, r_hi)) in enumerate(zip(fractions, ranks)):
-        band = i if banded else -1
-        lo_v, hi_v = found[(band, r_lo - offsets[i])], found[(band, r_hi - offsets[i])]
-        pos = p * (n - 1)
-        out.append(lo_v + (pos - math.floor(pos)) * (hi_v - lo_v))
-    return out
+    ranks = sorted({r for p in fractions for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    at = dict(zip(ranks, counts.agg(*[F.min(F.when(F.col("through") > r, F.col("value"))) for r in ranks]).first()))
+
+    def quantile(p: float) -> float:
+        low, high = at[math.floor(p * (n - 1))], at[math.ceil(p * (n - 1))]
+        return low + (p * (n - 1) - math.floor(p * (n - 1))) * (high - low)
+
+    return [quantile(p) for p in fractions]
 
 
 def user_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """25th, 50th and 75th interpolated percentiles and the mean of revenue per user.
 
     Per-user revenues are computed once and pinned; the exact quartiles come from
-    :func:`exact_quantiles` (a few values fetched, no full sort), the mean from one aggregate.
+    :func:`exact_quantiles`, the mean from one aggregate.
     """
     ensure_checkpoint_dir(spark)
     per_user = user_revenue(spark, root).select("revenue").checkpoint(eager=True)
-    p25, p50, p75 = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75], pin=False)
+    p25, p50, p75 = exact_quantiles(per_user, "revenue", [0.25, 0.5, 0.75])
     mean = per_user.agg(F.sum("revenue").cast("double") / F.count(F.lit(1))).scalar()
     return spark.range(1).select(F.lit(p25).cast("double").alias("revenue_p25"),
                                  F.lit(p50).cast("double").alias("revenue_p50"),

@@ -7,7 +7,7 @@ become null) and adds flight hours and plane age from the plane register.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -205,7 +205,7 @@ def late_arrival_model(spark: SparkSession, root: str, seed: int = 42) -> DataFr
                         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = cv.fit(train)
     best = fitted.bestModel
-    best.write().save(f"{run_dir(spark, 'late_arrival_model', root)}/model")
+    PipelineModel([*features.stages, best]).write().save(f"{run_dir(spark, 'late_arrival_model', root)}/model")
     auc = area_under_roc(best.transform(test))
     counts = keyed.agg(F.count(F.lit(1)).alias("_all"))
     train_rows = train.count()

@@ -165,7 +165,8 @@ def end_word_balanced_examples(spark: SparkSession, root: str, end_word: str = "
 def end_word_classifier(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Term counts of the words before the last; logistic regression; held-out AUC and accuracy."""
     examples = end_word_balanced_examples(spark, root).withColumn("label", F.col("label").cast("double"))
-    vectors = CountVectorizer(inputCol="words", outputCol="features").fit(examples).transform(examples)
+    terms = examples.select(F.explode("words")).distinct().count()
+    vectors = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(terms, 1)).fit(examples).transform(examples)
     train, test = hash_split(vectors, "msg_id", 0.8, seed)
     model = LogisticRegression(maxIter=50, regParam=0.6, elasticNetParam=0.3).fit(train)
     scored = model.transform(test)

@@ -402,11 +402,12 @@ SELECT user_id, 2024 FROM (SELECT user_id FROM b EXCEPT SELECT user_id FROM a)
 """
 
 
-def meal_orders_clustered_layout(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
-    """Store current orders range-clustered by user into ``files`` files; report each file's
+def meal_orders_clustered_layout(spark: SparkSession, root: str, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Store current orders clustered by user, about ``rows_per_file`` rows to a file; report each file's
     rows and user range (ranges do not overlap, so a lookup by user reads one file)."""
     target = f"{run_dir(spark, 'meal_orders_clustered_layout', root)}/orders"
-    write_clustered(current_orders(spark, root), target, ["user_id", "order_id"], files)
+    orders = current_orders(spark, root)
+    write_clustered(orders, target, ["user_id"], -(-orders.count() // rows_per_file) or 1)
     stored = spark.read.parquet(target).withColumn("file", F.regexp_extract(F.col("_metadata.file_name"),
                                                                             r"^(part-[0-9]+)", 1))
     return stored.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.min("user_id").alias("min_user"),

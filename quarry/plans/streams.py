@@ -20,10 +20,10 @@ from quarry.streaming.upsert import read_current, start_upsert
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over the Parquet files named ``<name>.parquet`` or ``<name>-*.parquet`` in ``folder``."""
+    """A file stream over ``<name>.parquet`` and ``<name>-*.parquet`` in ``folder``, files or folders of part files."""
     schema = spark.read.parquet(table_path(folder, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"))
 
 
 def upsert_orders(spark: SparkSession, stream: DataFrame, base: str, buckets: int = 64) -> DataFrame:

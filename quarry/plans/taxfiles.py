@@ -68,13 +68,10 @@ def tax_files_by_pattern(spark: SparkSession, root: str, pattern: str = "tax/202
 
 
 def tax_returns_by_zip(spark: SparkSession, root: str) -> DataFrame:
-    """Returns per zip code, one column per income bracket and a total."""
-    rows = valid_tax_rows(spark, root).where(F.col("agi_stub").isNotNull())
-    wide = rows.groupBy("zipcode").pivot("agi_stub", INCOME_BRACKETS).agg(F.sum("n1"))
-    totals = rows.groupBy("zipcode").agg(F.sum("n1").alias("total"))
-    return wide.join(totals, "zipcode", "full").select(
-        "zipcode", *[F.col(str(b)).cast("bigint").alias(f"stub_{b}") for b in INCOME_BRACKETS],
-        F.col("total").cast("bigint"))
+    """Returns per zip code, one column per income bracket and a total; rows without a zip code are left out."""
+    rows = valid_tax_rows(spark, root).where("agi_stub is not null and zipcode is not null")
+    brackets = [F.sum(F.when(F.col("agi_stub") == b, F.col("n1"))).cast("bigint").alias(f"stub_{b}") for b in INCOME_BRACKETS]
+    return rows.groupBy("zipcode").agg(*brackets, F.sum("n1").cast("bigint").alias("total"))
 
 
 def landed_file_size_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -19,14 +19,13 @@ import zipfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, partitions: int = 8, app: str = "quarry",
+def build_session(master: str | None = None, partitions: int | None = None, app: str = "quarry",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution, UTC, no UI."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +33,8 @@ def build_session(master: str | None = None, partitions: int = 8, app: str = "qu
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if partitions:
+        conf["spark.sql.shuffle.partitions"] = str(partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -45,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder: {root} may be local to each machine")
     return root.rstrip("/")
 
 

@@ -1 +1 @@
-"""Readers and writers: Parquet tables, landed delimited files, workbooks, archives, databases."""
+"""Readers and writers: Parquet tables, landed delimited files, databases."""

@@ -6,46 +6,34 @@ and the quotes are then removed. Columns are found by header name, so files may
 (they are ignored) or order them differently. Null markers become nulls, and each data line
 is either a typed row or a rejected line with a reason.
 
-Only the quote-aware split runs in Python (an Arrow-batched pandas UDF of a few lines); header
-matching, validation, typing and the split into valid and rejected rows are Column
-expressions. Headers are joined to their lines by file name: one row per file.
+Splitting, header matching, validation, typing and the split into valid and rejected rows are all
+Column expressions. Headers are joined to their lines by file name: one row per file. Lines of a file
+without a header are rejected like those with a wrong number of fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-import quarry
-from quarry.session import ship_package
 
 # Text that means "no value" in the landed files.
 NULL_MARKERS = ["NA", "-", "n/a", ""]
 
 
-def split_fields(line: str, sep: str) -> list[str]:
-    """Split on ``sep`` outside double quotes, dropping the quote characters."""
-    fields, current, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-        elif ch == sep and not quoted:
-            fields.append("".join(current))
-            current = []
-        else:
-            current.append(ch)
-    fields.append("".join(current))
-    return fields
+# Stands for a separator outside quotes; it never occurs in text files.
+SPLIT = "\x00"
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def quoted_split(lines: pd.Series, seps: pd.Series) -> pd.Series:
-    """Arrow-batched :func:`split_fields` over a column of lines and a column of separators."""
-    return pd.Series([None if line is None else split_fields(line, sep) for line, sep in zip(lines, seps)])
+def quoted_split(line: Column, sep: Column) -> Column:
+    """Split on ``sep`` outside double quotes, dropping the quote characters.
+
+    Between two quote characters lies text that is outside and inside quotes in turn; an unclosed
+    quote reaches to the end of the line.
+    """
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(i % 2 == 0, F.replace(piece, sep, F.lit(SPLIT))).otherwise(piece))
+    return F.split(F.array_join(pieces, ""), SPLIT)
 
 
 def _null_if_marker(c: Column, markers: Sequence[str]) -> Column:
@@ -61,12 +49,11 @@ def parse_landed_lines(lines: DataFrame, columns: dict[str, str], whole_numbers:
     Returns every data line with the typed columns, ``reason`` (null when valid:
     'field_count' or 'bad_number') and the original ``line``.
     """
-    ship_package(lines.sparkSession, quarry)
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.col("line").alias("_header"))
                .withColumn("_sep", F.when(F.col("_header").contains("\t"), F.lit("\t")).otherwise(F.lit(",")))
                .withColumn("_names", quoted_split(F.col("_header"), F.col("_sep"))))
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_name")
+    data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     data = data.withColumn("_fields", quoted_split(F.col("line"), F.col("_sep")))
     out = {}
     checks = []
@@ -81,7 +68,7 @@ def parse_landed_lines(lines: DataFrame, columns: dict[str, str], whole_numbers:
             out[name] = typed
         else:
             out[name] = value.cast(typ)
-    count_ok = F.size("_fields") == F.size("_names")
+    count_ok = F.coalesce(F.size("_fields") == F.size("_names"), F.lit(False))
     numbers_ok = F.lit(True)
     for c in checks:
         numbers_ok = numbers_ok & c

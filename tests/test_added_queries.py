@@ -25,7 +25,8 @@ def test_matches_reference_sql(spark, dataset, job, sql):
 
 def test_clustered_layout_ranges_do_not_overlap(spark):
     root = data_root("sf0.01")
-    files = sorted((r.min_user, r.max_user, r.rows) for r in order_feed.meal_orders_clustered_layout(spark, root).collect())
+    files = sorted((r.min_user, r.max_user, r.rows) for r in order_feed.meal_orders_clustered_layout(spark, root, rows_per_file=5000).collect())
+    assert len(files) > 3
     assert sum(f[2] for f in files) == order_feed.current_orders(spark, root).count()
     for (lo1, hi1, _), (lo2, hi2, _) in zip(files, files[1:]):
-        assert hi1 <= lo2
+        assert hi1 < lo2

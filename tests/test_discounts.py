@@ -90,11 +90,11 @@ def test_hand_made_feed(spark):
     assert log.count() == 8
 
 
-def test_segmented_scan_equals_per_key_windows(spark):
+def test_scan_does_not_depend_on_segments(spark):
     root = data_root("odd")
     changes = dsc.discount_changes(spark, root)
-    plain_state, plain_log = merge_changes(None, changes, hot_key_rows=None)
-    seg_state, seg_log = merge_changes(None, changes, hot_key_rows=0, partitions=7)
+    plain_state, plain_log = merge_changes(None, changes, partitions=1)
+    seg_state, seg_log = merge_changes(None, changes, partitions=7)
     assert sorted(tuple(r) for r in plain_state.collect()) == sorted(tuple(r) for r in seg_state.collect())
     assert sorted(tuple(r) for r in plain_log.collect()) == sorted(tuple(r) for r in seg_log.collect())
 
@@ -110,8 +110,8 @@ def test_segmented_scan_on_one_hot_key(spark):
                                      "changed_at string, changed_by string") \
         .selectExpr("change_id", "batch_id", "key", "op", "value", "CAST(changed_at AS TIMESTAMP_NTZ) AS changed_at",
                     "changed_by")
-    plain = merge_changes(None, df, hot_key_rows=None)
-    seg = merge_changes(None, df, hot_key_rows=100, partitions=9)
+    plain = merge_changes(None, df, partitions=1)
+    seg = merge_changes(None, df, partitions=9)
     for a, b in zip(plain, seg):
         assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     table, updates = replay([(r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in df.collect()])

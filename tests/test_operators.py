@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import functions as F
 
+from quarry.operators.text import text_sort_keys
 from quarry.functions import documents as doc
 from quarry.functions import udfs
 from quarry.functions.numbers import ratio_half_up, trunc_toward_zero
@@ -89,6 +90,9 @@ def test_relational(spark):
     b = spark.createDataFrame([(2,)], "k int")
     assert rel.anti_join_null_aware(a, b_null, "k").count() == 0
     assert [r.k for r in rel.anti_join_null_aware(a, b, "k").collect()] == [1]
+    assert {r.k for r in rel.anti_join_null_aware(a, b.limit(0), "k").collect()} == {1, 2, None}
+    numbers = spark.createDataFrame([("b",), ("3",), ("-2",)], "t string")
+    assert [r.t for r in numbers.orderBy(text_sort_keys(F.col("t"), numeric=True)).collect()] == ["-2", "b", "3"]
     sd = {(r.k, r.side) for r in rel.symmetric_difference(a, b).collect()}
     assert sd == {(1, "left"), (None, "left")}
     left = spark.createDataFrame([("x", 2), ("y", 1)], "l string, o int")
@@ -174,9 +178,9 @@ def test_documents(spark):
     assert flat.columns == ["id", "info_name", "info_loc_lat", "info_loc_lon"]
     recs = doc.flatten_records(df, "prizes", ["id"], prefix="prize_")
     assert recs.columns == ["id", "prize_year", "prize_category", "prize_share"] and recs.count() == 2
-    got = df.select(doc.element_equals(F.col("prizes"), {"year": "1950", "category": "peace"}).alias("a"),
-                    doc.element_equals_strict(F.col("prizes"), {"year": "1901", "category": "physics"},
-                                              ["year", "category", "share"]).alias("b")).first()
+    fields = ["year", "category", "share"]
+    got = df.select(doc.element_equals(F.col("prizes"), {"year": "1950", "category": "peace"}, fields).alias("a"),
+                    doc.element_equals(F.col("prizes"), {"year": "1901", "category": "physics"}, fields).alias("b")).first()
     assert got.a is True and got.b is False
     js = spark.createDataFrame([('{"born": null}',), ('{"x": 1}',), ('{"born": "1900"}',)], "j string")
     assert [r[0] for r in js.select(doc.field_present(F.col("j"), "$.born")).collect()] == [True, False, True]
@@ -290,28 +294,11 @@ def test_exact_quantiles_match_numpy(spark):
     clean = np.array([v for v in values if v is not None], dtype=float)
     fractions = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
     expect = [float(np.percentile(clean, 100 * p)) for p in fractions]
-    for accuracy in (10000, 10):
-        got = exact_quantiles(df, "v", fractions, accuracy=accuracy)
-        assert np.allclose(got, expect, rtol=0, atol=1e-9), (accuracy, got, expect)
+    got = exact_quantiles(df, "v", fractions)
+    assert np.allclose(got, expect, rtol=0, atol=1e-9), (got, expect)
     assert exact_quantiles(df.where("v IS NULL"), "v", [0.5]) == [None]
 
 
-def test_counted_numbering_paths_agree(spark, monkeypatch):
-    from quarry.operators import numbering
-
-    rows = [(i % 3, float((i * 7) % 11), i) for i in range(300)]
-    df = spark.createDataFrame(rows, "g int, v double, id long")
-    small = sorted(tuple(r) for r in numbering.number_counted(df, ["v", "id"], 300, partition="g").collect())
-    monkeypatch.setattr(numbering, "SMALL_ROWS", 10)
-    large = sorted(tuple(r) for r in numbering.number_counted(df, ["v", "id"], 300, partition="g").collect())
-    assert small == large
-    from quarry.plans.delivery import exact_quantiles
-    import numpy as np
-    vals = np.array([r[1] for r in rows])
-    got = exact_quantiles(df, "v", [0.1, 0.5, 0.9])
-    assert np.allclose(got, [np.percentile(vals, q) for q in (10, 50, 90)])
-
-
 def test_numbered_lines_across_file_splits(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "text")
     os.makedirs(folder)

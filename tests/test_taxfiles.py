@@ -4,16 +4,30 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions.text import glob_to_regex
 from quarry.plans import taxfiles as tx
-from quarry.sources.delimited import split_fields
+from quarry.sources.delimited import quoted_split
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 MARKERS = {"NA", "-", "n/a", ""}
 
 
+def split_fields(line, sep):
+    """Split on ``sep`` outside double quotes, dropping the quote characters."""
+    fields, quoted = [""], False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        elif ch == sep and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += ch
+    return fields
+
+
 def reference_parse(root):
     rows = duckdb.connect().execute(
         f"SELECT file_name, line_no, line FROM '{root}/tax_lines.parquet' ORDER BY file_name, line_no").fetchall()
@@ -61,7 +75,7 @@ def test_pattern_selection_and_pivot(spark):
     assert got == expect and got
     sums = {}
     for zipcode, stub, n1 in valid.values():
-        if stub is None:
+        if stub is None or zipcode is None:
             continue
         entry = sums.setdefault(zipcode, {})
         if n1 is not None:
@@ -83,10 +97,21 @@ def test_glob_to_regex():
     assert not rx.search("tax/2024/returns_p/1_00003.csv")
 
 
-def test_quoted_split():
-    assert split_fields('a,"b,c",d', ",") == ["a", "b,c", "d"]
-    assert split_fields('', ",") == [""]
-    assert split_fields('x\t"y"\t', "\t") == ["x", "y", ""]
+def test_quoted_split(spark):
+    cases = [('a,"b,c",d', ","), ("", ","), ('x\t"y"\t', "\t"), ('a,"b,c', ","), ('"",,""",', ","), ('a"b,"c,d"', ",")]
+    df = spark.createDataFrame(cases, "line string, sep string")
+    got = [r[0] for r in df.select(quoted_split(F.col("line"), F.col("sep"))).collect()]
+    assert got == [split_fields(*case) for case in cases]
+    assert got[0] == ["a", "b,c", "d"] and got[3] == ["a", "b,c"]
+
+
+def test_lines_without_header_or_zip_code(spark, scratch_dir):
+    # Made-up lines for the test.
+    lines = [("a", 1, "zipcode,agi_stub,N1"), ("a", 2, "12345,1,10"), ("a", 3, "NA,1,5"), ("a", 4, "12345,2,"), ("b", 2, "12345,1,10")]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{scratch_dir}/tax_lines.parquet")
+    assert [(r.file_name, r.line_no, r.reason) for r in tx.tax_bad_lines(spark, scratch_dir).collect()] == [("b", 2, "field_count")]
+    rows = [tuple(r) for r in tx.tax_returns_by_zip(spark, scratch_dir).collect()]
+    assert rows == [("12345", 10, None, None, None, None, None, 10)]
 
 
 def test_landed_file_size_totals(spark):
