@@ -98,7 +98,7 @@ def test_table_stream_reads_folders_of_part_files(spark, scratch_dir):
     df = spark.range(100).withColumnRenamed("id", "v")
     df.repartition(4).write.parquet(f"{scratch_dir}/facts.parquet")
     df.coalesce(1).write.parquet(f"{scratch_dir}/facts_other.parquet")
-    stream = streams.table_stream(spark, scratch_dir, "facts")
+    stream = st.table_stream(spark, scratch_dir, "facts")
     stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/cp").option("path", f"{scratch_dir}/out") \
         .trigger(availableNow=True).start().awaitTermination()
     assert sorted(r.v for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == list(range(100))
