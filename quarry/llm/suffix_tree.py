@@ -36,7 +36,7 @@ DEPTH, TAIL, HEAD = 6, 3, 3
 MIN_SHARE = 3e-6
 MIN_DIVERGENCE = 8.0
 SMOOTHING = 2.0
-FREQUENT = 200_000
+FREQUENT = 150_000
 # White space never occurs in a word, so it can stand for the symbols between words.
 START, STOP, END = "\n", " ", "\t"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -240,18 +240,25 @@ def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
                     (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
 
 
-# Scores of frequent words and of junctions that a worker process keeps from one task to the next, by model.
-_REMEMBERED: dict[str, tuple[dict[bytes, tuple[float, float]], dict[bytes, float]]] = {}
+@dataclass
+class _Remembered:
+    """What a worker process keeps from one task to the next: the model, frequent words and junctions."""
 
+    name: str = ""
+    tree: SuffixTree | None = None
+    common: dict[bytes, tuple[float, float]] = field(default_factory=dict)
+    joined: dict[bytes, float] = field(default_factory=dict)
 
-def _word_scores(tree: SuffixTree) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds to each word the score of what follows its first symbols."""
-    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = [tree.rest(word.encode()) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rest, pa.float64())], names=["word", "n", "rest"])
 
-    return step
+_KEPT = _Remembered()
+
+
+def _remembered(name: str, tree: SuffixTree, frequent: dict[str, int], norm: float) -> _Remembered:
+    """The worker's memory of a model, filled by its first task."""
+    if _KEPT.name != name:
+        common = {w.encode(): (math.log10(n + 0.1) - norm, tree.rest(w.encode())) for w, n in frequent.items()}
+        _KEPT.name, _KEPT.tree, _KEPT.common, _KEPT.joined = name, tree, common, {}
+    return _KEPT
 
 
 def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -259,11 +266,8 @@ def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float)
     name = uuid.uuid4().hex
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _REMEMBERED:
-            _REMEMBERED.clear()
-            known = {w.encode(): (math.log10(n + 0.1) - norm, tree.rest(w.encode())) for w, n in frequent.items()}
-            _REMEMBERED[name] = (known, {})
-        common, joined = _REMEMBERED[name]
+        kept = _remembered(name, tree, frequent, norm)
+        model, common, joined = kept.tree, kept.common, kept.joined
         end_base = math.log10(texts + 0.1) - norm
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -275,10 +279,10 @@ def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float)
                     try:
                         high += joined[junction]
                     except KeyError:
-                        score = tree.junction(junction)
+                        score = model.junction(junction)
                         high += score
                         # the ones met first stay: frequent ones are among them
-                        if len(joined) < 2 * HELD_ENTRIES:
+                        if len(joined) < HELD_ENTRIES:
                             joined[junction] = score
                 found = Counter(words)
                 for word, n in found.items():
