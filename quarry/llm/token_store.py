@@ -34,7 +34,7 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_ROWS = 2000
 LEVEL = 3
 TEXTS_AT_ONCE = 64
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 1_600_000
 BLOCKS = "part int, dictionary string, width int, start long, tokens long, doc_ids array<long>, offsets array<long>, frames binary"
 
 
