@@ -229,11 +229,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
     found = (_in_blocks(probing, "queries", listed, "entries", "query").groupBy("list", "queries", "entries")
              .cogroup(_in_blocks(listed, "entries", probing, "queries", F.element_at("ids", 1)).groupBy("list", "queries", "entries"))
              .applyInArrow(_search_block(neighbours), "query long, found array<struct<far:double,vec_id:long>>"))
-    # A vector is found in each of its lists that the query searches.
-    pairs = found.select("query", F.explode("found").alias("f")).select("query", "f.far", "f.vec_id").distinct()
-    place = F.row_number().over(Window.partitionBy("query").orderBy("far", "vec_id"))
-    best = (pairs.withColumn("place", place).where(F.col("place") <= neighbours + 1)
-            .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("far", "vec_id"))).alias("found")))
+    # A vector is found in each of its lists that the query searches; in order, its finds are neighbours.
+    best = found.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("every"))
+    best = best.select("query", F.slice(F.filter("every", lambda f, i: (i == 0) | (f != F.get("every", i - 1))), 1, neighbours + 1).alias("found"))
     others = F.slice(F.filter("found", lambda f: f.vec_id != F.col("query_id")), 1, neighbours)
     return (asked.withColumnRenamed("vec_id", "query_id").join(best, "query")
             .select("query_id", F.posexplode(others).alias("place", "f"))
