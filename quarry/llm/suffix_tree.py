@@ -3,40 +3,37 @@
 The model reads a text byte by byte: words, each with a start and a stop, and a final end of text. It
 predicts every byte from the longest known context, up to ``DEPTH`` bytes of the word so far; for the
 first ``HEAD`` bytes of a word the context reaches back into the last ``TAIL`` bytes of the word
-before, which mostly gives the language away. A context is known if it makes up at least
-``MIN_SHARE`` of the training bytes and the bytes that follow it diverge from those after the next
-shorter known context. Next-symbol distributions are smoothed with that shorter context, down to a
+before, which mostly gives the language away. A context is known if it was seen ``MIN_COUNT`` times
+and the bytes that follow it diverge from those after the next shorter known context, so the tree
+grows with the corpus. Next-symbol distributions are smoothed with that shorter context, down to a
 uniform one, so every text has a probability.
 
 Counting runs over all training texts: first words and the junctions between them, then contexts from
-the distinct ones. ``MIN_SHARE`` bounds the tree by its inverse at each depth, however large the
-corpus.
-
-The unigram score beside it needs the exact count of every word. The most frequent words
-(``FREQUENT``) are looked up in a broadcast table, the others are joined by shuffle.
+the distinct ones. The tree is a stored table and never whole in one process. The most frequent
+symbols, words and junctions are looked up in memory (``HELD_GRAMS``, ``FREQUENT``,
+``FREQUENT_JUNCTIONS``), the others are joined by shuffle; where a score is looked up does not change it.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.workers import map_batches
 from quarry.session import ensure_checkpoint_dir
 
 DEPTH, TAIL, HEAD = 6, 3, 3
-MIN_SHARE = 3e-6
+MIN_COUNT = 2
 MIN_DIVERGENCE = 8.0
 SMOOTHING = 2.0
-FREQUENT = 150_000
+FREQUENT, FREQUENT_JUNCTIONS, HELD_GRAMS = 150_000, 300_000, 300_000
 # White space never occurs in a word, so it can stand for the symbols between words.
 START, STOP, END = "\n", " ", "\t"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -71,9 +68,10 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text_words(text)
             if not training:
                 held["word"].update(dict.fromkeys(words, 0))
-                continue
-            held["word"].update(words)
-            held["junction"].update(junctions(words))
+                held["junction"].update(dict.fromkeys(junctions(words), 0))
+            else:
+                held["word"].update(words)
+                held["junction"].update(junctions(words))
             if max(map(len, held.values())) >= HELD_ENTRIES:
                 yield from emit()
     yield from emit()
@@ -82,7 +80,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_terms(docs: DataFrame) -> DataFrame:
     """``kind`` (word or junction), ``term`` and ``n``, its count in the texts marked as ``training``.
 
-    Words of the other texts are listed too, with no count of their own. A junction's bytes are given
+    Terms of the other texts are listed too, with no count of their own. A junction's bytes are given
     as characters.
     """
     return map_batches(docs.select("text", "training"), _count_terms, "kind string, term string, n long").groupBy("kind", "term").agg(F.sum("n").alias("n"))
@@ -124,85 +122,74 @@ def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from emit()
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Known contexts with the log10 probability of each next symbol seen, the log10 weight given to
-    the next shorter known context otherwise, and that context; ``floor`` is the uniform log10."""
-
-    contexts: dict[str, tuple[dict[str, float], float, str | None]]
-    floor: float
-    seen: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
-
-    def symbol(self, gram: str) -> float:
-        """Log10 probability of the last symbol of a gram after the others, remembered."""
-        found = self.seen.get(gram)
-        if found is None:
-            found = self.next_symbol(gram[:-1], gram[-1])
-            if len(self.seen) < HELD_ENTRIES:
-                self.seen[gram] = found
-        return found
-
-    def next_symbol(self, context: str, symbol: str) -> float:
-        """Log10 probability of a symbol after a context."""
-        while context and context not in self.contexts:
-            context = context[1:]
-        total, state = 0.0, context if context in self.contexts else None
-        while state is not None:
-            known, backoff, shorter = self.contexts[state]
-            if symbol in known:
-                return total + known[symbol]
-            total += backoff
-            state = shorter
-        return total + self.floor
-
-    def junction(self, junction: bytes) -> float:
-        """Log10 probability of a junction's symbols after the start."""
-        spelled = junction.decode("latin-1")
-        return sum(self.symbol(spelled[:at + 1]) for at in range(spelled.index(START) + 1, len(spelled)))
-
-    def rest(self, word: bytes) -> float:
-        """Log10 probability of what follows the first symbols of a word, its stop included."""
-        spelled = START + word.decode("latin-1") + STOP
-        return sum([self.symbol(spelled[max(0, at - DEPTH):at + 1]) for at in range(HEAD + 1, len(spelled))])
-
-
-def grow_tree(counts: dict[str, dict[str, int]]) -> SuffixTree:
-    """A tree from the counts of next symbols by context; the empty context has to be among them."""
-    symbols = len(counts.get("", {})) + 1
-    floor = -math.log10(symbols)
-    kept: dict[str, tuple[dict[str, float], float, str | None]] = {}
-    tree = SuffixTree(kept, floor)
-    for context in sorted(counts, key=len):
-        following = counts[context]
-        total = sum(following.values())
-        shorter = context[1:] if context else None
-        while shorter and shorter not in kept:
-            shorter = shorter[1:]
-        before = {s: tree.next_symbol(shorter, s) if shorter is not None else floor for s in following}
-        divergence = sum(n * (math.log10(n / total) - before[s]) for s, n in following.items())
-        if context and divergence < MIN_DIVERGENCE:
-            continue
-        weight = SMOOTHING * len(following)
-        kept[context] = ({s: math.log10((n + weight * 10 ** before[s]) / (total + weight)) for s, n in following.items()},
-                         math.log10(weight / (total + weight)), shorter)
-    return tree
-
-
-def fit_tree(terms: DataFrame, texts: int) -> SuffixTree:
-    """Learn from the result of ``count_terms`` over all training texts, and the number of those texts."""
-    grams = (map_batches(terms.where("n > 0").select("kind", "term", "n"), _count_contexts, "gram string, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).select(F.expr("left(gram, length(gram) - 1)").alias("context"), F.expr("right(gram, 1)").alias("symbol"), "n")
-             .checkpoint())
-    total = grams.where("context = ''").agg(F.sum("n")).first()[0] or 0
-    frequent = grams.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, math.ceil(total * MIN_SHARE))).select("context")
-    found = grams.join(frequent, "context").toArrow()
-    counts: dict[str, dict[str, int]] = {"": {}}
-    for context, symbol, n in zip(*(found[c].to_pylist() for c in ("context", "symbol", "n"))):
-        counts.setdefault(context, {})[symbol] = n
-    if texts:
-        counts.setdefault(START, {})[END] = texts
-        counts[""][END] = texts
-    return grow_tree(counts)
+def symbol_scores(grams: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``score``, the log10 probability of the gram's last symbol after the others.
+
+    ``grams`` has ``gram`` and ``n``, its count in training, which may be 0. With each gram it has to
+    hold those that lack its first symbols.
+    """
+    floor = 1 / (grams.where("length(gram) = 1 and n > 0").count() + 1)
+    levels: list[DataFrame] = []
+    context = Window.partitionBy("context")
+    for size in range(1, DEPTH + 2):
+        level = grams.where(F.length("gram") == size).select("gram", "n", F.expr(f"left(gram, {size - 1})").alias("context"), F.expr("substring(gram, 2)").alias("shorter"))
+        if levels:
+            level = level.join(levels[-1].select(F.col("gram").alias("shorter"), F.pow(F.lit(10.0), "score").alias("before")), "shorter")
+        else:
+            level = level.withColumn("before", F.lit(floor))
+        level = level.withColumn("total", F.sum("n").over(context)).withColumn("weight", SMOOTHING * F.count_if(F.col("n") > 0).over(context))
+        divergence = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log10(F.col("n") / F.col("total") / F.col("before"))).otherwise(0.0)).over(context)
+        known = (F.col("total") >= MIN_COUNT) & (F.col("divergence") >= MIN_DIVERGENCE) if levels else F.col("total") > 0
+        smoothed = (F.col("n") + F.col("weight") * F.col("before")) / (F.col("total") + F.col("weight"))
+        levels.append(level.withColumn("divergence", divergence).select("gram", "n", F.log10(F.when(known, smoothed).otherwise(F.col("before"))).alias("score")).checkpoint())
+    return reduce(DataFrame.unionAll, levels)
+
+
+def fit_tree(terms: DataFrame, texts: int) -> DataFrame:
+    """``symbol_scores`` of all grams in the result of ``count_terms``, given the number of training texts."""
+    ends = terms.sparkSession.createDataFrame([(START + END, texts), (END, texts)], "gram string, n long")
+    grams = map_batches(terms.select("kind", "term", "n"), _count_contexts, "gram string, n long").unionAll(ends)
+    return symbol_scores(grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
+
+
+def _most_frequent(counted: DataFrame, key: str, limit: int) -> dict[str, float]:
+    """Scores of the rows with the highest counts."""
+    top = counted.orderBy(F.desc("n"), key).limit(limit).select(key, "score").toArrow()
+    return dict(zip(top[key].to_pylist(), top["score"].to_pylist()))
+
+
+def _term_scorer(held: dict[str, float]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of terms, with the grams that are not in ``held`` left for later.
+
+    A junction counts the symbols after its start, a word those that follow its junction's.
+    """
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums, left = [], []
+            for kind, term in zip(batch.column("kind").to_pylist(), batch.column("term").to_pylist()):
+                spelled = START + term.encode().decode("latin-1") + STOP if kind == "word" else term
+                first = HEAD + 1 if kind == "word" else spelled.index(START) + 1
+                total, others = 0.0, []
+                for at in range(first, len(spelled)):
+                    gram = spelled[max(0, at - DEPTH):at + 1]
+                    score = held.get(gram)
+                    if score is None:
+                        others.append(gram)
+                    else:
+                        total += score
+                sums.append(total)
+                left.append(others)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sums, pa.float64()), pa.array(left, pa.list_(pa.string()))], names=["id", "held", "grams"])
+
+    return step
+
+
+def score_terms(terms: DataFrame, tree: DataFrame) -> DataFrame:
+    """``terms`` (with an ``id``) and the ``score`` of each under the result of ``fit_tree``."""
+    found = map_batches(terms.select("id", "kind", "term"), _term_scorer(_most_frequent(tree, "gram", HELD_GRAMS)), "id long, held double, grams array<string>")
+    parts = (found.select("id", F.explode("grams").alias("gram")).join(tree.select("gram", "score"), "gram").select("id", "score")
+             .unionAll(found.select("id", F.col("held").alias("score"))))
+    return terms.join(parts.groupBy("id").agg(F.sum("score").alias("score")), "id").drop("id")
 
 
 def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
@@ -215,101 +202,65 @@ def score_texts(docs: DataFrame, training: Column, folder: str) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    count_terms(docs).write.partitionBy("kind").parquet(f"{folder}/terms")
-    terms = spark.read.schema("term string, n long, kind string").parquet(f"{folder}/terms")
-    words = terms.where("kind = 'word'").select(F.col("term").alias("word"), "n")
+    count_terms(docs).withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/terms")
+    terms = spark.read.schema("id long, kind string, term string, n long").parquet(f"{folder}/terms")
     texts = docs.where("training").count()
-    size = words.agg(F.count_if(F.col("n") > 0).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
+    size = terms.where("kind = 'word'").agg(F.count_if(F.col("n") > 0).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     tokens, distinct = size.total + texts, size.distinct + (texts > 0)
     norm = math.log10(tokens + 0.1 * (distinct + 1))
-    tree = fit_tree(terms, texts)
-    top = words.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    map_batches(docs.select("doc_id", "text"), _scorer(tree, frequent, texts, norm),
-                "row long, doc_id long, n_tokens long, n_known long, base double, score double, words array<string>, counts array<int>"
+    score_terms(terms, fit_tree(terms, texts)).write.partitionBy("kind").parquet(f"{folder}/term_scores")
+    scores = spark.read.schema("term string, n long, score double, kind string").parquet(f"{folder}/term_scores")
+    top = scores.where("kind = 'word' and n > 0").orderBy(F.desc("n"), "term").limit(FREQUENT).toArrow()
+    words = {w.encode(): (math.log10(n + 0.1) - norm, score) for w, n, score in zip(*(top[c].to_pylist() for c in ("term", "n", "score")))}
+    joined = {j.encode("latin-1"): score for j, score in _most_frequent(scores.where("kind = 'junction'"), "term", FREQUENT_JUNCTIONS).items()}
+    map_batches(docs.select("doc_id", "text"), _scorer(words, joined, texts, norm),
+                "row long, doc_id long, n_tokens long, n_known long, base double, score double, terms array<string>, counts array<int>"
                 ).write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
-    rare = (scored.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.counts").alias("k"))
-            .join(map_batches(words, _word_scores(tree), "word string, n long, rest double"), "word")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("known"),
-                                F.sum(F.col("k") * (F.log10(F.col("n") + 0.1) - norm)).alias("rare_base"),
-                                F.sum(F.col("k") * F.col("rest")).alias("rare_score")))
-    return (scored.drop("words", "counts").join(rare, "row", "left")
+    is_word = F.col("kind") == "word"
+    rare = (scored.select("row", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select("row", F.col("t.terms").alias("term"), F.col("t.counts").alias("k"))
+            .join(scores.withColumnRenamed("score", "each"), "term")
+            .groupBy("row").agg(F.sum(F.when(is_word & (F.col("n") > 0), F.col("k")).otherwise(0)).alias("known"),
+                                F.sum(F.when(is_word, F.col("k") * (F.log10(F.col("n") + 0.1) - norm)).otherwise(0.0)).alias("rare_base"),
+                                F.sum(F.col("k") * F.col("each")).alias("rare_score")))
+    return (scored.drop("terms", "counts").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
                     (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
                     (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
 
 
-def _word_scores(tree: SuffixTree) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds to each word the score of what follows its first symbols."""
-    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = [tree.rest(word.encode()) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rest, pa.float64())], names=["word", "n", "rest"])
-
-    return step
-
-
-@dataclass
-class _Remembered:
-    """What a worker process keeps from one task to the next: the model, frequent words and junctions."""
-
-    name: str = ""
-    tree: SuffixTree | None = None
-    common: dict[bytes, tuple[float, float]] = field(default_factory=dict)
-    joined: dict[bytes, float] = field(default_factory=dict)
-
-
-_KEPT = _Remembered()
-
-
-def _remembered(name: str, tree: SuffixTree, frequent: dict[str, int], norm: float) -> _Remembered:
-    """The worker's memory of a model, filled by its first task."""
-    if _KEPT.name != name:
-        common = {w.encode(): (math.log10(n + 0.1) - norm, tree.rest(w.encode())) for w, n in frequent.items()}
-        _KEPT.name, _KEPT.tree, _KEPT.common, _KEPT.joined = name, tree, common, {}
-    return _KEPT
-
-
-def _scorer(tree: SuffixTree, frequent: dict[str, int], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores of each text, with the words whose counts are not in ``frequent`` left for later."""
-    name = uuid.uuid4().hex
-
+def _scorer(common: dict[bytes, tuple[float, float]], joined: dict[bytes, float], texts: int, norm: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of each text, with the words not in ``common`` and the junctions not in ``joined`` left for later."""
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = _remembered(name, tree, frequent, norm)
-        model, common, joined = kept.tree, kept.common, kept.joined
         end_base = math.log10(texts + 0.1) - norm
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             columns: list[list] = [[] for _ in range(7)]
             for text in batch.column("text").to_pylist():
                 words = text_words(text)
-                known, low, high, rare = int(texts > 0), end_base, 0.0, []
+                known, low, high = int(texts > 0), end_base, 0.0
+                rare: dict[str, int] = {}
                 for junction in junctions(words):
                     try:
                         high += joined[junction]
                     except KeyError:
-                        score = model.junction(junction)
-                        high += score
-                        # the ones met first stay: frequent ones are among them
-                        if len(joined) < HELD_ENTRIES:
-                            joined[junction] = score
-                found = Counter(words)
-                for word, n in found.items():
+                        term = junction.decode("latin-1")
+                        rare[term] = rare.get(term, 0) + 1
+                for word, n in Counter(words).items():
                     try:
                         base, rest = common[word]
                     except KeyError:
-                        rare.append(word)
+                        rare[word.decode()] = n
                         continue
                     low += n * base
                     high += n * rest
                     known += n
-                for column, value in zip(columns, (row, found.total() + 1, known, low, high, [w.decode() for w in rare], [found[w] for w in rare])):
+                for column, value in zip(columns, (row, len(words) + 1, known, low, high, list(rare), list(rare.values()))):
                     column.append(value)
                 row += 1
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.int32()))
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([arrays[0], batch.column("doc_id"), *arrays[1:]],
-                                             names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "words", "counts"])
+                                             names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "terms", "counts"])
 
     return step

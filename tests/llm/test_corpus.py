@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import components, mixing, posting_lists, sharding, suffix_tree, token_store
+from quarry.session import ensure_checkpoint_dir
 from tests.llm.test_texts import docs, sentence
 
 
@@ -91,11 +92,28 @@ def test_suffix_tree_predicts_held_out_texts(spark, scratch_dir):
     assert scored[1002].score < 0 and abs(sum(scored[i].score / scored[i].base_score for i in range(250, 300)) / 50 - 1) < 0.1
 
 
-def test_next_symbols_are_a_distribution():
-    tree = suffix_tree.grow_tree({"": {"a": 50, "b": 30, "c": 1}, "a": {"a": 2, "b": 48}, "ba": {"a": 30}})
-    for context in ("", "a", "ba", "xa", "zz"):
-        assert sum(10 ** tree.next_symbol(context, s) for s in "abc?") <= 1 + 1e-9
-    assert tree.next_symbol("ba", "a") > tree.next_symbol("a", "a")
+def test_next_symbols_are_a_distribution(spark):
+    ensure_checkpoint_dir(spark)
+    counts = {"": {"a": 50, "b": 30, "c": 1}, "a": {"a": 2, "b": 48}, "ba": {"a": 30}}
+    contexts = ("", "a", "z", "ba", "xa", "zz")
+    grams = [(context + s, counts.get(context, {}).get(s, 0)) for context in contexts for s in "abc?"]
+    score = {r.gram: r.score for r in suffix_tree.symbol_scores(spark.createDataFrame(grams, "gram string, n long")).collect()}
+    for context in contexts:
+        assert sum(10 ** score[context + s] for s in "abc?") <= 1 + 1e-9
+    assert score["baa"] > score["aa"] and score["xab"] == score["ab"] and score["zza"] == score["a"]
+
+
+def test_known_contexts_stay_known_in_a_larger_corpus(spark, monkeypatch, scratch_dir):
+    # "qxjzvk" is made up; among two million other bytes its letters are rare.
+    rows = [(i, "qxjzvk qxjzvk") for i in range(2)] + [(i, "some other words go here " * 400) for i in range(2, 202)] + [(999, "qxjzvk"), (1000, "qxjkvz")]
+    train = F.col("doc_id") < 999
+    scored = {r.doc_id: r.score for r in suffix_tree.score_texts(docs(spark, rows), train, f"{scratch_dir}/large").collect()}
+    assert scored[999] > scored[1000] + 3
+    # Looked up in memory or joined, scores are the same.
+    for name in ("FREQUENT", "FREQUENT_JUNCTIONS", "HELD_GRAMS"):
+        monkeypatch.setattr(suffix_tree, name, 3)
+    for r in suffix_tree.score_texts(docs(spark, rows), train, f"{scratch_dir}/joined").collect():
+        assert math.isclose(r.score, scored[r.doc_id], rel_tol=1e-9)
 
 
 def test_token_store_round_trip(spark, scratch_dir):
