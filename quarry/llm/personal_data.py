@@ -44,9 +44,12 @@ LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТУХаеѕіјорсухԁһԛ
 _WORDS = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _AT, _DOT = r"(?:at|arroba|ät|chez|@)", r"(?:dot|punkt|point|punto|\.)"
 _SPACED_DOT = r"\s+(?:dot|punkt|punto)\s+"
-SPELLED = re.compile(rf"\b(?:{_WORDS})(?:[\s,-]+(?:{_WORDS}|[0-9]+))+\b", re.I)
+SPELLED = re.compile(rf"\b(?:{_WORDS})(?:[\s,-]+(?:{_WORDS}|[0-9]+))*\b", re.I)
+# Runs of so many digits are one number; in shorter ones figures stay apart from the words beside them.
+LONG_RUN = 7
+LONE_WORD = re.compile(r"[\s,-]+[^\W\d]+")
 DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*{_AT}\s*[\])}}>]\s*|(?<=[\w])\s+at\s+(?=[\w-]+(?:\s*[\[({{<]\s*{_DOT}\s*[\])}}>]|{_SPACED_DOT})))"
+    rf"(?P<at>\s*[\[({{<]\s*{_AT}\s*[\])}}>]\s*|(?<=[\w])\s+at\s+(?=[\w-]+(?:\.[\w-]+)*(?:\s*[\[({{<]\s*{_DOT}\s*[\])}}>]|{_SPACED_DOT})))"
     rf"|(?P<dot>\s*[\[({{<]\s*{_DOT}\s*[\])}}>]\s*|(?<=[\w]){_SPACED_DOT}(?=[\w]))", re.I)
 ODD = re.compile("[­Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९​-‏‐-―⁠①-⑨﹒﹫﻿！-～\U0001d400-\U0001d7ff]")
 HINT = re.compile(r"[\[({<]\s*(?:at|arroba|ät|chez|@|dot|punkt|point|punto|\.)\s*[\])}>]|\s(?:dot|punkt|punto)\s", re.I)
@@ -96,15 +99,14 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
             if plain != match[0]:
                 found.append((match.start(), match.end(), plain))
     for match in SPELLED.finditer(text):
-        words = [m for m in re.finditer(r"[^\W_]+", match[0])]
-        if len(words) >= 7:
-            last = match.start()
-            for word in words:
-                start = match.start() + word.start()
-                if start > last:
-                    found.append((last, start, ""))
-                last = match.start() + word.end()
-                found.append((start, last, DIGIT_WORDS.get(word[0].lower(), word[0])))
+        words = list(re.finditer(r"[^\W_]+", match[0]))
+        last, before = match.start(), ""
+        for word in words:
+            start, plain = match.start() + word.start(), DIGIT_WORDS.get(word[0].lower())
+            if start > last and (len(words) >= LONG_RUN or before == "+" or before and plain):
+                found.append((last, start, ""))
+            last, before = match.start() + word.end(), plain or ""
+            found.append((start, last, plain or word[0]))
     if HINT.search(text):
         found += [(m.start(), m.end(), "@" if m["at"] else ".") for m in DISGUISE.finditer(text)]
     kept, end = [], 0
@@ -142,7 +144,8 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for start, kind, end in find_plain("".join(pieces)):
         span = (source(start, False), kind, source(end, True))
-        if not any(k == kind and s <= span[0] and span[2] <= e for s, k, e in plain):
+        # a single digit word after a phone number belongs to the sentence
+        if not any(k == kind and s <= span[0] and (span[2] <= e or KINDS[kind] == "phone" and LONE_WORD.fullmatch(text, e, span[2])) for s, k, e in plain):
             found.append(span)
     return found
 

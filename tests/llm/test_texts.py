@@ -78,7 +78,12 @@ def test_personal_data_maps_disguises_back():
     cases = [("mail a.b@c.example now", "email", "a.b@c.example"), ("mail ann (at) site [dot] example", "email", "ann (at) site [dot] example"),
              ("card 4111 1111 1111 1111", "card", "4111 1111 1111 1111"), ("call +44 20 7946 0958", "phone", "+44 20 7946 0958"),
              ("at 10.0.0.1 or 10.0.0.300", "ip", "10.0.0.1"), ("to ｊoe＠site.example", "email", "ｊoe＠site.example"),
-             ("four" + " one" * 15, "card", "four" + " one" * 15), ("look at site.example", None, ""), ("", None, "")]
+             ("four" + " one" * 15, "card", "four" + " one" * 15), ("look at site.example", None, ""), ("", None, ""),
+             ("on one nine two dot one six eight dot one dot one now", "ip", "one nine two dot one six eight dot one dot one"),
+             ("call +44 20 seven nine 46 0958", "phone", "+44 20 seven nine 46 0958"), ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
+             ("card 4111 one one one one 1111 1111", "card", "4111 one one one one 1111 1111"),
+             ("call +44 20 7946 0958 one day", "phone", "+44 20 7946 0958"), ("one 10.0.0.1", "ip", "10.0.0.1"),
+             ("to ann at mail.site dot example", "email", "ann at mail.site dot example")]
     for text, kind, part in cases:
         plain = personal_data.find_plain(text)
         found = personal_data.written(plain + personal_data.find_disguised(text, plain))
