@@ -25,6 +25,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is not markup, or never text of the page.
 RAW = frozenset("script style noscript template textarea title iframe svg math object select option button canvas audio video".split())
+RAW_END = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in RAW}
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl li dd dt figure header footer nav aside form fieldset details center".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("nav footer aside form fieldset".split())
@@ -79,7 +80,6 @@ def containers(page: str) -> list[Container]:
     """The containers of a page in order; the first is the page itself."""
     root = Container("", "", False)
     found, stack, at = [root], [root], 0
-    lowered = None
     while match := TAG.search(page, at):
         if match.start() > at:
             stack[-1].parts.append(html.unescape(page[at:match.start()]))
@@ -88,10 +88,8 @@ def containers(page: str) -> list[Container]:
             continue
         tag = match[2].lower()
         if tag in RAW and not match[1]:
-            lowered = page.lower() if lowered is None else lowered
-            end = lowered.find(f"</{tag}", at)
-            if end >= 0:
-                at = end
+            if end := RAW_END[tag].search(page, at):
+                at = end.start()
             continue
         if tag in INLINE:
             continue

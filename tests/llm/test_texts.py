@@ -112,6 +112,7 @@ def test_toxicity_learns_made_up_insults(spark):
 @pytest.mark.parametrize("page, text", [
     ("<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One<b>two</b>\n three<p>four<div class='ad'>Buy</div></article><footer>F</footer>", "A & B Onetwo three four"),
     ("<div class='post-12'><p>Long enough text here</p></div><div class='sidebar'>More</div><script>var a='</p>';</script>", "Long enough text here"),
+    ("<p>" + "İ" * 30 + "</p><SCRIPT>var a;</Script>Text after the script<style>b</style> and more", "İ" * 30 + " Text after the script and more"),
     (None, ""), ("", ""), ("no markup", "no markup"), ("<!-- open", "")])
 def test_main_text(page, text):
     assert page_text.main_text(page, None) == text
