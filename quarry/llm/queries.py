@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, mixing, page_text, personal_data, posting_lists, sharding, simhash, suffix_tree, token_store,
-                        toxicity)
+from quarry.llm import (decontamination, mixing, page_text, personal_data, posting_lists, sharding, shingle_join, simhash, suffix_tree, token_store,
+                        toxicity, whitening)
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -83,3 +83,16 @@ def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return posting_lists.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's coordinates along the 32 strongest components of all vectors, whitened."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"), run_dir(spark, "whitening", root))
+    placed = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return (found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", placed.alias("at", "part"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"))
+
+
+def shingle_overlap_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents joined by links between texts that share nine tenths of their three-word shingles."""
+    return shingle_join.shingle_components(read_table(spark, root, "documents"))
