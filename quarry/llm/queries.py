@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, mixing, page_text, personal_data, posting_lists, sharding, shingle_join, simhash, suffix_tree, token_store,
-                        toxicity, whitening)
+from quarry.llm import (decontamination, mixing, page_text, personal_data, phrases, posting_lists, sharding, shingle_join, simhash,
+                        suffix_tree, token_store, toxicity, whitening)
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -96,3 +96,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def shingle_overlap_components(spark: SparkSession, root: str) -> DataFrame:
     """Documents joined by links between texts that share nine tenths of their three-word shingles."""
     return shingle_join.shingle_components(read_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language of the documents."""
+    return phrases.collocations(read_table(spark, root, "documents"), run_dir(spark, "phrases", root))
