@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,14 +85,18 @@ def _rows(langs: list[str], ids: list[int], words: list[str], counts: list[int],
         pa.concat_arrays([pa.nulls(len(langs), pa.list_(pa.int64())), _arrays(relation)])], names=["lang", "id", "word", "n", "words"])
 
 
-def phrase_map(phrases: DataFrame) -> np.ndarray:
-    """A map of ``MAP_BITS`` bits in which the bit of every ``id`` of ``phrases`` is set."""
+def phrase_map(phrases: DataFrame) -> bytes:
+    """A map of ``MAP_BITS`` bits, compressed, in which the bit of every ``id`` of ``phrases`` is set."""
     slot = F.col("id").bitwiseAND(F.lit(MAP_BITS - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
     found = phrases.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
     cells = np.zeros(MAP_BITS // 64, np.int64)
     cells[found["cell"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return cells.view(np.uint64)
+    return zstandard.compress(cells.tobytes(), 1)
+
+
+def _opened(frequent: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(frequent), np.uint64)
 
 
 def _runs(words: np.ndarray, width: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,12 +115,13 @@ def _documents(batch: pa.RecordBatch) -> np.ndarray:
     return np.insert(column.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64), ends[1:] - ends[0], BORDER)
 
 
-def _reduced(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
+def _reduced(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     """The relation without words outside all frequent phrases of ``width`` words."""
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _opened(frequent)
         for batch in batches:
             words = _documents(batch)
-            _, kept = _runs(words, width, frequent)
+            _, kept = _runs(words, width, marks)
             covered = np.zeros(len(words) + 1, np.int64)
             np.add.at(covered, kept.nonzero()[0], 1)
             np.subtract.at(covered, kept.nonzero()[0] + width, 1)
@@ -126,7 +132,7 @@ def _reduced(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame
     return map_batches(relation, step, "words array<long>")
 
 
-def _longer(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
+def _longer(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     """Counts of the phrases of ``width + 1`` words made of two adjoining frequent ones: ``id``, ``n``."""
     def emit(held: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -134,9 +140,10 @@ def _longer(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
 
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        marks = _opened(frequent)
         for batch in batches:
             words = _documents(batch)
-            _, kept = _runs(words, width, frequent)
+            _, kept = _runs(words, width, marks)
             held.append(run_hashes(words, width + 1)[kept[:-1] & kept[1:]])
             if sum(map(len, held)) >= HELD:
                 yield emit(held)
@@ -147,13 +154,14 @@ def _longer(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
     return map_batches(relation, step, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _spelled(relation: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
+def _spelled(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     """The word hashes of every phrase in the map, and of its parts: ``id``, ``words``, ``heads``, ``tails``."""
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
+        marks = _opened(frequent)
         for batch in batches:
             words = _documents(batch)
-            runs, kept = _runs(words, width, frequent)
+            runs, kept = _runs(words, width, marks)
             found, first = np.unique(runs[kept], return_index=True)
             new = ~np.isin(found, seen, assume_unique=True)
             found, at = found[new], kept.nonzero()[0][first[new]]
