@@ -14,6 +14,7 @@ Words and phrases are told apart by 64-bit hashes that include the language.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from quarry.session import ensure_checkpoint_dir
 
 LONGEST, LEAST = 5, 100
 MAP_BITS = 2 ** 27
-# Occurrences counted at once in a task.
-HELD = 4_000_000
+# Occurrences counted at once in a task, and words remembered for each language.
+HELD, MEMORY = 2_000_000, 200_000
 # Characters that end a piece, and tab beside the space between words.
 MARKS = LOWER.translate(bytes.maketrans(b".,;:!?\x0b\x0c\x0d\t", b"\n" * 9 + b" "))
 BORDER = 0
@@ -43,29 +44,32 @@ def occurrences(docs: DataFrame) -> DataFrame:
     """
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memories: dict[str, WordHashes] = {}
+        counts: dict[str, Counter] = {}
+
+        def vocabulary() -> pa.RecordBatch:
+            langs = [lang for lang, found in counts.items() for _ in found]
+            ids = np.concatenate([memories[lang].array(list(found)) for lang, found in counts.items()] or [np.empty(0, np.uint64)])
+            words = [word.decode("utf-8") for found in counts.values() for word in found]
+            rows = _rows(langs, ids, words, [n for found in counts.values() for n in found.values()], [])
+            counts.clear()
+            return rows
+
         for batch in batches:
-            langs, ids, counts, spelled, relation = [], [], [], [], []
-            texts: dict[str, list[bytes]] = {}
+            relation = []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 marked = (text.as_py() or "").encode("utf-8", "replace").translate(MARKS).replace(b"\n", b" \n ")
-                texts.setdefault(lang, []).append(marked)
-            for lang, group in texts.items():
-                memory = memories.setdefault(lang, WordHashes(zlib.crc32(lang.encode("utf-8", "replace")) + 1))
-                known: dict[int, tuple[bytes, int]] = {}
-                for marked in group:
-                    words = [w for w in marked.split(b" ") if w]
-                    hashes = memory.array(words)
-                    found, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                    for value, place, times in zip(found.tolist(), at.tolist(), n.tolist()):
-                        known[value] = (words[place], known.get(value, (b"", 0))[1] + times)
-                    hashes[hashes == np.uint64(memory[b"\n"])] = BORDER
-                    relation.append(hashes)
-                known.pop(memory[b"\n"], None)
-                langs += [lang] * len(known)
-                ids += known
-                spelled += [word.decode("utf-8") for word, _ in known.values()]
-                counts += [n for _, n in known.values()]
-            yield _rows(langs, ids, spelled, counts, relation)
+                words = [w for w in marked.split(b" ") if w]
+                memory = memories.setdefault(lang, WordHashes(zlib.crc32(lang.encode("utf-8", "replace")) + 1, MEMORY))
+                hashes = memory.array(words)
+                hashes[hashes == np.uint64(memory[b"\n"])] = BORDER
+                relation.append(hashes)
+                found = counts.setdefault(lang, Counter())
+                found.update(words)
+                del found[b"\n"]
+                if len(found) > MEMORY:
+                    yield vocabulary()
+            yield _rows([], np.empty(0, np.uint64), [], [], relation)
+        yield vocabulary()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return map_batches(texts, step, "lang string, id long, word string, n long, words array<long>")
@@ -77,10 +81,10 @@ def _arrays(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
-def _rows(langs: list[str], ids: list[int], words: list[str], counts: list[int], relation: list[np.ndarray]) -> pa.RecordBatch:
+def _rows(langs: list[str], ids: np.ndarray, words: list[str], counts: list[int], relation: list[np.ndarray]) -> pa.RecordBatch:
     rest = len(relation)
     return pa.RecordBatch.from_arrays([
-        pa.array(langs + [None] * rest, pa.string()), pa.array(np.array(ids, np.uint64).view(np.int64).tolist() + [None] * rest, pa.int64()),
+        pa.array(langs + [None] * rest, pa.string()), pa.concat_arrays([pa.array(ids.view(np.int64)), pa.nulls(rest, pa.int64())]),
         pa.array(words + [None] * rest, pa.string()), pa.array(counts + [None] * rest, pa.int64()),
         pa.concat_arrays([pa.nulls(len(langs), pa.list_(pa.int64())), _arrays(relation)])], names=["lang", "id", "word", "n", "words"])
 
@@ -179,7 +183,8 @@ def _spelled(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
 def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(words, phrases) of the texts in ``docs`` (``lang``, ``text``).
 
-    ``words`` has ``lang``, ``id``, ``word`` and ``n`` for every word; ``phrases`` has ``id``, ``n``,
+    ``words`` has ``lang``, ``id``, ``word``, ``n`` and ``total`` (all words of the language) for every
+    word that occurs ``least`` times or more; ``phrases`` has ``id``, ``n``,
     ``words``, ``heads`` and ``tails`` for the phrases of 2 to ``longest`` words that occur ``least``
     times or more. ``folder`` is a new shared folder for the relations.
     """
@@ -187,9 +192,12 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least
     ensure_checkpoint_dir(spark)
     occurrences(docs).write.parquet(f"{folder}/length_1")
     stored = spark.read.parquet(f"{folder}/length_1")
-    words = stored.where("word is not null").groupBy("lang", "id", "word").agg(F.sum("n").alias("n")).checkpoint()
+    vocabulary = stored.where("word is not null")
+    totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = (vocabulary.groupBy("lang", "id", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .join(totals, "lang").checkpoint())
     relation = stored.where("words is not null").select("words")
-    frequent = phrase_map(words.where(F.col("n") >= least))
+    frequent = phrase_map(words)
     phrases = None
     for width in range(2, longest + 1):
         counts = _longer(relation, width - 1, frequent).where(F.col("n") >= least).checkpoint()
@@ -216,15 +224,13 @@ def collocations(docs: DataFrame, folder: str, top: int = 2000, longest: int = L
         F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1))).alias("id"), "n").distinct()
     open_phrases = phrases.join(around, ["id", "n"], "left_anti")
 
-    parts = words.where(F.col("n") >= least).select("id", "n").union(phrases.select("id", "n"))
+    parts = words.select("id", "n").union(phrases.select("id", "n"))
     cuts = open_phrases.select("id", F.col("n").alias("a"), F.element_at("words", 1).alias("first"),
                                F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "part"))
     cuts = (cuts.select("id", "a", "first", "cut", F.col("part.heads").alias("head"), F.col("part.tails").alias("tail"))
             .join(parts.select(F.col("id").alias("head"), F.col("n").alias("l")), "head")
             .join(parts.select(F.col("id").alias("tail"), F.col("n").alias("r")), "tail"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    langs = words.select(F.col("id").alias("first"), "lang")
-    cuts = cuts.join(langs, "first").join(totals, "lang")
+    cuts = cuts.join(words.select(F.col("id").alias("first"), "lang", "total"), "first")
     score = F.expr("(1000 * cast(a as decimal(15,0)) * cast(total as decimal(18,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
     best = (cuts.groupBy("id", "a", "lang", "total").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
             .select("id", "a", "lang", F.col("total").alias("n"), "best.*"))
