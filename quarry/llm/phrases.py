@@ -112,19 +112,22 @@ def _runs(words: np.ndarray, width: int, frequent: np.ndarray) -> tuple[np.ndarr
     return runs, (set_bits == 1) & (edges[width:] == edges[:len(runs)])
 
 
-def _documents(batch: pa.RecordBatch) -> np.ndarray:
-    """All words of a batch, with a border after each document."""
-    column = batch.column("words")
-    ends = column.offsets.to_numpy()
-    return np.insert(column.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64), ends[1:] - ends[0], BORDER)
+def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words of about ``MEMORY`` occurrences at a time, with a border after each document."""
+    for batch in batches:
+        column = batch.column("words")
+        ends = column.offsets.to_numpy()
+        words = column.values.to_numpy().view(np.uint64)
+        cuts = np.unique([0, *np.searchsorted(ends, np.arange(ends[0] + MEMORY, ends[-1], MEMORY)), len(column)])
+        for start, end in zip(cuts, cuts[1:]):
+            yield np.insert(words[ends[start]:ends[end]], ends[start + 1:end + 1] - ends[start], BORDER)
 
 
 def _reduced(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     """The relation without words outside all frequent phrases of ``width`` words."""
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = _opened(frequent)
-        for batch in batches:
-            words = _documents(batch)
+        for words in _documents(batches):
             _, kept = _runs(words, width, marks)
             covered = np.zeros(len(words) + 1, np.int64)
             np.add.at(covered, kept.nonzero()[0], 1)
@@ -145,8 +148,7 @@ def _longer(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         marks = _opened(frequent)
-        for batch in batches:
-            words = _documents(batch)
+        for words in _documents(batches):
             _, kept = _runs(words, width, marks)
             held.append(run_hashes(words, width + 1)[kept[:-1] & kept[1:]])
             if sum(map(len, held)) >= HELD:
@@ -163,8 +165,7 @@ def _spelled(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         marks = _opened(frequent)
-        for batch in batches:
-            words = _documents(batch)
+        for words in _documents(batches):
             runs, kept = _runs(words, width, marks)
             found, first = np.unique(runs[kept], return_index=True)
             new = ~np.isin(found, seen, assume_unique=True)
