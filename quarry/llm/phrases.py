@@ -19,7 +19,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,49 +32,78 @@ from quarry.session import ensure_checkpoint_dir
 LONGEST, LEAST = 5, 100
 MAP_BITS = 2 ** 27
 # Occurrences counted at once in a task, and words remembered for each language.
-HELD, MEMORY = 2_000_000, 200_000
+HELD, MEMORY = 4_000_000, 200_000
+# One task of this many spells phrases first.
+TURNS = 16
 # Characters that end a piece, and tab beside the space between words.
 MARKS = LOWER.translate(bytes.maketrans(b".,;:!?\x0b\x0c\x0d\t", b"\n" * 9 + b" "))
 BORDER = 0
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """The words of every text in order, and each task's vocabulary.
+def _marked(texts: DataFrame) -> DataFrame:
+    return texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
-    Rows with ``words`` (hashes, 0 between pieces) stand for documents, rows with ``word`` for ``n``
-    occurrences of a word in ``lang``, whose hash is ``id``.
-    """
-    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memories: dict[str, WordHashes] = {}
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text in order, with a line feed between pieces."""
+    marked = (text or "").encode("utf-8", "replace").translate(MARKS).replace(b"\n", b" \n ")
+    return [word for word in marked.split(b" ") if word]
+
+
+def _seed(lang: str) -> int:
+    return zlib.crc32(lang.encode("utf-8", "replace")) + 1
+
+
+def frequent_words(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """``lang``, ``word``, ``n``, ``total`` (all words of the language) and ``id`` of words that occur ``least`` times or more."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
 
         def vocabulary() -> pa.RecordBatch:
-            langs = [lang for lang, found in counts.items() for _ in found]
-            ids = np.concatenate([memories[lang].array(list(found)) for lang, found in counts.items()] or [np.empty(0, np.uint64)])
-            words = [word.decode("utf-8") for found in counts.values() for word in found]
-            rows = _rows(langs, ids, words, [n for found in counts.values() for n in found.values()], [])
+            rows = [(lang, word.decode("utf-8"), n) for lang, found in counts.items() for word, n in found.items()]
+            rows += [(lang, None, found.total()) for lang, found in counts.items()]
             counts.clear()
-            return rows
+            langs, words, n = zip(*rows) if rows else ([], [], [])
+            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64())],
+                                              names=["lang", "word", "n"])
 
         for batch in batches:
-            relation = []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                marked = (text.as_py() or "").encode("utf-8", "replace").translate(MARKS).replace(b"\n", b" \n ")
-                words = [w for w in marked.split(b" ") if w]
-                memory = memories.setdefault(lang, WordHashes(zlib.crc32(lang.encode("utf-8", "replace")) + 1, MEMORY))
-                hashes = memory.array(words)
-                hashes[hashes == np.uint64(memory[b"\n"])] = BORDER
-                relation.append(hashes)
                 found = counts.setdefault(lang, Counter())
-                found.update(words)
+                found.update(_words(text.as_py()))
                 del found[b"\n"]
                 if len(found) > MEMORY:
                     yield vocabulary()
-            yield _rows([], np.empty(0, np.uint64), [], [], relation)
         yield vocabulary()
 
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return map_batches(texts, step, "lang string, id long, word string, n long, words array<long>")
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [xxhash.xxh64_intdigest(word.encode("utf-8"), _seed(lang)) for lang, word in zip(*(batch.column(k).to_pylist() for k in (0, 1)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(ids, np.uint64).view(np.int64))], names=[*batch.schema.names, "id"])
+
+    # The row without a word holds the language's total.
+    found = (map_batches(_marked(docs), count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+             .where((F.col("n") >= least) | F.col("word").isNull()).checkpoint())
+    totals = found.where("word is null").select("lang", F.col("n").alias("total"))
+    return map_batches(found.where("word is not null").join(totals, "lang").select("lang", "word", "n", "total"), name,
+                       "lang string, word string, n long, total long, id long").checkpoint()
+
+
+def occurrences(docs: DataFrame, frequent: bytes) -> DataFrame:
+    """``words`` of every text in order: hashes, with 0 between pieces and for words outside the map."""
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _opened(frequent)
+        memories: dict[str, WordHashes] = {}
+        for batch in batches:
+            relation = []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                memory = memories.setdefault(lang, WordHashes(_seed(lang), MEMORY))
+                memory[b"\n"] = BORDER
+                hashes = memory.array(_words(text.as_py()))
+                relation.append(np.where(_runs(hashes, 1, marks)[1], hashes, np.uint64(BORDER)))
+            yield pa.RecordBatch.from_arrays([_arrays(relation)], names=["words"])
+
+    return map_batches(_marked(docs), step, "words array<long>")
 
 
 def _arrays(parts: list[np.ndarray]) -> pa.ListArray:
@@ -81,14 +112,6 @@ def _arrays(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
-def _rows(langs: list[str], ids: np.ndarray, words: list[str], counts: list[int], relation: list[np.ndarray]) -> pa.RecordBatch:
-    rest = len(relation)
-    return pa.RecordBatch.from_arrays([
-        pa.array(langs + [None] * rest, pa.string()), pa.concat_arrays([pa.array(ids.view(np.int64)), pa.nulls(rest, pa.int64())]),
-        pa.array(words + [None] * rest, pa.string()), pa.array(counts + [None] * rest, pa.int64()),
-        pa.concat_arrays([pa.nulls(len(langs), pa.list_(pa.int64())), _arrays(relation)])], names=["lang", "id", "word", "n", "words"])
-
-
 def phrase_map(phrases: DataFrame) -> bytes:
     """A map of ``MAP_BITS`` bits, compressed, in which the bit of every ``id`` of ``phrases`` is set."""
     slot = F.col("id").bitwiseAND(F.lit(MAP_BITS - 1))
@@ -160,25 +183,35 @@ def _longer(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
     return map_batches(relation, step, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _spelled(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
-    """The word hashes of every phrase in the map, and of its parts: ``id``, ``words``, ``heads``, ``tails``."""
-    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
-        marks = _opened(frequent)
-        for words in _documents(batches):
-            runs, kept = _runs(words, width, marks)
-            found, first = np.unique(runs[kept], return_index=True)
-            new = ~np.isin(found, seen, assume_unique=True)
-            found, at = found[new], kept.nonzero()[0][first[new]]
-            seen = np.concatenate([seen, found]) if len(seen) < HELD else found
-            parts = words[at[:, None] + np.arange(width)]
-            heads, tails = (np.stack([run_hashes(words, k)[at + shift] for k, shift in cuts], axis=1) if len(at) else parts[:, 1:] for cuts in (
-                [(k, 0) for k in range(1, width)], [(width - k, k) for k in range(1, width)]))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(_arrays(list(p)) for p in (parts, heads, tails))],
-                                             names=["id", "words", "heads", "tails"])
+def _spelled(relation: DataFrame, width: int, phrases: DataFrame) -> DataFrame:
+    """``phrases`` (``id``, ``n``) with the hashes of their words and of their parts: ``words``, ``heads``, ``tails``.
 
-    found = map_batches(relation, step, "id long, words array<long>, heads array<long>, tails array<long>")
-    return found.groupBy("id").agg(*(F.min(c).alias(c) for c in ("words", "heads", "tails")))
+    Frequent phrases occur nearly everywhere, so most are found in one task of ``TURNS``; the other
+    tasks look for the rest only.
+    """
+    def found_in(first: bool, frequent: bytes) -> DataFrame:
+        def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (TaskContext.get().partitionId() % TURNS == 0) != first:
+                return
+            marks, seen = _opened(frequent), np.empty(0, np.uint64)
+            for words in _documents(batches):
+                runs, kept = _runs(words, width, marks)
+                found, at = np.unique(runs[kept], return_index=True)
+                new = ~np.isin(found, seen, assume_unique=True)
+                found, at = found[new], kept.nonzero()[0][at[new]]
+                seen = np.concatenate([seen, found]) if len(seen) < HELD else found
+                parts = [words[at[:, None] + np.arange(width)]]
+                for cuts in ([(k, 0) for k in range(1, width)], [(width - k, k) for k in range(1, width)]):
+                    parts.append(np.stack([run_hashes(words, k)[at + shift] for k, shift in cuts], axis=1))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(_arrays(list(p)) for p in parts)],
+                                                 names=["id", "words", "heads", "tails"])
+
+        found = map_batches(relation, step, "id long, words array<long>, heads array<long>, tails array<long>")
+        return phrases.join(found.groupBy("id").agg(*(F.min(c).alias(c) for c in ("words", "heads", "tails"))), "id")
+
+    most = found_in(True, phrase_map(phrases)).checkpoint()
+    rest = phrases.join(most, "id", "left_anti")
+    return most.union(found_in(False, phrase_map(rest)).join(most.select("id"), "id", "left_anti")).checkpoint()
 
 
 def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -191,21 +224,17 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    occurrences(docs).write.parquet(f"{folder}/length_1")
-    stored = spark.read.parquet(f"{folder}/length_1")
-    vocabulary = stored.where("word is not null")
-    totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = (vocabulary.groupBy("lang", "id", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-             .join(totals, "lang").checkpoint())
-    relation = stored.where("words is not null").select("words")
+    words = frequent_words(docs, least)
     frequent = phrase_map(words)
+    occurrences(docs, frequent).write.parquet(f"{folder}/length_1")
+    relation = spark.read.schema("words array<long>").parquet(f"{folder}/length_1")
     phrases = None
     for width in range(2, longest + 1):
         counts = _longer(relation, width - 1, frequent).where(F.col("n") >= least).checkpoint()
         frequent = phrase_map(counts)
         _reduced(relation, width, frequent).write.parquet(f"{folder}/length_{width}")
         relation = spark.read.schema("words array<long>").parquet(f"{folder}/length_{width}")
-        found = counts.join(_spelled(relation, width, frequent), "id").checkpoint()
+        found = _spelled(relation, width, counts)
         phrases = found if phrases is None else phrases.union(found)
     return words, phrases
 
