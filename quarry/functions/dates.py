@@ -44,3 +44,14 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     """
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(3600.0 * 1e6)
+
+
+def month_day_year(text: Column, first_past_year: int = 69) -> Column:
+    """The date in text of the exact form MMDDYY; null for any other text and for days that do not exist.
+
+    Two-digit years from ``first_past_year`` on belong to the 1900s, those below to the 2000s.
+    """
+    year = F.substring(text, 5, 2)
+    century = F.when(year.try_cast("int") < first_past_year, "20").otherwise("19")
+    iso = F.concat(century, year, F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 3, 2))
+    return F.when(text.rlike(r"\A[0-9]{6}\z"), iso.try_cast("date"))

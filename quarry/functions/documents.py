@@ -96,6 +96,31 @@ def field_present(json_text: Column, path: str) -> Column:
     return F.try_variant_get(F.parse_json(json_text), F.lit(path), "variant").isNotNull()
 
 
+# JSON as its standard has it: no single quotes and no numbers such as NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one valid JSON object and nothing else; true for null.
+
+    The parser stops after the first value and ignores what follows. The text is therefore read
+    as the only element of an array and as the only field of an object: no text but a single
+    value fits both.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)) == 1
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", STRICT_JSON)["value"].isNotNull()
+    return text.isNull() | F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone & field, F.lit(False))
+
+
+def json_integer(text: Column, name: str) -> Column:
+    """The whole number under the top-level ``name`` of a JSON object.
+
+    Null when the name is absent (names compare exactly) or its value is anything but digits, after
+    an optional minus, that fit 64 bits: texts, fractions and exponents are no whole numbers.
+    """
+    return F.from_json(text, f"`{name}` bigint", STRICT_JSON)[name]
+
+
 def count_instances(labels: Column, name: str, min_confidence: float) -> Column:
     """Instances of the label ``name`` with confidence at least ``min_confidence`` in a
     ``Labels[].Instances[]`` detection response."""

@@ -32,13 +32,14 @@ def delete_rows(df: DataFrame, where: Column | str) -> DataFrame:
     return df.where(~F.coalesce(_pred(where), F.lit(False)))
 
 
-def update_from(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def update_from(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str], unique: bool = False) -> DataFrame:
     """``UPDATE target SET cols FROM source WHERE key matches``.
 
     A source key held by several rows would make the result depend on row order, so it is
-    refused with an error naming the first duplicate key.
+    refused with an error naming the first duplicate key. ``unique=True`` skips that check for a
+    source known to hold each key once, such as an aggregate by it.
     """
-    dup = source.groupBy(key).count().where(F.col("count") > 1).select(key).limit(1).collect()
+    dup = [] if unique else source.groupBy(key).count().where(F.col("count") > 1).select(key).limit(1).collect()
     if dup:
         raise ValueError(f"source key {dup[0][0]!r} appears more than once")
     src = source.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))

@@ -28,6 +28,24 @@ def grep_counts(lines: DataFrame, group: str, text: str, pattern: str, ignore_ca
     return lines.groupBy(group).agg(F.count_if(F.coalesce(F.col(text).rlike(rx), F.lit(False))).alias("matches"))
 
 
+def search_lines(df: DataFrame, doc: str, text: str, terms: Sequence[str]) -> DataFrame:
+    """``term``, ``doc``, ``line_no`` and ``line`` for each line of ``text`` holding a term, whatever the case of A to Z.
+
+    Lines end at line feeds and are numbered from 1. All terms are tried in one pass over the
+    texts, and only texts that hold some term are cut into lines.
+    """
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def held(value: Column) -> Column:
+        folded = F.translate(value, letters, letters.lower())
+        sought = {term: term.translate(str.maketrans(letters, letters.lower())) for term in terms}
+        return F.array_compact(F.array(*[F.when(folded.contains(folded_term), F.lit(term)) for term, folded_term in sought.items()]))
+
+    lines = (df.where(F.size(held(F.col(text))) > 0)
+             .select(doc, F.posexplode(F.split(F.col(text), "\n", -1)).alias("_at", "line")))
+    return lines.select(F.explode(held(F.col("line"))).alias("term"), doc, (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+
+
 def text_counts(df: DataFrame, text: str) -> DataFrame:
     """Lines, words and characters of each text (``wc``); a null text counts nothing."""
     t = F.col(text)

@@ -182,3 +182,23 @@ SELECT e.course_id, e.mean_rating - f.mean_rating AS rating_change
 FROM m e JOIN m f ON e.course_id = f.course_id
 WHERE e.month = DATE '2024-12-01' AND f.month = (SELECT MIN(month) FROM m x WHERE x.course_id = e.course_id)
 """
+
+
+def user_course_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's learning path: titles of the courses rated, joined in order of their first rating.
+
+    Ratings are reduced to one row per user and course first, so a user's list is no longer than
+    the course table.
+    """
+    first = read_table(spark, root, "course_ratings").groupBy("user_id", "course_id").agg(F.min("rated_at").alias("first"))
+    taken = first.join(read_table(spark, root, "courses").select("course_id", "title"), "course_id")
+    path = F.array_sort(F.collect_list(F.struct("first", "course_id", "title")))
+    return (taken.groupBy("user_id").agg(F.count(F.lit(1)).alias("courses"), path.alias("path"))
+            .select("user_id", "courses", F.array_join("path.title", ", ").alias("titles")))
+
+
+USER_COURSE_TITLES_SQL = """
+WITH f AS (SELECT user_id, course_id, MIN(rated_at) AS first FROM course_ratings GROUP BY ALL)
+SELECT user_id, COUNT(*) AS courses, string_agg(title, ', ' ORDER BY first, course_id) AS titles
+FROM f JOIN courses USING (course_id) GROUP BY user_id
+"""

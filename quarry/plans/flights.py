@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ml import area_under_roc, hash_split
@@ -136,6 +136,31 @@ FROM flights GROUP BY tailnum
 """
 
 
+def plane_next_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Each plane's timetable: every scheduled departure, the plane's next one and its minutes in the air so far.
+
+    Flights are summed per plane and moment before they are put in order, so a plane's window holds
+    one row for each of its departures at most.
+    """
+    departure = F.make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0))
+    flown = (read_table(spark, root, "flights").where(F.col("tailnum").isNotNull()).groupBy("tailnum", departure.alias("departure"))
+             .agg(F.count(F.lit(1)).alias("flights"), F.coalesce(F.sum(na_int(F.col("air_time"))), F.lit(0)).alias("_air")))
+    by_time = Window.partitionBy("tailnum").orderBy("departure")
+    following = F.lead("departure").over(by_time)
+    return flown.select("tailnum", "departure", "flights", following.alias("next_departure"),
+                        F.timestamp_diff("MINUTE", F.col("departure"), following).alias("minutes_to_next"),
+                        F.sum("_air").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("air_minutes_total"))
+
+
+PLANE_NEXT_DEPARTURES_SQL = f"""
+WITH d AS (SELECT tailnum, make_timestamp(year, month, day, hour, minute, 0) AS departure, COUNT(*) AS flights,
+                  COALESCE(SUM({_typed_sql('air_time')}), 0) AS air FROM flights WHERE tailnum IS NOT NULL GROUP BY 1, 2)
+SELECT tailnum, departure, flights, lead(departure) OVER w AS next_departure,
+       date_diff('minute', departure, lead(departure) OVER w) AS minutes_to_next, CAST(SUM(air) OVER w AS BIGINT) AS air_minutes_total
+FROM d WINDOW w AS (PARTITION BY tailnum ORDER BY departure)
+"""
+
+
 def distance_equal_width_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     """Flights in equal-width distance bins from the shortest to the longest flight."""
     hist = equal_width_histogram(read_table(spark, root, "flights"), "distance", bins)

@@ -86,6 +86,40 @@ FROM n ORDER BY count DESC, w1, w2, w3 LIMIT 10
 """
 
 
+def most_frequent_next(texts: DataFrame, tokens: Column, width: int = 2) -> DataFrame:
+    """For every ``width`` consecutive tokens of a text, what most often follows them.
+
+    Returns ``w1``, ``w2``, ..., ``next_word`` (null for the end of the text), ``pairs`` (how often
+    they occur together) and ``followed`` (how often ``next_word`` follows). Ties go to the first
+    word in code-point order, the end last. Occurrences are counted before they are moved.
+    """
+    lists = texts.select(tokens.alias("_t")).where(F.size("_t") >= width)
+    places = F.sequence(F.lit(1), F.size("_t") - (width - 1))
+    names = [f"w{k + 1}" for k in range(width)]
+    # ``get`` gives null past the end; places count from one, its positions from zero.
+    runs = lists.select(F.explode(F.transform(places, lambda i: F.struct(
+        *[F.get("_t", i - 1 + k).alias(c) for k, c in enumerate(names)], F.get("_t", i - 1 + width).alias("next_word")))).alias("r"))
+    counts = runs.select("r.*").groupBy(*names, "next_word").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("n"), F.col("next_word").isNull().alias("end"), "next_word"))
+    return (counts.groupBy(*names).agg(F.sum("n").alias("pairs"), best.alias("b"))
+            .select(*names, "b.next_word", "pairs", (-F.col("b.n")).alias("followed")))
+
+
+def message_next_word(spark: SparkSession, root: str) -> DataFrame:
+    """Next-word prediction: what most often follows every two consecutive words of the messages."""
+    return most_frequent_next(_messages(spark, root), words(F.lower(F.col("text")), NGRAM_SEPARATORS))
+
+
+MESSAGE_NEXT_WORD_SQL = """
+WITH t AS (SELECT list_filter(regexp_split_to_array(lower(text), '[ _|.?!",''\\[\\]*()]'), lambda x: x <> '') AS t FROM messages),
+r AS (SELECT t[i] AS w1, t[i + 1] AS w2, t[i + 2] AS next_word FROM (SELECT t, unnest(range(1, len(t))) AS i FROM t)),
+c AS (SELECT *, COUNT(*) AS n FROM r GROUP BY ALL)
+SELECT w1, w2, next_word, CAST(pairs AS BIGINT) AS pairs, n AS followed FROM (
+  SELECT *, SUM(n) OVER (PARTITION BY w1, w2) AS pairs,
+         row_number() OVER (PARTITION BY w1, w2 ORDER BY n DESC, next_word NULLS LAST) AS rank FROM c) WHERE rank = 1
+"""
+
+
 def message_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every hashtag (#word) and mention (@word), exactly as written."""
     tokens = _messages(spark, root).select(F.explode(words(F.col("text"))).alias("tag"))

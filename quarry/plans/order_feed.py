@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_of, month_start
 from quarry.operators.checks import key_violations, orphans
+from quarry.operators.dimensions import extend_dimension
 from quarry.operators.numbering import number_rows
 from quarry.operators.pairs import co_occurring_pairs
 from quarry.operators.profiling import candidate_keys, null_profile, numeric_summary
@@ -319,6 +320,33 @@ FROM (SELECT user_id, MIN(order_date) AS first_order FROM meal_orders GROUP BY u
 """
 
 
+def load_star_schema(orders: DataFrame, meals: DataFrame, base: str) -> DataFrame:
+    """Store effective ``orders`` as facts with numbered keys to a user, a meal and a date dimension.
+
+    Keys are kept from load to load, and new members are numbered after the highest key. The meal
+    dimension describes each meal by its current row of ``meals``; meals no longer there keep
+    their key. Orders of unknown meals have neither meal key nor revenue.
+    """
+    spark = orders.sparkSession
+    dated = orders.withColumn("day", day_of("order_date"))
+    users = extend_dimension(dated, ["user_id"], "user_key", f"{base}/users")
+    days = extend_dimension(dated, ["day"], "date_key", f"{base}/dates")
+    numbers = extend_dimension(meals, ["meal_id"], "meal_key", f"{base}/meal_keys")
+    publish_version(numbers.join(meals, "meal_id", "left"), f"{base}/meals")
+    priced = read_latest_version(spark, f"{base}/meals").select("meal_id", "meal_key", "meal_price")
+    facts = (dated.join(users, "user_id").join(days, "day").join(priced, "meal_id", "left")
+             .select("order_id", "user_key", "meal_key", "date_key", F.col("order_quantity").alias("quantity"),
+                     (F.col("order_quantity") * F.col("meal_price")).cast("decimal(38,2)").alias("revenue")))
+    publish_version(facts, f"{base}/orders")
+    return read_latest_version(spark, f"{base}/orders")
+
+
+def order_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the effective orders into the stored star schema; returns the fact table."""
+    orders = effective_orders(spark, root, ["user_id", "meal_id", "order_date"])
+    return load_star_schema(orders, read_table(spark, root, "meals"), job_dir(spark, "order_star_schema_load", root))
+
+
 def order_batch_stock_validation(spark: SparkSession, root: str) -> DataFrame:
     """Accept or reject each arrival day's batch as a whole against meal stock.
 

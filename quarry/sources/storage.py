@@ -1,7 +1,7 @@
 """Stored tables that are replaced or extended without deleting anything.
 
 Parquet folders cannot be changed in place, and jobs never remove files of earlier runs.
-Three patterns cover every stored output:
+These patterns cover every stored output:
 
 * **Versions** (:func:`publish_version`): each rebuild writes a new folder ``v=<n>``; a version
   is visible once its write committed (``_SUCCESS``), readers take the newest complete one.
@@ -9,6 +9,8 @@ Three patterns cover every stored output:
   write each unit of work (a batch, a micro-batch) to a fresh attempt folder and then record
   it in a commit table; a retried unit writes a new attempt, and readers use the last
   committed attempt of every unit, so a half-written attempt is never read.
+* **Halves** (:func:`write_split`): a load that keeps some rows and turns others away writes
+  both in one pass.
 * **Run folders** (``quarry.session.run_dir``): one-shot jobs write to a new folder per run.
 """
 
@@ -17,7 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -97,6 +99,24 @@ def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_all_versions(spark: SparkSession, base: str) -> DataFrame | None:
+    """All complete versions of a table whose versions add rows to each other, or None."""
+    _, complete = _versions(spark, base)
+    return spark.read.parquet(*(f"{base}/v={v}" for v in complete)) if complete else None
+
+
+def write_split(df: DataFrame, path: str, test: Column) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once and return (rows passing ``test``, the other rows), as stored.
+
+    The two halves lie in the folders ``passed=true`` and ``passed=false`` of ``path``, so every
+    row is in exactly one of them. A null test counts as false.
+    """
+    df.withColumn("passed", F.coalesce(test, F.lit(False))).write.partitionBy("passed").parquet(path)
+    halves = (f"{path}/passed=true", f"{path}/passed=false")
+    spark = df.sparkSession
+    return tuple(spark.read.schema(df.schema).parquet(half) if path_exists(spark, half) else df.limit(0) for half in halves)
+
+
 def new_attempt() -> str:
     """A new attempt id."""
     return uuid.uuid4().hex[:12]
