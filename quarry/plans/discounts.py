@@ -1,10 +1,9 @@
 """Customer discounts maintained from a change feed, with history, audit and rejections.
 
 The feed holds batches of I/U/D changes per customer (see ``quarry.operators.changes`` for
-the rules). ``run_discount_feed`` applies it batch by batch: each batch is one merge of the
-stored table with that batch's changes. The batch's new table and its change log are written
-to a fresh attempt folder and then the batch is committed (``quarry.sources.storage``). A stopped
-run restarts after the last committed batch, a committed batch is never applied again, and a
+the rules). ``run_discount_feed`` applies it batch by batch: each batch reads and writes only the
+customers it names, and appends to the change log and the history of values before it is
+committed (``quarry.streaming.change_feed``). A stopped run restarts after the last committed batch, a committed batch is never applied again, and a
 batch interrupted before its commit is simply redone in a new attempt. Nothing is deleted.
 """
 
@@ -13,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.changes import merge_changes
 from quarry.operators.tables import guard_changes
 from quarry.session import job_dir, run_dir
-from quarry.sources.storage import attempt_path, commit, committed, new_attempt, read_committed, write_attempt
+from quarry.sources.storage import committed
 from quarry.sources.tables import read_table
+from quarry.streaming.change_feed import apply_changes, read_log, read_state
 
 
 def discount_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -32,37 +31,35 @@ def run_discount_feed(spark: SparkSession, root: str) -> str:
     base = job_dir(spark, "discount_feed", root)
     changes = discount_changes(spark, root)
     done = committed(spark, base, "batch_id")
-    last = done[-1] if done else None
+    if done:
+        changes = changes.where(F.col("batch_id") > done[-1][0])
     # One id per batch: a short list that orders the merges.
-    pending = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()
-               if last is None or r[0] > last[0]]
-    state = spark.read.parquet(attempt_path(base, "state", "batch_id", *last)) if last else None
+    pending = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    if pending:
+        # The feed is read once and laid out by batch.
+        feed = f"{run_dir(spark, 'discount_feed_pending', root)}/changes"
+        changes.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(feed)
     for batch in pending:
-        new_state, log = merge_changes(state, changes.where(F.col("batch_id") == batch))
-        attempt = new_attempt()
-        write_attempt(log, base, "log", "batch_id", batch, attempt)
-        state_path = write_attempt(new_state, base, "state", "batch_id", batch, attempt)
-        commit(spark, base, "batch_id", batch, attempt)
-        state = spark.read.parquet(state_path)
+        rows = spark.read.parquet(f"{feed}/batch_id={batch}").withColumn("batch_id", F.lit(batch).cast("long"))
+        apply_changes(spark, rows, base, "batch_id", batch, history_ops=["U"])
     return base
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_committed(spark, run_discount_feed(spark, root), "batch_id", "log")
+def _log(spark: SparkSession, root: str, name: str = "log") -> DataFrame:
+    return read_log(spark, discount_changes(spark, root), run_discount_feed(spark, root), "batch_id", name)
 
 
 def discount_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Each customer in the table after the last change, with its discount and last change."""
-    base = run_discount_feed(spark, root)
-    last = committed(spark, base, "batch_id")[-1]
-    return spark.read.parquet(attempt_path(base, "state", "batch_id", *last)).select(
-        F.col("key").alias("customer"), F.col("value").alias("discount"), "updated_at", "updated_by")
+    state = read_state(spark, run_discount_feed(spark, root), "batch_id")
+    if state is None:
+        state = discount_changes(spark, root).limit(0).select("key", "value", F.col("changed_at").alias("updated_at"), F.col("changed_by").alias("updated_by"))
+    return state.select(F.col("key").alias("customer"), F.col("value").alias("discount"), "updated_at", "updated_by")
 
 
 def discount_value_history(spark: SparkSession, root: str) -> DataFrame:
     """Old and new discount of every applied update (unchanged values and nulls included)."""
-    log = _log(spark, root)
-    return log.where((F.col("op") == "U") & F.col("applied")).select(
+    return _log(spark, root, "history").select(
         "change_id", F.col("key").alias("customer"), F.col("old_value").alias("old_discount"),
         F.col("value").alias("new_discount"), F.col("changed_at").alias("change_date"))
 

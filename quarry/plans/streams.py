@@ -4,6 +4,10 @@ Each job reads its input table as a file stream (new files only on each run), ru
 available input is processed (``availableNow``) and returns the stored result. Progress lives
 in a checkpoint beside the output, so a rerun with no new input changes nothing and a stopped
 run resumes after its last completed micro-batch.
+
+All files waiting at the start of a run form one micro-batch, so their order does not matter. Of
+the notifications and the change history, files landing later must hold later records; the
+current orders take records in any order.
 """
 
 from __future__ import annotations
@@ -14,16 +18,15 @@ from pyspark.sql import functions as F
 from quarry.plans.discounts import CHANGES_CTE
 from quarry.session import job_dir
 from quarry.sources.tables import table_path
-from quarry.streaming.change_feed import read_history, start_change_history
+from quarry.streaming.change_feed import read_log, start_change_history
 from quarry.streaming.outbox import order_message, read_outbox, start_outbox
 from quarry.streaming.upsert import read_current, start_upsert
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A file stream over ``<name>.parquet`` and ``<name>-*.parquet`` in ``folder``, files or folders of part files."""
     schema = spark.read.parquet(table_path(folder, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"))
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def upsert_orders(spark: SparkSession, stream: DataFrame, base: str, buckets: int = 64) -> DataFrame:
@@ -31,7 +34,8 @@ def upsert_orders(spark: SparkSession, stream: DataFrame, base: str, buckets: in
     # Rows of one order with the same arrival time are copies, so versions are picked per column.
     start_upsert(stream, f"{base}/current", "order_id", "ingested_at", buckets,
                  checkpoint=f"{base}/current/_checkpoint", ties_are_copies=True).awaitTermination()
-    return read_current(spark, f"{base}/current")
+    current = read_current(spark, f"{base}/current", "order_id", "ingested_at", ties_are_copies=True)
+    return spark.createDataFrame([], stream.schema) if current is None else current
 
 
 def meal_orders_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +55,8 @@ def notify_orders(spark: SparkSession, stream: DataFrame, base: str) -> DataFram
     """Run the new-order outbox stream over ``stream`` into ``base``; returns the outbox."""
     start_outbox(stream, base, "order_id", "ingested_at", _render_notification,
                  checkpoint=f"{base}/_checkpoint").awaitTermination()
-    return read_outbox(spark, base).drop("epoch")
+    outbox = read_outbox(spark, base)
+    return _render_notification(spark.createDataFrame([], stream.schema)) if outbox is None else outbox.drop("epoch")
 
 
 def order_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +70,7 @@ def discount_history(spark: SparkSession, stream: DataFrame, base: str) -> DataF
     changes = stream.select("change_id", "batch_id", F.col("customer").alias("key"), "op",
                             F.col("discount").alias("value"), "changed_at", "changed_by")
     start_change_history(changes, base, checkpoint=f"{base}/_checkpoint").awaitTermination()
-    return read_history(spark, base).select(
+    return read_log(spark, spark.createDataFrame([], changes.schema), base, "epoch", "history").select(
         "change_id", "batch_id", F.col("key").alias("customer"), F.col("value").alias("discount"),
         "changed_at", "changed_by")
 

@@ -1,36 +1,59 @@
-"""Streaming application of a change feed, appending row history per micro-batch.
+"""Applying a change feed unit by unit, with a log, row history and the current table.
 
-Each micro-batch merges its changes (replays of change ids applied in earlier epochs are
-dropped) into the table of the last committed epoch, then writes the new table, the change
-log and the history of inserted and updated rows as one attempt of its epoch and commits it.
+A unit (a batch of the feed or a micro-batch of a stream) reads the stored rows of the keys it
+names, merges its changes into them and appends one row of state for each of these keys, beside
+its change log and its history rows (see ``quarry.sources.keyed``). Changes whose id was applied by an
+earlier unit are replays and dropped. Units must come in the order of their changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.changes import merge_changes
-from quarry.sources.storage import attempt_path, commit, committed, new_attempt, read_committed, write_attempt
+from quarry.operators.changes import CHANGE_COLUMNS, STATE_COLUMNS, merge_changes
+from quarry.sources.keyed import WHOLE_EVERY, read_units, touched_buckets, units_since_whole, write_keyed
+from quarry.sources.storage import attempt_path, commit, committed, new_attempt, read_committed
+
+
+def _current(rows: DataFrame, unit: str) -> DataFrame:
+    """The last state row of every key, of keys in the table or removed from it."""
+    return rows.groupBy("key").agg(F.max_by(F.struct(*STATE_COLUMNS[1:], "present"), unit).alias("s")).select("key", "s.*")
 
 
-def change_batch(spark: SparkSession, changes: DataFrame, base: str, epoch: int) -> None:
-    """Apply one micro-batch of changes and commit its table, log and history."""
-    earlier = committed(spark, base, "epoch", below=epoch)
+def read_state(spark: SparkSession, base: str, unit: str) -> DataFrame | None:
+    """The current table (``key``, ``value``, ``updated_at``, ``updated_by``), or None before the first unit."""
+    rows = read_units(spark, base, "state", unit, units_since_whole(spark, base, unit))
+    return None if rows is None else _current(rows, unit).where("present").select(*STATE_COLUMNS)
+
+
+def apply_changes(spark: SparkSession, changes: DataFrame, base: str, unit: str, number: int, history_ops: Sequence[str] = ("I", "U")) -> None:
+    """Apply one unit of changes and commit its state rows, log and history."""
+    units = units_since_whole(spark, base, unit, below=number)
     state = None
-    if earlier:
-        done = read_committed(spark, base, "epoch", "log", below=epoch)
-        if done is not None:
-            changes = changes.join(done.select("change_id"), "change_id", "left_anti")
-        state = spark.read.parquet(attempt_path(base, "state", "epoch", *earlier[-1]))
-    new_state, log = merge_changes(state, changes)
+    if units:
+        buckets = touched_buckets(changes, "key")
+        log = read_units(spark, base, "log", unit, committed(spark, base, unit, below=number), buckets)
+        changes = changes.join(log.select("change_id"), "change_id", "left_anti")
+        rows = read_units(spark, base, "state", unit, units, buckets).join(changes.select("key").distinct(), "key", "left_semi")
+        state = _current(rows, unit).where("present").select(*STATE_COLUMNS)
+    after, log = merge_changes(state, changes)
     attempt = new_attempt()
-    log_path = write_attempt(log, base, "log", "epoch", epoch, attempt)
-    history = spark.read.parquet(log_path).where(F.col("applied") & F.col("op").isin("I", "U"))
-    write_attempt(history, base, "history", "epoch", epoch, attempt)
-    write_attempt(new_state, base, "state", "epoch", epoch, attempt)
-    commit(spark, base, "epoch", epoch, attempt)
+    write_keyed(log, base, "log", "key", unit, number, attempt)
+    stored = spark.read.parquet(attempt_path(base, "log", unit, number, attempt)) if not changes.isEmpty() else log.limit(0)
+    write_keyed(stored.where(F.col("applied") & F.col("op").isin(*history_ops)).drop("_bucket"), base, "history", "key", unit, number, attempt)
+
+    named = stored.select("key").distinct().join(after.withColumn("present", F.lit(True)), "key", "left")
+    named = named.withColumn("present", F.coalesce("present", F.lit(False)))
+    whole = len(units) >= WHOLE_EVERY
+    if whole:
+        rest = _current(read_units(spark, base, "state", unit, units), unit).join(named.select("key"), "key", "left_anti")
+        named = rest.unionByName(named).where("present")
+    write_keyed(named, base, "state", "key", unit, number, attempt)
+    commit(spark, base, unit, number, attempt, whole=whole)
 
 
 def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> StreamingQuery:
@@ -40,12 +63,15 @@ def start_change_history(stream: DataFrame, base: str, checkpoint: str) -> Strea
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        change_batch(spark, batch, base, epoch)
+        apply_changes(spark, batch, base, "epoch", epoch)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_history(spark: SparkSession, base: str) -> DataFrame | None:
-    """The committed history of inserted and updated rows."""
-    return read_committed(spark, base, "epoch", "history")
+def read_log(spark: SparkSession, changes: DataFrame, base: str, unit: str, name: str = "log") -> DataFrame:
+    """The committed log of all ``changes``, or the ``history``: empty before the first unit."""
+    none = changes.limit(0).select(*CHANGE_COLUMNS, F.lit(True).alias("applied"), F.lit(True).alias("present_before"),
+                                   F.col("value").alias("old_value"), F.lit("").alias("reason"))
+    rows = read_committed(spark, base, unit, name, schema=none.withColumn(unit, F.lit(0).cast("long")).schema)
+    return none if rows is None else rows.select(*none.columns)

@@ -1,7 +1,8 @@
 """Notification records for keys seen for the first time, appended to an outbox table.
 
 Each micro-batch keeps the earliest arriving row of every key, drops keys already in the
-committed outbox of earlier epochs, and writes the rest as one attempt of its epoch. Every key
+committed outbox of earlier epochs, and writes the rest as one attempt of its epoch. The outbox
+lies in hash buckets of the key, of which a micro-batch reads those its own keys fall in. Every key
 gets exactly one committed record across restarts. Nothing is sent anywhere: delivery reads
 the outbox.
 """
@@ -15,18 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.versions import first_version
-from quarry.sources.storage import commit, new_attempt, read_committed, write_attempt
+from quarry.sources.keyed import read_units, touched_buckets, write_keyed
+from quarry.sources.storage import commit, committed, new_attempt
 
 
 def outbox_batch(spark: SparkSession, batch: DataFrame, base: str, key: str, arrival: str,
                  render: Callable[[DataFrame], DataFrame], epoch: int) -> None:
     """Append one micro-batch's first-seen keys to the outbox and commit them."""
     firsts = first_version(batch, key, arrival)
-    earlier = read_committed(spark, base, "epoch", "outbox", below=epoch)
+    units = committed(spark, base, "epoch", below=epoch)
+    earlier = read_units(spark, base, "outbox", "epoch", units, touched_buckets(firsts, key)) if units else None
     if earlier is not None:
         firsts = firsts.join(earlier.select(key), key, "left_anti")
     attempt = new_attempt()
-    write_attempt(render(firsts), base, "outbox", "epoch", epoch, attempt)
+    write_keyed(render(firsts), base, "outbox", key, "epoch", epoch, attempt)
     commit(spark, base, "epoch", epoch, attempt)
 
 
@@ -46,7 +49,7 @@ def start_outbox(stream: DataFrame, base: str, key: str, arrival: str,
 
 def read_outbox(spark: SparkSession, base: str) -> DataFrame | None:
     """The committed outbox records."""
-    return read_committed(spark, base, "epoch", "outbox")
+    return read_units(spark, base, "outbox", "epoch", committed(spark, base, "epoch"))
 
 
 def order_message(order_id: Column, user_id: Column) -> Column:

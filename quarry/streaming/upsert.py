@@ -1,66 +1,35 @@
 """Incremental upsert of arriving records into a current-version table.
 
-The table is split into hash buckets of the key. Each micro-batch only touches the buckets its
-keys fall in: it reads their current files, keeps the latest version of every key among stored
-and arriving rows, writes those buckets anew in a fresh attempt folder of its epoch and commits
-the attempt with the list of buckets it wrote. The current file of a bucket is the one written
-by the last committed epoch that touched it, so nothing is deleted and a replayed micro-batch
-leaves the table as it was (keeping the latest version is idempotent).
+A micro-batch appends the latest version of each key that it holds; nothing stored is read or
+rewritten for it. Reading picks the latest version among what was appended, and now and then a
+micro-batch writes the whole table anew (see ``quarry.sources.keyed``). Keeping the latest version
+is idempotent, so a replayed micro-batch leaves the table as it was, and records may arrive in
+any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.versions import latest_version
-from quarry.sources.storage import attempt_path, commit, commits, new_attempt, path_exists, write_attempt
-
-
-def bucket_of(key: str, buckets: int):
-    """Hash bucket (0 .. buckets - 1) of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def bucket_files(spark: SparkSession, target: str, wanted: list[int] | None = None,
-                 below: int | None = None) -> list[str]:
-    """Folders holding the current rows of each bucket (one per bucket; bounded by the bucket count)."""
-    table = commits(spark, target)
-    if table is None:
-        return []
-    if below is not None:
-        table = table.where(F.col("epoch") < below)
-    last_attempt = table.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("epoch").orderBy(F.col("_order").desc()))).where("_rank = 1")
-    per_bucket = (last_attempt.select("epoch", "attempt", F.explode("buckets").alias("bucket"))
-                  .groupBy("bucket").agg(F.max_by(F.struct("epoch", "attempt"), "epoch").alias("w")))
-    if wanted is not None:
-        per_bucket = per_bucket.where(F.col("bucket").isin(*wanted))
-    paths = [f"{attempt_path(target, 'table', 'epoch', r.w.epoch, r.w.attempt)}/_bucket={r.bucket}"
-             for r in per_bucket.collect()]
-    return [p for p in paths if path_exists(spark, p)]
+from quarry.sources.keyed import BUCKETS, WHOLE_EVERY, read_units, units_since_whole, write_keyed
+from quarry.sources.storage import commit, new_attempt
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, version: str,
                  buckets: int, epoch: int, ties_are_copies: bool = False) -> None:
-    """Merge one micro-batch into the buckets it touches and commit the new bucket files."""
-    arriving = batch.withColumn("_bucket", bucket_of(key, buckets))
-    touched = sorted(r[0] for r in arriving.select("_bucket").distinct().collect())
-    rows = arriving
-    stored_paths = bucket_files(spark, target, touched, below=epoch)
-    if stored_paths:
-        stored = (spark.read.option("basePath", f"{target}/table").parquet(*stored_paths)
-                  .drop("epoch", "attempt"))
-        rows = stored.select(*arriving.columns).unionByName(arriving)
-    merged = latest_version(rows, key, version, ties_are_copies)
+    """Append one micro-batch's latest versions, or the whole table when its turn has come."""
+    units = units_since_whole(spark, target, "epoch", below=epoch)
+    whole = len(units) >= WHOLE_EVERY
+    if whole:
+        batch = read_units(spark, target, "table", "epoch", units).select(*batch.columns).unionByName(batch)
     attempt = new_attempt()
-    write_attempt(merged.hint("rebalance", "_bucket"), target, "table", "epoch", epoch, attempt,
-                  partition_by=["_bucket"])
-    commit(spark, target, "epoch", epoch, attempt, buckets=touched)
+    write_keyed(latest_version(batch, key, version, ties_are_copies), target, "table", key, "epoch", epoch, attempt, buckets)
+    commit(spark, target, "epoch", epoch, attempt, whole=whole)
 
 
-def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets: int = 64,
+def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets: int = BUCKETS,
                  checkpoint: str | None = None, ties_are_copies: bool = False) -> StreamingQuery:
     """Run the upsert over every available input, then stop (``availableNow``).
 
@@ -79,8 +48,7 @@ def start_upsert(stream: DataFrame, target: str, key: str, version: str, buckets
             .trigger(availableNow=True).start())
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of every key: the last committed file of each bucket."""
-    paths = bucket_files(spark, target)
-    return (spark.read.option("basePath", f"{target}/table").parquet(*paths)
-            .drop("epoch", "attempt", "_bucket"))
+def read_current(spark: SparkSession, target: str, key: str, version: str, ties_are_copies: bool = False) -> DataFrame | None:
+    """The current version of every key, or None before the first record."""
+    rows = read_units(spark, target, "table", "epoch", units_since_whole(spark, target, "epoch"))
+    return None if rows is None else latest_version(rows.drop("epoch"), key, version, ties_are_copies)
