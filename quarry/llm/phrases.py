@@ -32,7 +32,7 @@ from quarry.session import ensure_checkpoint_dir
 LONGEST, LEAST = 5, 100
 MAP_BITS = 2 ** 27
 # Occurrences counted at once in a task, and words remembered for each language.
-HELD, MEMORY = 4_000_000, 200_000
+HELD, MEMORY = 2_000_000, 100_000
 # One task of this many spells phrases first.
 TURNS = 16
 # Characters that end a piece, and tab beside the space between words.
@@ -95,12 +95,16 @@ def occurrences(docs: DataFrame, frequent: bytes) -> DataFrame:
         marks = _opened(frequent)
         memories: dict[str, WordHashes] = {}
         for batch in batches:
-            relation = []
+            relation, held = [], 0
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 memory = memories.setdefault(lang, WordHashes(_seed(lang), MEMORY))
                 memory[b"\n"] = BORDER
                 hashes = memory.array(_words(text.as_py()))
                 relation.append(np.where(_runs(hashes, 1, marks)[1], hashes, np.uint64(BORDER)))
+                held += len(hashes)
+                if held >= MEMORY:
+                    yield pa.RecordBatch.from_arrays([_arrays(relation)], names=["words"])
+                    relation, held = [], 0
             yield pa.RecordBatch.from_arrays([_arrays(relation)], names=["words"])
 
     return map_batches(_marked(docs), step, "words array<long>")
