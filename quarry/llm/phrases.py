@@ -134,7 +134,7 @@ def _runs(words: np.ndarray, width: int, frequent: np.ndarray) -> tuple[np.ndarr
     """Hashes of all runs of ``width`` words, and which of them are within a piece and in the map."""
     runs = run_hashes(words, width)
     edges = np.concatenate([[0], np.cumsum(words == BORDER)])
-    slot = runs & np.uint64(MAP_BITS - 1)
+    slot = runs & np.uint64(64 * len(frequent) - 1)
     set_bits = (frequent[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1)
     return runs, (set_bits == 1) & (edges[width:] == edges[:len(runs)])
 

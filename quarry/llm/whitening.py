@@ -57,7 +57,7 @@ def _weighted_products(distinct: DataFrame, total: int, sums: np.ndarray, basis:
 
     parts = map_batches(distinct.select("x", "weight"), step, "cell long, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("part")).toPandas().sort_values("cell")["part"].to_numpy()
-    return cells.reshape(basis.shape[1], -1) / total
+    return cells.reshape(basis.shape[1], basis.shape[1]) / total
 
 
 def whiten(vectors: DataFrame, folder: str, components: int = COMPONENTS, count_copies: bool = True) -> DataFrame:
@@ -121,4 +121,4 @@ def whiten(vectors: DataFrame, folder: str, components: int = COMPONENTS, count_
     placed = map_batches(distinct.select("key", "x"), project, f"key {key}, deviation decimal(38,0), whitened array<double>")
     return (rows.select("vec_id", "key").join(placed, "key")
             .select("vec_id", F.lit(total).cast("long").alias("n"), "deviation", "whitened",
-                    F.lit(explained).cast("array<double>").alias("explained"), F.lit(error).alias("identity_error")))
+                    F.array(*map(F.lit, explained)).cast("array<double>").alias("explained"), F.lit(error).alias("identity_error")))
