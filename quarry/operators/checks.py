@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the values of ``columns``: equal for equal rows, nulls included."""
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"d{seed}") for seed in (1, 2)])
+
+
 def key_violations(df: DataFrame, key: str, version: str | None = None) -> DataFrame:
     """Key values held by more than one row, plus one row for null keys if there are any.
 
@@ -17,9 +23,10 @@ def key_violations(df: DataFrame, key: str, version: str | None = None) -> DataF
 
     Exact repeats are collapsed first, with their counts, in an aggregate that combines on the
     map side, so a row replayed many times moves once; the per-key aggregate then needs at
-    most one distinct count.
+    most one distinct count. Rows are compared, and moved, as digests.
     """
-    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    kept = list(dict.fromkeys([key, *([version] if version else [])]))
+    full = df.select(*kept, row_digest(df.columns).alias("_row")).groupBy(*kept, "_row").agg(F.count(F.lit(1)).alias("_n"))
     aggs = [F.sum("_n").alias("rows")]
     if version:
         aggs.append(F.count_distinct(version).alias("versions"))

@@ -415,8 +415,10 @@ FROM r GROUP BY eatery
 
 def revenue_rollup_eatery_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by eatery and month, with eatery subtotals (level 1) and a grand total (level 2)."""
-    rolled = (priced_orders(spark, root, ["order_date"])
-              .rollup("eatery", month_start("order_date").alias("delivr_month"))
+    # Summed per eatery and month first, so few rows are multiplied by the levels.
+    finest = (priced_orders(spark, root, ["order_date"]).groupBy("eatery", month_start("order_date").alias("delivr_month"))
+              .agg(F.sum("revenue").alias("revenue")))
+    rolled = (finest.rollup("eatery", "delivr_month")
               .agg(money(F.sum("revenue")).alias("revenue"), F.grouping_id().alias("_gid")))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
     return rolled.select("eatery", "delivr_month", level.alias("level"), "revenue")
@@ -432,9 +434,11 @@ FROM priced GROUP BY ROLLUP (eatery, CAST(date_trunc('month', order_date) AS DAT
 
 def order_cube_eatery_channel(spark: SparkSession, root: str) -> DataFrame:
     """Order and quantity totals for every combination of eatery and channel, with subtotals."""
-    cubed = (priced_orders(spark, root, ["channel"]).cube("eatery", "channel")
-             .agg(F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("orders"),
-                  F.sum("order_quantity").cast("bigint").alias("quantity")))
+    finest = (priced_orders(spark, root, ["channel"]).groupBy("eatery", "channel")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_quantity").alias("quantity")))
+    cubed = (finest.cube("eatery", "channel")
+             .agg(F.grouping_id().cast("int").alias("grouping"), F.sum("orders").alias("orders"),
+                  F.sum("quantity").cast("bigint").alias("quantity")))
     return cubed.select("eatery", "channel", "grouping", "orders", "quantity")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import hours_between
 from quarry.functions.text import ellipsis, major_category, standardize_label
-from quarry.operators.checks import fixed_digits_violations
+from quarry.operators.checks import fixed_digits_violations, row_digest
 from quarry.operators.tables import normalize
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
@@ -55,7 +55,8 @@ def contact_flags(description: Column) -> tuple[Column, Column]:
 def request_contact_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Per request: whether the description holds an e-mail address or a phone-number pattern."""
     email, phone = contact_flags(F.col("description"))
-    return distinct_requests(spark, root, ["description"]).select("id", email.alias("email"), phone.alias("phone"))
+    # Copies of a request give equal flags, so the text itself is never moved.
+    return read_table(spark, root, "service_requests").select("id", email.alias("email"), phone.alias("phone")).distinct()
 
 
 REQUEST_CONTACT_INDICATORS_SQL = """
@@ -68,8 +69,8 @@ FROM (SELECT DISTINCT * FROM service_requests)
 def request_description_preview(spark: SparkSession, root: str, width: int = 50) -> DataFrame:
     """First-person descriptions (starting ``'I '``) cut to ``width`` characters plus '...'."""
     d = F.col("description")
-    return (distinct_requests(spark, root, ["description"]).where(d.startswith("I "))
-            .select("id", ellipsis(d, width).alias("preview")))
+    return (read_table(spark, root, "service_requests").where(d.startswith("I "))
+            .select("id", ellipsis(d, width).alias("preview")).distinct())
 
 
 REQUEST_DESCRIPTION_PREVIEW_SQL = """
@@ -149,8 +150,8 @@ def request_text_stats(spark: SparkSession, root: str) -> DataFrame:
     The shortest length is a scalar subquery, so no window gathers all requests in one task.
     """
     d = F.col("description")
-    stats = distinct_requests(spark, root, ["description"]).select(
-        "id", F.length(d).alias("chars"), F.regexp_count(d, F.lit(r"\S+")).alias("words"))
+    stats = read_table(spark, root, "service_requests").select(
+        "id", F.length(d).alias("chars"), F.regexp_count(d, F.lit(r"\S+")).alias("words")).distinct()
     shortest = stats.where(F.col("chars") > 0).agg(F.min("chars")).scalar()
     return stats.select("id", "chars", F.col("words").cast("int").alias("words"),
                         F.coalesce((F.col("chars") > 0) & (F.col("chars") == shortest), F.lit(False))
@@ -218,12 +219,12 @@ WHERE zip IS NOT NULL AND NOT regexp_full_match(zip, '[0-9]{5}')
 def service_request_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids held by several rows, and whether all copies agree in every column.
 
-    Identical rows are collapsed first with their counts (combined on the map side, nulls
-    grouping together), so an id's copies agree exactly when one distinct row remains.
+    Rows are compared by digests: an id's copies agree when the smallest and the largest of theirs
+    are the same, which one aggregate finds.
     """
     raw = read_table(spark, root, "service_requests")
-    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (full.groupBy("id").agg(F.sum("_n").alias("rows"), (F.count(F.lit(1)) == 1).alias("identical"))
+    rows = raw.select("id", row_digest(raw.columns).alias("_row"))
+    return (rows.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), (F.min("_row") == F.max("_row")).alias("identical"))
             .where(F.col("rows") > 1))
 
 

@@ -50,3 +50,18 @@ def test_report_plan_shape(spark, job):
                 k -= 1
             feeder = parsed.get(k, ("", ""))[0]
             assert any(t in feeder for t in ("Aggregate", "Exchange", "Join", "Generate", "Range")), feeder
+
+
+@pytest.mark.parametrize("job", [requests.request_text_stats, requests.request_contact_indicators, requests.request_description_preview,
+                                 requests.service_request_duplicate_ids], ids=lambda j: j.__name__)
+def test_descriptions_are_not_shuffled(spark, job):
+    for name, body in nodes(physical_plan(spark, job(spark, data_root("sf0.001")))).values():
+        if name.startswith("Exchange"):
+            assert "description" not in body
+
+
+@pytest.mark.parametrize("job", [delivery.order_cube_eatery_channel, delivery.revenue_rollup_eatery_month], ids=lambda j: j.__name__)
+def test_rows_are_summed_before_they_are_multiplied(spark, job):
+    parsed = nodes(physical_plan(spark, job(spark, data_root("sf0.001"))))
+    expand = next(n for n, (name, _) in parsed.items() if name.startswith("Expand"))
+    assert "HashAggregate" in parsed[expand - 1][0]
