@@ -1,9 +1,9 @@
 """Tables with one current row per key, kept as appended changes.
 
-Each unit of work (a batch, a micro-batch) writes only the rows of the keys it names, split into
-hash buckets of the key, and commits them (``quarry.sources.storage``). The current row of a key
-is found among the units' rows on reading, and a unit that needs the rows of some keys reads only
-their buckets. Every ``WHOLE_EVERY`` units one writes the whole table instead, and readers start
+Each unit of work (a batch, a micro-batch) writes only the rows of the keys it names, sorted by
+hash bucket of the key, and commits them (``quarry.sources.storage``). The current row of a key
+is found among the units' rows on reading, and a unit that needs the rows of some keys asks for
+their buckets, so Parquet's statistics skip most of the rest. Every ``WHOLE_EVERY`` units one writes the whole table instead, and readers start
 from there, so neither the cost of a unit nor the number of files to read grows with the history.
 """
 
@@ -53,6 +53,6 @@ def read_units(spark: SparkSession, base: str, name: str, unit: str, units: Sequ
 
 
 def write_keyed(rows: DataFrame, base: str, name: str, key: str, unit: str, value: int, attempt: str, buckets: int = BUCKETS) -> None:
-    """Write the rows of one unit, a folder per bucket."""
-    placed = rows.withColumn("_bucket", bucket_of(key, buckets)).hint("rebalance", "_bucket")
-    write_attempt(placed, base, name, unit, value, attempt, partition_by=["_bucket"])
+    """Write the rows of one unit, sorted by bucket."""
+    placed = rows.withColumn("_bucket", bucket_of(key, buckets)).hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+    write_attempt(placed, base, name, unit, value, attempt)

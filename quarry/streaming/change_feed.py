@@ -43,7 +43,7 @@ def apply_changes(spark: SparkSession, changes: DataFrame, base: str, unit: str,
     after, log = merge_changes(state, changes)
     attempt = new_attempt()
     write_keyed(log, base, "log", "key", unit, number, attempt)
-    stored = spark.read.parquet(attempt_path(base, "log", unit, number, attempt)) if not changes.isEmpty() else log.limit(0)
+    stored = spark.read.parquet(attempt_path(base, "log", unit, number, attempt))
     write_keyed(stored.where(F.col("applied") & F.col("op").isin(*history_ops)).drop("_bucket"), base, "history", "key", unit, number, attempt)
 
     named = stored.select("key").distinct().join(after.withColumn("present", F.lit(True)), "key", "left")
