@@ -109,6 +109,25 @@ def test_toxicity_learns_made_up_insults(spark):
     assert toxicity.drop_toxic(docs(spark, rows), untrained).count() == 400
 
 
+def test_toxicity_windows_cover_the_running_text():
+    text = "Extraordinariness 2024 in  a\nline " + "无空格的文本" * 20
+    running = toxicity.running_text(text)
+    found = list(toxicity.windows(running))
+    assert running.startswith(b" extraordinariness 2024 in a line ") and running.endswith("文本 ".encode())
+    assert found[0] + b"".join(w[toxicity.WINDOW - toxicity.STEP:] for w in found[1:]) == running
+    assert list(toxicity.windows(toxicity.running_text(None))) == []
+
+
+@pytest.mark.parametrize("insult", ["extraordinarygrumblefoot", "40917 28356", "无空格的坏词语在此处"])
+def test_toxicity_reads_ends_of_words_digits_and_text_without_spaces(spark, insult):
+    # The insults are made up for the test; each ordinary text holds the harmless counterpart.
+    harmless = {"e": "extraordinarylandscapes", "4": "10422 77301", "无": "无空格的好文本在这里"}[insult[0]]
+    rows = [(i, sentence(i, 40) + f" {insult if i % 4 == 0 else harmless} " + sentence(i + 1, 20)) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    score = toxicity.fit(docs(spark, rows), labels).scorer()
+    assert sum((score(text) >= 0.5) == (i % 4 == 0) for i, text in rows[300:]) >= 95
+
+
 @pytest.mark.parametrize("page, text", [
     ("<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One<b>two</b>\n three<p>four<div class='ad'>Buy</div></article><footer>F</footer>", "A & B Onetwo three four"),
     ("<div class='post-12'><p>Long enough text here</p></div><div class='sidebar'>More</div><script>var a='</p>';</script>", "Long enough text here"),
