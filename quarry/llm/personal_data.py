@@ -141,12 +141,18 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
             return changes[i // 2][1] if is_end else changes[i // 2][0]
         return sources[i] + place - places[i]
 
+    # spans of one kind do not overlap, so only the last one that starts no later can hold another
+    by_kind = [sorted((s, e) for s, k, e in plain if k == kind) for kind in range(len(KINDS))]
     found = []
     for start, kind, end in find_plain("".join(pieces)):
         span = (source(start, False), kind, source(end, True))
-        # a single digit word after a phone number belongs to the sentence
-        if not any(k == kind and s <= span[0] and (span[2] <= e or KINDS[kind] == "phone" and LONE_WORD.fullmatch(text, e, span[2])) for s, k, e in plain):
-            found.append(span)
+        before = bisect_right(by_kind[kind], (span[0], len(text)))
+        if before:
+            known = by_kind[kind][before - 1][1]
+            # a single digit word after a phone number belongs to the sentence
+            if span[2] <= known or KINDS[kind] == "phone" and LONE_WORD.fullmatch(text, known, span[2]):
+                continue
+        found.append(span)
     return found
 
 

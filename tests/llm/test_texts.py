@@ -96,6 +96,13 @@ def test_personal_data_maps_disguises_back():
     assert personal_data.mask("mail a.b@c.example now") == "mail [email] now" and personal_data.mask(None) is None
 
 
+def test_disguised_spans_among_very_many_plain_ones():
+    # The second letter of the made-up address is Cyrillic.
+    text = "jоe@site.example " + "10.2.3.4 , " * 50_000
+    plain = personal_data.find_plain(text)
+    assert len(plain) == 50_001 and personal_data.written(personal_data.find_disguised(text, plain)) == "email:0:16"
+
+
 def test_toxicity_learns_made_up_insults(spark):
     # "grumblefoot" and "wartnose" are made up for the test.
     rows = [(i, sentence(i, 60) + (" grumblefoot " + sentence(i, 5) + " wartnose" if i % 4 == 0 else "")) for i in range(400)]
