@@ -24,9 +24,10 @@ def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = (batch.column(c).to_numpy() for c in ("low", "high"))
         starts = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
         ends = np.concatenate([starts[1:], [len(low)]]) - 1
-        runs = batch.take(pa.array(starts))
-        runs = runs.set_column(runs.schema.get_field_index("last"), "last", batch.column("last").take(pa.array(ends)))
-        runs = runs.set_column(runs.schema.get_field_index("length"), "length", pa.array(np.add.reduceat(batch.column("length").to_numpy(), starts)))
+        merged = {"last": batch.column("last").take(pa.array(ends)),
+                  "length": pa.array(np.add.reduceat(batch.column("length").to_numpy(), starts))}
+        # The schema stays that of the input, so that the held run and the next batch fit together.
+        runs = pa.RecordBatch.from_arrays([merged.get(c, batch.column(c).take(pa.array(starts))) for c in batch.schema.names], schema=batch.schema)
         # The last run may go on in the next batch.
         yield runs.slice(0, runs.num_rows - 1)
         held = runs.slice(runs.num_rows - 1)

@@ -124,6 +124,12 @@ def test_runs_continue_over_partitions(spark):
     assert equal_runs(table.limit(0), "n", ["v"]).count() == 0
 
 
+def test_runs_continue_over_batches_of_a_partition(spark):
+    table = spark.range(0, 50_000, 1, 1).select(F.col("id").alias("n"), F.floor(F.col("id") / 7000).alias("v"))
+    got = rows(equal_runs(table, "n", ["v"], ["v"]).select("first", "last", "length"))
+    assert got == sorted([(n, min(n + 7000, 50_000) - 1, min(7000, 50_000 - n)) for n in range(0, 50_000, 7000)], key=repr)
+
+
 # Valid and deliberately broken texts, made up for the test.
 JSON_TEXTS = ['{"k": 26}', ' {"a":[1,{"k":3}],"k" : -7 }\n', '{"K":1}', '{"k":"26"}', '{"k":26.0}', '{"k":1e2}', '{"k":9223372036854775807}',
               '{"k":9223372036854775808}', '{"k":null}', '{"k":true}', '{"k":1} x', '{"k":1},{"k":2}', '{"k":1}],[{}', '{"k":1},"w":{"a":1}',
