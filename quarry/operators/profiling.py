@@ -1,8 +1,9 @@
-"""Column profiles computed in one pass over a table: nulls, numeric summaries, key tests."""
+"""Column profiles of a table: nulls, numeric summaries, key tests."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,14 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def candidate_keys(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
     """Whether each column set identifies the rows: distinct tuples against all rows.
 
-    Tuples are compared as structs, so a tuple holding a null counts as one value.
+    A tuple holding a null counts as one value. Each set is counted by itself: several distinct
+    counts in one aggregate would copy every row for each set and hold all copies together.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_distinct(F.struct(*cols)).alias(f"_d{i}") for i, cols in enumerate(column_sets)]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(",".join(cols)).alias("columns"), F.col("_rows").alias("rows"),
-                     F.col(f"_d{i}").alias("distinct"), (F.col(f"_d{i}") == F.col("_rows")).alias("is_key"))
-            for i, cols in enumerate(column_sets)]
-    return wide.select(F.inline(F.array(*rows)))
+    rows = df.agg(F.count(F.lit(1)))
+    counts = [df.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct")).select(F.lit(",".join(cols)).alias("columns"), "distinct")
+              for cols in column_sets]
+    return (reduce(DataFrame.unionAll, counts).select("columns", rows.scalar().alias("rows"), "distinct")
+            .withColumn("is_key", F.col("distinct") == F.col("rows")))
 
 
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:

@@ -62,6 +62,8 @@ def test_profiles(spark):
     assert prof == {"k": (1, 3, 1), "x": (2, 3, 1), "s": (3, 3, 1)}
     keys = {r.columns: r.is_key for r in candidate_keys(df, [["k"], ["k", "x"]]).collect()}
     assert keys == {"k": False, "k,x": True}
+    # No row is copied for each column set.
+    assert "Expand" not in candidate_keys(df, [["k"], ["k", "x"]])._jdf.queryExecution().toString()
     const = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, None)], "a double, b double")
     m = {r.measure: (r.a, r.b) for r in correlation_matrix(const, ["a", "b"]).collect()}
     assert m["a"][0] == 1.0 and m["a"][1] is None and m["b"][1] is None
