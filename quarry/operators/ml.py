@@ -21,6 +21,17 @@ def hash_split(df: DataFrame, key: str, train_fraction: float, seed: int = 42) -
             marked.where(F.col("_u") >= train_fraction).drop("_u"))
 
 
+def short_ids(df: DataFrame, column: str) -> DataFrame:
+    """``column`` as 32-bit ids, which is all that ALS takes.
+
+    Ids that fit stay as they are. If any does not, all are replaced by consecutive numbers in their order.
+    """
+    if not df.where(~F.col(column).between(-2 ** 31, 2 ** 31 - 1)).isEmpty():
+        numbers = number_rows(df.select(column).distinct(), [column], name="_short")
+        df = df.join(numbers, column).withColumn(column, F.col("_short")).drop("_short")
+    return df.withColumn(column, F.col(column).cast("int"))
+
+
 def balance_classes(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
     """All positive rows and exactly min(positives, negatives) negatives, chosen repeatably.
 

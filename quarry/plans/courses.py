@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start
+from quarry.operators.ml import short_ids
 from quarry.operators.relational import change_since_start
 from quarry.operators.versions import latest_version
 from quarry.plans.order_feed import hash_sample
@@ -149,8 +150,8 @@ def course_rating_factorization(spark: SparkSession, root: str, rank: int = 10,
     whose user or course is unknown to training are dropped (cold start). The baseline
     predicts the training mean for every scored pair.
     """
-    current = current_ratings(spark, root).select(
-        F.col("user_id").cast("int").alias("user"), F.col("course_id").cast("int").alias("item"), "rating")
+    current = current_ratings(spark, root).select(F.col("user_id").alias("user"), F.col("course_id").alias("item"), "rating")
+    current = short_ids(short_ids(current, "user"), "item")
     keyed = current.withColumn("_pair", F.concat_ws(":", "user", "item"))
     train = hash_sample(keyed, "_pair", 0.8, seed).drop("_pair")
     test = keyed.join(train.select("user", "item"), ["user", "item"], "left_anti").drop("_pair")

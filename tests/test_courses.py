@@ -51,3 +51,10 @@ def test_factorization_beats_the_mean(spark):
     row = c.course_rating_factorization(spark, data_root("sf0.1")).first()
     assert row.test_pairs >= 1000
     assert row.mse < row.baseline_mse
+
+
+def test_factorization_of_ids_beyond_32_bits(spark, scratch_dir):
+    ratings = spark.read.parquet(f"{data_root('sf0.01')}/course_ratings.parquet")
+    ratings.withColumns({k: ratings[k] + 10 ** 12 for k in ("user_id", "course_id")}).write.parquet(f"{scratch_dir}/course_ratings.parquet")
+    row = c.course_rating_factorization(spark, scratch_dir).first()
+    assert row.test_pairs > 0 and row.mse > 0
