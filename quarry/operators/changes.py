@@ -33,7 +33,10 @@ STATE_COLUMNS = ["key", "value", "updated_at", "updated_by"]
 
 def _change_rows(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     spark = changes.sparkSession
-    distinct = changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"]).withColumn("_seed", F.lit(False))
+    # Of a replayed change, the copy in the earliest batch counts.
+    rest = F.struct("batch_id", "changed_at", *[c for c in CHANGE_COLUMNS if c not in ("change_id", "batch_id", "changed_at")])
+    distinct = (changes.groupBy("change_id").agg(F.min(rest).alias("c")).select("change_id", "c.*").select(*CHANGE_COLUMNS)
+                .withColumn("_seed", F.lit(False)))
     if state is None:
         state = spark.createDataFrame([], changes.select(
             F.col("key"), F.col("value"), F.col("changed_at").alias("updated_at"),

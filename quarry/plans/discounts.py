@@ -1,10 +1,11 @@
 """Customer discounts maintained from a change feed, with history, audit and rejections.
 
 The feed holds batches of I/U/D changes per customer (see ``quarry.operators.changes`` for
-the rules). ``run_discount_feed`` applies it batch by batch: each batch reads and writes only the
-customers it names, and appends to the change log and the history of values before it is
-committed (``quarry.streaming.change_feed``). A stopped run restarts after the last committed batch, a committed batch is never applied again, and a
-batch interrupted before its commit is simply redone in a new attempt. Nothing is deleted.
+the rules). ``run_discount_feed`` merges the waiting batches in order, many in one pass over the
+data, and keeps the table's state after each of them. A pass reads and writes only the
+customers it names, and appends to the change log and the history of values before its batches are
+committed (``quarry.streaming.change_feed``). A stopped run restarts after the last committed batch, a committed batch is never applied again, and
+batches interrupted before their commit are simply redone in a new attempt. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -26,32 +27,38 @@ def discount_changes(spark: SparkSession, root: str) -> DataFrame:
         "changed_at", "changed_by")
 
 
-def run_discount_feed(spark: SparkSession, root: str) -> str:
+# Changes merged in one pass. It takes whole batches, at least one.
+PASS_CHANGES = 5_000_000
+
+
+def run_discount_feed(spark: SparkSession, root: str, pass_changes: int = PASS_CHANGES) -> str:
     """Apply every batch after the last committed one, in batch order; returns the job folder."""
     base = job_dir(spark, "discount_feed", root)
     changes = discount_changes(spark, root)
-    done = committed(spark, base, "batch_id")
+    done = committed(spark, base, "through")  # the last batch of every pass
     if done:
         changes = changes.where(F.col("batch_id") > done[-1][0])
-    # One id per batch: a short list that orders the merges.
-    pending = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
-    if pending:
-        # The feed is read once and laid out by batch.
-        feed = f"{run_dir(spark, 'discount_feed_pending', root)}/changes"
-        changes.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(feed)
-    for batch in pending:
-        rows = spark.read.parquet(f"{feed}/batch_id={batch}").withColumn("batch_id", F.lit(batch).cast("long"))
-        apply_changes(spark, rows, base, "batch_id", batch, history_ops=["U"])
+    # One row per batch: a short list that orders the merges.
+    waiting = changes.groupBy("batch_id").count().orderBy("batch_id").collect()
+    passes, held = [], 0
+    for batch, size in waiting:
+        if passes and held + size <= pass_changes:
+            passes[-1][1], held = batch, held + size
+        else:
+            passes.append([batch, batch])
+            held = size
+    for first, last in passes:
+        apply_changes(spark, changes.where(F.col("batch_id").between(first, last)), base, "through", last, history_ops=["U"])
     return base
 
 
 def _log(spark: SparkSession, root: str, name: str = "log") -> DataFrame:
-    return read_log(spark, discount_changes(spark, root), run_discount_feed(spark, root), "batch_id", name)
+    return read_log(spark, discount_changes(spark, root), run_discount_feed(spark, root), "through", name)
 
 
 def discount_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Each customer in the table after the last change, with its discount and last change."""
-    state = read_state(spark, run_discount_feed(spark, root), "batch_id")
+    state = read_state(spark, run_discount_feed(spark, root), "through")
     if state is None:
         state = discount_changes(spark, root).limit(0).select("key", "value", F.col("changed_at").alias("updated_at"), F.col("changed_by").alias("updated_by"))
     return state.select(F.col("key").alias("customer"), F.col("value").alias("discount"), "updated_at", "updated_by")

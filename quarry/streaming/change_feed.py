@@ -1,8 +1,8 @@
 """Applying a change feed unit by unit, with a log, row history and the current table.
 
-A unit (a batch of the feed or a micro-batch of a stream) reads the stored rows of the keys it
-names, merges its changes into them and appends one row of state for each of these keys, beside
-its change log and its history rows (see ``quarry.sources.keyed``). Changes whose id was applied by an
+A unit (consecutive batches of the feed or a micro-batch of a stream) reads the stored rows of the keys it
+names and merges its changes into them, batch after batch in one pass. It appends the state of each key
+after every batch that names it, beside its change log and its history rows (see ``quarry.sources.keyed``). Changes whose id was applied by an
 earlier unit are replays and dropped. Units must come in the order of their changes.
 """
 
@@ -21,7 +21,16 @@ from quarry.sources.storage import attempt_path, commit, committed, new_attempt,
 
 def _current(rows: DataFrame, unit: str) -> DataFrame:
     """The last state row of every key, of keys in the table or removed from it."""
-    return rows.groupBy("key").agg(F.max_by(F.struct(*STATE_COLUMNS[1:], "present"), unit).alias("s")).select("key", "s.*")
+    last = F.max_by(F.struct(*STATE_COLUMNS[1:], "present", "batch_id"), F.struct(unit, "batch_id"))
+    return rows.groupBy("key").agg(last.alias("s")).select("key", "s.*")
+
+
+def _after_batches(log: DataFrame) -> DataFrame:
+    """The state of every key after each batch that names it, from the log of its changes."""
+    present = F.when(F.col("op") == "I", True).when(F.col("op") == "D", False).otherwise(F.col("present_before"))
+    state = F.struct("value", F.col("changed_at").alias("updated_at"), F.col("changed_by").alias("updated_by"), present.alias("present"))
+    return (log.groupBy("key", "batch_id").agg(F.max_by(state, F.struct("changed_at", "change_id")).alias("s"))
+            .select("key", "batch_id", "s.*"))
 
 
 def read_state(spark: SparkSession, base: str, unit: str) -> DataFrame | None:
@@ -40,18 +49,17 @@ def apply_changes(spark: SparkSession, changes: DataFrame, base: str, unit: str,
         changes = changes.join(log.select("change_id"), "change_id", "left_anti")
         rows = read_units(spark, base, "state", unit, units, buckets).join(changes.select("key").distinct(), "key", "left_semi")
         state = _current(rows, unit).where("present").select(*STATE_COLUMNS)
-    after, log = merge_changes(state, changes)
+    _, log = merge_changes(state, changes)
     attempt = new_attempt()
     write_keyed(log, base, "log", "key", unit, number, attempt)
     stored = spark.read.parquet(attempt_path(base, "log", unit, number, attempt))
     write_keyed(stored.where(F.col("applied") & F.col("op").isin(*history_ops)).drop("_bucket"), base, "history", "key", unit, number, attempt)
 
-    named = stored.select("key").distinct().join(after.withColumn("present", F.lit(True)), "key", "left")
-    named = named.withColumn("present", F.coalesce("present", F.lit(False)))
+    named = _after_batches(stored)
     whole = len(units) >= WHOLE_EVERY
     if whole:
         rest = _current(read_units(spark, base, "state", unit, units), unit).join(named.select("key"), "key", "left_anti")
-        named = rest.unionByName(named).where("present")
+        named = rest.where("present").unionByName(named)
     write_keyed(named, base, "state", "key", unit, number, attempt)
     commit(spark, base, unit, number, attempt, whole=whole)
 

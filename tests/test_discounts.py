@@ -1,12 +1,17 @@
 """Discount feed jobs against reference SQL and a sequential replay written in plain Python."""
 
+import datetime as dt
 import decimal
+import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.changes import merge_changes
 from quarry.plans import discounts as dsc
+from quarry.sources.keyed import read_units
+from quarry.sources.storage import committed
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -144,3 +149,30 @@ def test_interrupted_batch_is_redone_not_doubled(spark, scratch_dir):
     audit = dsc.discount_change_audit(spark, root)
     assert audit.count() == changes.select("batch_id").distinct().count()
     assert sorted(tuple(r) for r in dsc.discount_current_state(spark, root).collect()) == expect
+
+def many_batches(spark, folder):
+    """A made-up feed of 40 small batches over few customers, with replays in later batches."""
+    rng = random.Random(5)
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, i // 20, f"c{rng.randrange(15)}", rng.choice("IUUD"), decimal.Decimal(rng.randrange(50)), at + dt.timedelta(minutes=rng.randrange(60)), "x")
+            for i in range(800)]
+    rows += [rows[i] for i in rng.sample(range(800), 50)]
+    schema = "change_id long, batch_id long, customer string, op string, discount decimal(5,2), changed_at timestamp_ntz, changed_by string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/discount_changes.parquet")
+    return rows
+
+
+def test_waiting_batches_are_merged_in_few_passes(spark, scratch_dir):
+    rows = many_batches(spark, scratch_dir)
+    base = dsc.run_discount_feed(spark, scratch_dir, pass_changes=300)
+    assert len(committed(spark, base, "through")) == 3
+    audit = {r.batch_id: r for r in dsc.discount_change_audit(spark, scratch_dir).collect()}
+    _, updates = replay(rows)
+    assert sorted(audit) == list(range(40)) and sum(r.updates for r in audit.values()) == len(updates)
+    assert all(r.inserts + r.updates + r.deletes + r.ignored == 20 for r in audit.values())
+    # The table's state after every batch is kept.
+    state = read_units(spark, base, "state", "through", committed(spark, base, "through"))
+    for batch in (0, 7, 20, 39):
+        table, _ = replay([r for r in rows if r[1] <= batch])
+        upto = state.where(state.batch_id <= batch).groupBy("key").agg(F.max_by(F.struct("present", "value"), "batch_id").alias("s"))
+        assert {r.key: r.s.value for r in upto.collect() if r.s.present} == {k: v[0] for k, v in table.items()}
