@@ -176,3 +176,10 @@ def test_waiting_batches_are_merged_in_few_passes(spark, scratch_dir):
         table, _ = replay([r for r in rows if r[1] <= batch])
         upto = state.where(state.batch_id <= batch).groupBy("key").agg(F.max_by(F.struct("present", "value"), "batch_id").alias("s"))
         assert {r.key: r.s.value for r in upto.collect() if r.s.present} == {k: v[0] for k, v in table.items()}
+
+
+def test_state_after_many_waiting_batches(spark, scratch_dir):
+    table, _ = replay(many_batches(spark, scratch_dir))
+    got = {r.customer: (r.discount, r.updated_at, r.updated_by) for r in dsc.discount_current_state(spark, scratch_dir).collect()}
+    assert got == table
+    assert len(committed(spark, dsc.run_discount_feed(spark, scratch_dir), "through")) == 1
