@@ -183,3 +183,9 @@ def test_state_after_many_waiting_batches(spark, scratch_dir):
     got = {r.customer: (r.discount, r.updated_at, r.updated_by) for r in dsc.discount_current_state(spark, scratch_dir).collect()}
     assert got == table
     assert len(committed(spark, dsc.run_discount_feed(spark, scratch_dir), "through")) == 1
+
+
+def test_rejections_of_many_waiting_batches(spark, scratch_dir):
+    many_batches(spark, scratch_dir)
+    assert_same(dsc.discount_rejected_changes(spark, scratch_dir), scratch_dir, dsc.DISCOUNT_REJECTED_CHANGES_SQL)
+    assert len(committed(spark, dsc.run_discount_feed(spark, scratch_dir), "through")) == 1
