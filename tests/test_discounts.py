@@ -189,3 +189,10 @@ def test_rejections_of_many_waiting_batches(spark, scratch_dir):
     many_batches(spark, scratch_dir)
     assert_same(dsc.discount_rejected_changes(spark, scratch_dir), scratch_dir, dsc.DISCOUNT_REJECTED_CHANGES_SQL)
     assert len(committed(spark, dsc.run_discount_feed(spark, scratch_dir), "through")) == 1
+
+
+def test_history_of_many_waiting_batches(spark, scratch_dir):
+    _, updates = replay(many_batches(spark, scratch_dir))
+    got = sorted((r.change_id, r.customer, r.old_discount, r.new_discount) for r in dsc.discount_value_history(spark, scratch_dir).collect())
+    assert got == sorted(updates)
+    assert len(committed(spark, dsc.run_discount_feed(spark, scratch_dir), "through")) == 1
