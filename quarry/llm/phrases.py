@@ -33,6 +33,8 @@ LONGEST, LEAST = 5, 100
 MAP_BITS = 2 ** 27
 # Occurrences counted at once in a task, and words remembered for each language.
 HELD, MEMORY = 2_000_000, 100_000
+# Words of a stored row. Spark reads thousands of rows at once.
+ROW = 500
 # One task of this many spells phrases first.
 TURNS = 16
 # Characters that end a piece, and tab beside the space between words.
@@ -72,7 +74,7 @@ def frequent_words(docs: DataFrame, least: int = LEAST) -> DataFrame:
                 found = counts.setdefault(lang, Counter())
                 found.update(_words(text.as_py()))
                 del found[b"\n"]
-                if len(found) > MEMORY:
+                if sum(map(len, counts.values())) > 2 * MEMORY:
                     yield vocabulary()
         yield vocabulary()
 
@@ -100,8 +102,10 @@ def occurrences(docs: DataFrame, frequent: bytes) -> DataFrame:
                 memory = memories.setdefault(lang, WordHashes(_seed(lang), MEMORY))
                 memory[b"\n"] = BORDER
                 hashes = memory.array(_words(text.as_py()))
-                relation.append(np.where(_runs(hashes, 1, marks)[1], hashes, np.uint64(BORDER)))
+                relation += _rows(np.where(_runs(hashes, 1, marks)[1], hashes, np.uint64(BORDER)))
                 held += len(hashes)
+                if sum(map(len, memories.values())) > 2 * MEMORY:
+                    memories.clear()
                 if held >= MEMORY:
                     yield pa.RecordBatch.from_arrays([_arrays(relation)], names=["words"])
                     relation, held = [], 0
@@ -110,6 +114,15 @@ def occurrences(docs: DataFrame, frequent: bytes) -> DataFrame:
     return map_batches(_marked(docs), step, "words array<long>")
 
 
+def _rows(words: np.ndarray) -> list[np.ndarray]:
+    """``words`` cut before borders into rows of about ``ROW`` words, so that a batch of rows stays small."""
+    if len(words) <= ROW:
+        return [words]
+    borders = np.flatnonzero(words == BORDER)
+    nearest = np.searchsorted(borders, np.arange(ROW, len(words), ROW))
+    return np.split(words, borders[np.unique(nearest[nearest < len(borders)])])
+
+
 def _arrays(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     values = np.concatenate(parts) if parts else np.empty(0, np.uint64)
@@ -161,7 +174,7 @@ def _reduced(relation: DataFrame, width: int, frequent: bytes) -> DataFrame:
             np.subtract.at(covered, kept.nonzero()[0] + width, 1)
             words = np.where(np.cumsum(covered[:-1]) > 0, words, np.uint64(BORDER))
             words = words[(words != BORDER) | (np.concatenate([[BORDER], words[:-1]]) != BORDER)]
-            yield pa.RecordBatch.from_arrays([_arrays([words])], names=["words"])
+            yield pa.RecordBatch.from_arrays([_arrays(_rows(words))], names=["words"])
 
     return map_batches(relation, step, "words array<long>")
 

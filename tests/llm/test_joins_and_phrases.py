@@ -159,3 +159,12 @@ def test_queries_return_their_columns(spark, scratch_dir):
         (1, 1, 2, 1.0, 1.0), (2, 1, 2, 1.0, 1.0)]
     found = queries.phrase_collocations(spark, root)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"] and found.count() == 0
+
+
+def test_long_texts_are_stored_in_short_rows(spark, scratch_dir):
+    table = spark.createDataFrame([("en", "one two three. " * 5000)], "lang string, text string")
+    _, found = phrases.frequent_phrases(table, f"{scratch_dir}/long")
+    assert sorted((len(r.words), r.n) for r in found.collect()) == [(2, 5000), (2, 5000), (3, 5000)]
+    for width in (1, 2, 3):
+        rows = spark.read.parquet(f"{scratch_dir}/long/length_{width}")
+        assert max(len(r.words) for r in rows.collect()) < 2 * phrases.ROW
