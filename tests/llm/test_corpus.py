@@ -2,10 +2,12 @@
 
 import math
 import os
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +94,27 @@ def test_suffix_tree_predicts_held_out_texts(spark, scratch_dir):
     assert scored[1002].score < 0 and abs(sum(scored[i].score / scored[i].base_score for i in range(250, 300)) / 50 - 1) < 0.1
 
 
+def test_suffix_tree_reads_words_and_junctions_of_odd_texts(monkeypatch):
+    # Made up: NUL characters, other white space, wide characters and words beyond 8 and 64 bytes.
+    texts = ["x", None, "", " \t", "A\tbc\r\nDEF \xa0 g", "\x00 \x00\x00 É é", "w" * 300 + " " + "w" * 301 + " twelve_bytes", "end", "joined end"]
+    monkeypatch.setattr(suffix_tree, "SLICE_BYTES", 20)
+    batch = pa.RecordBatch.from_pydict({"text": texts, "training": [i != 7 for i in range(len(texts))]}).slice(1)
+    got, expect = Counter(), Counter()
+    for part in suffix_tree._count_terms([batch]):
+        for row in part.to_pylist():
+            got[row["kind"], row["term"]] += row["n"]
+    for text, training in zip(*(batch.column(c).to_pylist() for c in ("text", "training"))):
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
+        for before, word in zip([b"", *words], [*words, None]):
+            head = b"\t" if word is None else (word + b" ")[:3]
+            expect["junction", (before[-3:] + b"\n" + head).decode("latin-1")] += training
+            if word is not None:
+                expect["word", word.decode()] += training
+    assert got == expect and got.keys() == expect.keys()
+    packed = ["", "\x00", "\x00\x00", "é\nabc\xff", "1234567"]
+    assert suffix_tree.unpack(suffix_tree.pack(packed)).to_pylist() == packed
+
+
 def test_next_symbols_are_a_distribution(spark):
     ensure_checkpoint_dir(spark)
     counts = {"": {"a": 50, "b": 30, "c": 1}, "a": {"a": 2, "b": 48}, "ba": {"a": 30}}
