@@ -222,7 +222,8 @@ def late_arrival_model(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     features = Pipeline(stages=feature_stages()).fit(rows)
     keyed = features.transform(rows).select("_key", "label", "features")
     train, test = hash_split(keyed, "_key", 0.6, seed)
-    train = train.cache()
+    # The cross-validator keeps every column of its folds in memory, so the key goes first.
+    train = train.drop("_key").cache()
     lr = LogisticRegression(featuresCol="features", labelCol="label")
     grid = (ParamGridBuilder().addGrid(lr.regParam, [round(0.01 * i, 2) for i in range(10)])
             .addGrid(lr.elasticNetParam, [0.0, 1.0]).build())

@@ -53,6 +53,19 @@ def test_late_arrival_model_law(spark):
     assert 0.0 <= row.best_reg <= 0.09 and row.best_mixing in (0.0, 1.0)
 
 
+def test_late_arrival_model_tunes_on_model_columns_only(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Seen(*rows.columns)
+
+    monkeypatch.setattr(fl.CrossValidator, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        fl.late_arrival_model(spark, data_root("odd"))
+    assert seen.value.args == ("label", "features")
+
+
 def test_kmeans_sweep_costs(spark):
     rows = fl.route_kmeans_sweep(spark, data_root("sf0.01")).orderBy("k").collect()
     assert [r.k for r in rows] == [13, 14, 15, 16]
