Match words with named character classes in op2_benchmark_overlap

Symptom: op2_benchmark_overlap spent 457 CPU seconds per GB on 0.51 GB of documents, nearly all of it in two scans that split texts into words.
Evidence: The two scans took 102 and 129 task seconds. Timed alone on 51,282 documents, counting words took 20 s with the negated list of character ranges and 3 s with two named classes for the same characters.
Fix: Words are matched as runs of letters, digits and characters beyond ASCII, by class name. The words found stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 792 -> 325 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6624 -> 1607 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 83 -> 24 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 338 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 WINDOW = 10
 MAX_BROADCAST = 2_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches these two named classes several times faster than the same characters as a negated list of ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def words(text: Column) -> Column:
@@ -88,7 +88,7 @@ def words_covered(spans: Column) -> Column:
 def overlap_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside a benchmark window) and ``items``."""
     found = find_passages(docs, benchmark, window).select(F.col("text_key"), words_covered(F.col("spans")).alias("n_hit"), "items")
-    rows = docs.select(F.col("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"),
+    rows = docs.select(F.col("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
                        F.md5("text").alias("text_key"))
     return (rows.join(found, "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array()).alias("items")))

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, page_text, personal_data, simhash, toxicity
 
@@ -73,6 +74,13 @@ def test_decontamination_finds_windows_and_short_items(spark):
     assert decontamination.drop_contaminated(docs(spark, rows), bench.limit(0)).count() == len(rows)
 
 
+def test_words_are_runs_of_letters_digits_and_characters_beyond_ascii(spark):
+    texts = [f"A{chr(c)}B" for c in (*range(0x250), 0x2028, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF)] + ["", None, " ", "É1 é_2"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", decontamination.words(F.col("text")).alias("words"))
+    for text, words in rows.collect():
+        assert words == re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), text
+
+
 def test_personal_data_maps_disguises_back():
     # Made-up addresses and numbers.
     cases = [("mail a.b@c.example now", "email", "a.b@c.example"), ("mail ann (at) site [dot] example", "email", "ann (at) site [dot] example"),
