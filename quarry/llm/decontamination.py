Explode only word positions when looking up runs in op2_benchmark_overlap

Symptom: After faster word matching, op2_benchmark_overlap still spent 227 CPU seconds per GB, and its time grew with the square of a text's length.
Evidence: The scan that looks up runs of words took 88 task seconds. Its explode held lambda functions, which Spark does not compile, so it wrote a copy of the whole text for every fifth word. On 500 texts made by joining 100 documents each, finding passages took 121 s.
Fix: The explode yields positions only, and runs and windows are sliced after it, in compiled code. Only runs that are found carry their text along.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 792 -> 325 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6624 -> 1607 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 83 -> 24 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 338 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -67,12 +67,14 @@ def _hits_of_size(texts: DataFrame, grams: DataFrame, n: int) -> DataFrame:
     step = (n + 1) // 2
     runs = grams.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(n - step + 1)), lambda i: F.xxhash64(F.slice("gram", i, step)))).alias("run")).distinct()
     starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - step + 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    near = (texts.select("text_key", "words", F.explode(F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, step)).alias("run")))).alias("r"))
-            .select("text_key", "words", F.col("r.at").alias("at"), F.col("r.run").alias("run"))
+    # Only positions are exploded. Words are sliced after that, in compiled code that copies no text for runs that are not found.
+    near = (texts.select("text_key", "words", F.explode(starts).alias("at"))
+            .withColumn("run", F.xxhash64(F.slice("words", F.col("at"), step)))
             .join(F.broadcast(runs), "run"))
     around = F.sequence(F.greatest(F.col("at") - (n - step), F.lit(1)), F.least(F.col("at"), F.size("words") - n + 1))
-    return (near.select("text_key", F.explode(F.transform(around, lambda i: F.struct(i.alias("start"), F.slice("words", i, n).alias("gram")))).alias("w"))
-            .select("text_key", F.col("w.start").alias("start"), F.lit(n).alias("size"), F.col("w.gram").alias("found"), F.xxhash64("w.gram").alias("hash"))
+    return (near.select("text_key", "words", F.explode(around).alias("start"))
+            .select("text_key", "start", F.lit(n).alias("size"), F.slice("words", F.col("start"), n).alias("found"))
+            .withColumn("hash", F.xxhash64("found"))
             .join(F.broadcast(grams), "hash").where("found = gram")
             .select("text_key", "start", "size", "items"))
 

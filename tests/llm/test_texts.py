@@ -1,5 +1,6 @@
 """Near duplicates, decontamination, personal data, toxicity and page text on small made-up rows."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -74,6 +75,27 @@ def test_decontamination_finds_windows_and_short_items(spark):
     assert decontamination.drop_contaminated(docs(spark, rows), bench.limit(0)).count() == len(rows)
 
 
+def test_passages_against_brute_force(spark):
+    items = [(1, sentence(1, 14)), (2, sentence(2, 10)), (3, sentence(3, 4)), (4, "alpha beta")]
+    texts = [" ".join(sentence(i + k, n) for k in range(3)) + " " + sentence(i % 4, 14) for i, n in enumerate((0, 1, 2, 3, 4, 5, 7, 9, 10, 11, 40))] + ["", None]
+    found = decontamination.find_passages(docs(spark, enumerate(texts)), spark.createDataFrame(items, "item_id long, text string"))
+    want = {}
+    for text in filter(None, texts):
+        words, hits = text.split(), {}
+        for item, passage in items:
+            passage = passage.split()
+            n = min(10, len(passage))
+            for start in range(len(words) - n + 1):
+                if any(words[start:start + n] == passage[i:i + n] for i in range(len(passage) - n + 1)):
+                    hits.setdefault((start + 1, n), set()).add(item)
+        if hits:
+            want[hashlib.md5(text.encode()).hexdigest()] = (sorted(hits), sorted(set().union(*hits.values())))
+    assert len(want) > 5 and {r.text_key: ([tuple(s) for s in r.spans], sorted(r["items"])) for r in found.collect()} == want
+    # Expressions with lambda functions are not compiled: exploding one would write the whole text again for each of its runs.
+    exploded = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate" in line and "words#" in line]
+    assert exploded and not any("lambda" in line for line in exploded)
+
+
 def test_words_are_runs_of_letters_digits_and_characters_beyond_ascii(spark):
     texts = [f"A{chr(c)}B" for c in (*range(0x250), 0x2028, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF)] + ["", None, " ", "É1 é_2"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", decontamination.words(F.col("text")).alias("words"))
